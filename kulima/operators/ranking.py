@@ -9,7 +9,8 @@ share of all rows, so these operators instead:
 2. count positions inside each task with a running counter (pandas, per
    Arrow batch),
 3. add, for the group a task starts with, the rows of that group held by
-   earlier tasks.  Only a group that crosses a task boundary needs such an
+   earlier tasks (the per-task counts are checkpointed once so both passes
+   see the same split).  Only a group that crosses a task boundary needs such an
    offset, so the offset table has at most one row per task and is broadcast.
 
 Quantiles first collapse equal values into (value, count) pairs, so the sort
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kulima.operators.relational import small_side
+from kulima.session import work_dir
 
 _PID, _KEY, _NULL = "_pid", "_gkey", "\x00null"
 
@@ -77,6 +79,12 @@ def group_positions(
     local = ranged.mapInPandas(_running_counts(keys, weight, out), schema).withColumn(
         _KEY, F.struct(*keys)
     )
+    # The range bounds come from a sample whose rows depend on shuffle fetch
+    # order, so two evaluations could split the groups differently.  The local
+    # counts are written once (reliable checkpoint in the shared work folder)
+    # and both the task edges and the final positions read that copy.
+    work_dir(df.sparkSession)
+    local = local.checkpoint(eager=True)
     # Per task: the group it starts with, the group it ends with and how many
     # rows (or how much weight) of that last group it holds.
     edges = local.groupBy(_PID).agg(

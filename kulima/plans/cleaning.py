@@ -26,8 +26,9 @@ from kulima.functions import (
 from kulima.functions.values import is_code
 from kulima.operators.ranking import exact_median
 from kulima.operators.relational import exclude_keys, keep_first, keep_keys, small_side
+from kulima.plans import _sql as s
 from kulima.plans import _tables as t
-from kulima.sources.tables import PERSONAL_COLUMNS
+from kulima.sources.tables import PERSONAL_COLUMNS, SCHEMAS
 
 
 def consenting_interviews(spark: SparkSession, root: str) -> DataFrame:
@@ -359,5 +360,213 @@ def blacklist_removed(spark: SparkSession, root: str) -> DataFrame:
 def rows_with_consenting_parent(spark: SparkSession, root: str) -> DataFrame:
     parents = t.consenting(spark, root).select("submission_id")
     rows = t.table(spark, root, "labour_rows").select("row_index", "submission_id", "activity")
-    return keep_keys(rows, parents, "submission_id")
+    return keep_keys(rows, parents, "submission_id").select("row_index", "submission_id", "activity")
 
+
+
+# Reference SQL: the same results stated independently, for the tests.
+
+CONSENTING_INTERVIEWS_SQL = f"""
+SELECT submission_id, case_id, uuid FROM interviews WHERE {s.consent_ok()}
+"""
+
+_EMPTY_COLUMNS = [c.name for c in SCHEMAS["interviews"].fields if c.name != "case_id"]
+
+EMPTY_COLUMNS_SQL = f"""
+WITH counts AS (
+  SELECT case_id, {", ".join(f'count("{c}") AS "{c}"' for c in _EMPTY_COLUMNS)}
+  FROM interviews GROUP BY case_id
+)
+SELECT case_id, column_name FROM counts
+UNPIVOT (n FOR column_name IN ({", ".join(f'"{c}"' for c in _EMPTY_COLUMNS)}))
+WHERE n = 0
+"""
+
+ANONYMISED_INTERVIEWS_SQL = f"""
+SELECT submission_id, case_id, region, gender, hh_size, crop_area, recommend
+FROM interviews WHERE {s.consent_ok()}
+"""
+
+PII_EXTRACT_SQL = f"""
+SELECT submission_id, case_id, farmer_name, phone, enumerator, village, latitude, longitude
+FROM interviews WHERE {s.consent_ok()}
+"""
+
+CODEBOOK_VARIABLE_NAMES_SQL = """
+WITH c AS (
+  SELECT entry_id, case_id, variable,
+         regexp_replace(replace(lower(trim(variable)), '--other--', '_other2'), '/$', '') AS v
+  FROM codebook
+), n AS (
+  SELECT entry_id, case_id, variable, CASE WHEN v LIKE '%--%' THEN NULL ELSE v END AS clean_name FROM c
+)
+SELECT entry_id, case_id, variable, clean_name,
+       clean_name IS NOT NULL AND count(*) OVER (PARTITION BY case_id, clean_name) > 1 AS collision
+FROM n
+"""
+
+FARM_SIZE_CAST_SQL = f"""
+SELECT submission_id, farm_size_raw,
+       CASE WHEN {s.farm_size()} >= 0 THEN {s.farm_size()} END AS farm_size
+FROM interviews
+"""
+
+NULL_SENTINELS_SQL = f"""
+SELECT submission_id,
+       {", ".join(f"{s.nc(c)} AS {c}" for c in NULL_SENTINEL_COLUMNS)},
+       CAST({" + ".join(f"CASE WHEN {c} IN (9999, 9998, 9997) THEN 1 ELSE 0 END" for c in NULL_SENTINEL_COLUMNS)} AS INTEGER)
+         AS n_codes
+FROM interviews
+"""
+
+_OUTLIER_COLUMNS = [
+    f.name
+    for f in SCHEMAS["interviews"].fields
+    if f.dataType.typeName() == "double" and f.name not in _NOT_AMOUNTS and not _POSITIONAL_NAME.search(f.name)
+]
+
+OUTLIER_CANDIDATES_SQL = " UNION ALL ".join(
+    f"""SELECT case_id, '{c}' AS column_name,
+       count(DISTINCT {s.nc(c)}) + max(CASE WHEN {s.nc(c)} IS NULL THEN 1 ELSE 0 END) AS n_distinct
+FROM interviews GROUP BY case_id
+HAVING count(DISTINCT {s.nc(c)}) + max(CASE WHEN {s.nc(c)} IS NULL THEN 1 ELSE 0 END) > 2"""
+    for c in _OUTLIER_COLUMNS
+)
+
+MASKED_OUTLIERS_SQL = f"""
+WITH v AS (
+  SELECT submission_id, case_id, {", ".join(f"{s.nc(c)} AS {c}" for c in MASKED_OUTLIER_COLUMNS)} FROM interviews
+), st AS (
+  SELECT case_id, {", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in MASKED_OUTLIER_COLUMNS)}
+  FROM v GROUP BY case_id
+)
+SELECT submission_id, v.case_id,
+  {", ".join(f"CASE WHEN s_{c} > 0 AND abs({c} - m_{c}) > 3 * s_{c} THEN NULL ELSE {c} END AS {c}"
+             for c in MASKED_OUTLIER_COLUMNS)}
+FROM v JOIN st USING (case_id)
+"""
+
+MERGE_OTHER_LABOUR_SQL = """
+SELECT submission_id,
+       nullif(concat_ws('|', nullif(labour_types, ''), nullif(labour_types_other, '')), '') AS labour_types_all
+FROM interviews
+"""
+
+RECODE_SEASONS_SQL = f"""
+SELECT 'harvest' AS source, row_index, season, {s.season()} AS season_std FROM {s.distinct_rows("harvest_rows")}
+UNION ALL
+SELECT 'input' AS source, row_index, season, {s.season()} AS season_std FROM {s.distinct_rows("input_rows")}
+"""
+
+PRACTICE_LABELS_SQL = """
+WITH o AS (
+  SELECT DISTINCT submission_id, case_id, trim(unnest(regexp_split_to_array(practices, '[|\\s]+'))) AS option
+  FROM interviews WHERE practices IS NOT NULL
+), ch AS (
+  SELECT case_id, code, min_by(label, choice_id) AS label FROM choice_lists
+  WHERE list_name = 'practice' GROUP BY case_id, code
+)
+SELECT submission_id, option, label FROM o LEFT JOIN ch ON o.case_id = ch.case_id AND o.option = ch.code
+WHERE option <> ''
+"""
+
+ADJUSTED_QUANTITIES_SQL = f"""
+SELECT row_index, adjustment,
+  CASE WHEN adjustment = 'x1000' THEN {s.nc("qty_sold")} * 1000
+       WHEN adjustment = 'bag_weight' THEN {s.nc("qty_sold")} * bag_weight
+       WHEN adjustment = 'constant_50' THEN CASE WHEN {s.nc("qty_sold")} IS NOT NULL THEN 50.0 END
+       WHEN adjustment IS NULL OR adjustment = 'none' THEN {s.nc("qty_sold")} END AS qty_sold_adj
+FROM {s.distinct_rows("harvest_rows")}
+"""
+
+IMPUTED_PRICES_SQL = """
+WITH h AS (SELECT row_index, case_id, price, coalesce(lower(trim(price_unit)), '') AS u,
+                  price_unit IS NULL AS u_null
+           FROM (SELECT DISTINCT * FROM harvest_rows)),
+m AS (SELECT case_id, u, u_null, median(price) AS med FROM h WHERE price > 0 GROUP BY ALL)
+SELECT row_index, h.case_id, price,
+  CASE WHEN price > 0 AND price >= med / 10 AND price <= med * 10 THEN price ELSE med END AS price_filled,
+  NOT coalesce(price > 0 AND price >= med / 10 AND price <= med * 10, false) AS imputed
+FROM h LEFT JOIN m ON h.case_id = m.case_id AND h.u = m.u AND h.u_null = m.u_null
+"""
+
+RESCALED_PRICES_SQL = """
+WITH h AS (SELECT DISTINCT row_index, case_id, price FROM harvest_rows),
+m AS (SELECT case_id, median(price) AS m FROM h WHERE price > 0 GROUP BY case_id)
+SELECT row_index, price,
+  CASE WHEN price > 50 * m THEN price / 100 WHEN price < m / 50 AND price > 0 THEN price * 100 ELSE price END
+    AS price_fixed
+FROM h LEFT JOIN m USING (case_id)
+"""
+
+SOLD_CAPPED_BY_PRODUCED_SQL = f"""
+SELECT row_index,
+  CASE WHEN coalesce(lower(trim(unit_sold)) = lower(trim(unit_produced)) AND {s.nc("qty_sold")} > {s.nc("qty_produced")}, false)
+       THEN {s.nc("qty_produced")} ELSE {s.nc("qty_sold")} END AS qty_sold_fixed,
+  coalesce(lower(trim(unit_sold)) = lower(trim(unit_produced)) AND {s.nc("qty_sold")} > {s.nc("qty_produced")}, false)
+    AS capped
+FROM {s.distinct_rows("harvest_rows")}
+"""
+
+MASKED_OTHER_CROP_COSTS_SQL = f"""
+SELECT submission_id, {", ".join(
+    f"CASE WHEN {s.nc(f'other{k}_sales')} IS NOT NULL THEN {s.nc(f'other{k}_{p}')} END AS other{k}_{p}"
+    for k in (1, 2) for p in ("labour", "inputs", "transport"))}
+FROM interviews
+"""
+
+FILLED_UNITS_SQL = f"""
+SELECT row_index,
+  CASE WHEN trim(unit_sold) <> '' THEN unit_sold WHEN trim(unit_produced) <> '' THEN unit_produced ELSE 'kg' END
+    AS unit_sold_filled
+FROM {s.distinct_rows("harvest_rows")}
+"""
+
+RESCALED_AREAS_SQL = f"""
+WITH v AS (SELECT submission_id, crop_area, other_crop_area, {s.farm_size()} AS size,
+                  coalesce(crop_area, 0) + coalesce(other_crop_area, 0) AS total FROM interviews)
+SELECT submission_id,
+  CASE WHEN size > 0 AND total > size THEN coalesce(crop_area, 0) * size / total ELSE crop_area END AS crop_area_fixed,
+  CASE WHEN size > 0 AND total > size THEN coalesce(other_crop_area, 0) * size / total ELSE other_crop_area END
+    AS other_crop_area_fixed
+FROM v
+"""
+
+BUYER_CATEGORIES_SQL = """
+SELECT submission_id,
+  CASE WHEN buyer_text IS NULL OR trim(buyer_text) = '' THEN NULL
+       WHEN regexp_matches(lower(buyer_text), 'coop|kooperative') THEN 'cooperative'
+       WHEN regexp_matches(lower(buyer_text), 'company|exporter|processor') THEN 'company'
+       WHEN regexp_matches(lower(buyer_text), 'middleman|broker|haendler|mchuuzi|comprador') THEN 'trader'
+       WHEN regexp_matches(lower(buyer_text), 'market|marche') THEN 'market'
+       WHEN contains(lower(buyer_text), 'no sale') THEN 'none'
+       ELSE 'other' END AS buyer_category
+FROM interviews
+"""
+
+FARM_SIZE_BANDS_SQL = f"""
+WITH v AS (SELECT submission_id, {s.acres(s.farm_size())} AS size_acres FROM interviews)
+SELECT submission_id, size_acres,
+  CASE WHEN size_acres >= 0 AND size_acres < 1 THEN '<1 acre' WHEN size_acres >= 1 AND size_acres < 2 THEN '1-2 acres'
+       WHEN size_acres >= 2 AND size_acres < 5 THEN '2-5 acres' WHEN size_acres >= 5 THEN '5+ acres' END AS size_band
+FROM v
+"""
+
+SAFE_ENRICH_HARVEST_SQL = """
+WITH first AS (
+  SELECT uuid, submission_id AS interview_id, region, gender FROM interviews
+  QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY submitted_at, submission_id) = 1
+)
+SELECT row_index, submission_uuid, interview_id, region, gender
+FROM (SELECT DISTINCT row_index, submission_uuid FROM harvest_rows) h LEFT JOIN first ON h.submission_uuid = first.uuid
+"""
+
+BLACKLIST_REMOVED_SQL = """
+SELECT submission_id, case_id FROM interviews
+WHERE submission_id NOT IN (SELECT submission_id FROM corrections WHERE op = 'drop' AND submission_id IS NOT NULL)
+"""
+
+ROWS_WITH_CONSENTING_PARENT_SQL = f"""
+SELECT row_index, submission_id, activity FROM labour_rows
+WHERE submission_id IN (SELECT submission_id FROM interviews WHERE {s.consent_ok()})
+"""
