@@ -83,3 +83,14 @@ def acres(value: str, unit: str = "land_unit") -> str:
 def distinct_rows(table: str) -> str:
     """A repeat table with copies (equal row_index) counted once."""
     return f"(SELECT DISTINCT * FROM {table})"
+
+
+def mean_half_even(col: str, digits: int = 2) -> str:
+    """Mean of a column rounded half to even, computed on exact integers so a
+    true half is recognised (the mean of 2.26 and 1.69 is exactly 1.975)."""
+    a = f"CAST(sum(CAST({col} AS DECIMAL(38,6))) * 1000000 AS HUGEINT)"
+    b = f"(count({col}) * {10 ** (6 - digits)})"
+    q = f"(abs({a}) // {b})"
+    r = f"(abs({a}) % {b})"
+    bump = f"(CASE WHEN 2 * {r} > {b} OR (2 * {r} = {b} AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
+    return f"(CASE WHEN count({col}) > 0 THEN sign({a}) * ({q} + {bump}) / {10.0 ** digits} END)"

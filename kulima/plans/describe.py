@@ -25,6 +25,7 @@ from kulima.functions import (
 from kulima.functions.text import NPS_DETRACTOR, NPS_PASSIVE, NPS_PROMOTER
 from kulima.operators.ranking import exact_median, exact_quantiles
 from kulima.operators.relational import small_side
+from kulima.plans import _sql as s
 from kulima.plans import _tables as t
 
 
@@ -40,18 +41,37 @@ def group_sizes(df: DataFrame) -> DataFrame:
 DESCRIBED_NUMBERS = ("crop_area", "hh_size", "livestock_income")
 
 
+def mean_half_even(total: F.Column, count: F.Column, digits: int = 2) -> F.Column:
+    """total / count rounded half to even, on exact integers.
+
+    `total` is an exact decimal sum with 6 places.  Rounding a binary double
+    mean would turn a true half (the mean of 2.26 and 1.69 is 1.975) into
+    1.9749999... and round it the wrong way, depending on the order in which
+    partial sums arrive; integer division with a remainder does not."""
+    a = (total * F.lit(10**6)).cast("decimal(38,0)")
+    b = (count * F.lit(10 ** (6 - digits))).cast("decimal(38,0)")
+    r = F.abs(a) % b
+    q = ((F.abs(a) - r) / b).cast("decimal(38,0)")
+    bump = F.when((2 * r > b) | ((2 * r == b) & (q % 2 == 1)), 1).otherwise(0)
+    return F.when(count > 0, (F.signum(a) * (q + bump) / F.lit(10.0**digits)).cast("double"))
+
+
 def describe_numbers(df: DataFrame, keys, cols) -> DataFrame:
     """n, count, mean, sd, min and max per group and variable (long form)."""
     long = df.select(*keys, *[no_codes(c).alias(c) for c in cols]).unpivot(keys, list(cols), "variable", "value")
     v = F.col("value")
-    return long.groupBy(*keys, "variable").agg(
+    stats = long.groupBy(*keys, "variable").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(v).alias("count"),
-        F.bround(F.avg(v), 2).alias("mean"),
+        F.sum(v.cast("decimal(38,6)")).alias("_total"),
         F.bround(F.stddev_samp(v), 2).alias("sd"),
         F.min(v).alias("min"),
         F.bround(F.max(v), 2).alias("max"),
     )
+    return stats.select(
+        *keys, "variable", "n", "count", mean_half_even(F.col("_total"), F.col("count")).alias("mean"),
+        "sd", "min", "max",
+    )
 
 
 def numeric_descriptives(spark: SparkSession, root: str) -> DataFrame:
@@ -210,3 +230,96 @@ def late_submissions(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_late"),
         F.max(F.datediff("_day", "field_end")).cast("int").alias("max_delay_days"),
     )
+
+
+# Reference SQL: the same results stated independently, for the tests.
+
+_GROUPED_CONSENTING = f"""(
+  SELECT *, 'all farmers' AS "group" FROM interviews WHERE {s.consent_ok()}
+  UNION ALL
+  SELECT *, {s.gender_grp()} AS "group" FROM interviews WHERE {s.consent_ok()}
+)"""
+
+NUMERIC_DESCRIPTIVES_SQL = " UNION ALL ".join(
+    f"""SELECT case_id, "group", '{c}' AS variable, count(*) AS n, count({s.nc(c)}) AS count,
+  {s.mean_half_even(s.nc(c))} AS mean, round_even(stddev_samp({s.nc(c)}), 2) AS sd,
+  min({s.nc(c)}) AS min, round_even(max({s.nc(c)}), 2) AS max
+FROM {_GROUPED_CONSENTING} GROUP BY case_id, "group\""""
+    for c in DESCRIBED_NUMBERS
+)
+
+SINGLE_CHOICE_FREQUENCIES_SQL = f"""
+WITH g AS {_GROUPED_CONSENTING},
+n AS (SELECT case_id, "group", count(*) AS n FROM g GROUP BY ALL),
+f AS (SELECT case_id, "group", lower(trim(land_unit)) AS category, count(*) AS freq FROM g
+      WHERE land_unit IS NOT NULL GROUP BY ALL)
+SELECT case_id, "group", category, freq, round_even(100.0 * freq / n, 0) AS percent FROM f JOIN n USING (case_id, "group")
+"""
+
+MULTI_CHOICE_FREQUENCIES_SQL = f"""
+WITH g AS (SELECT row_number() OVER () AS rid, * FROM {_GROUPED_CONSENTING}),
+n AS (SELECT case_id, "group", count(*) AS n FROM g GROUP BY ALL),
+o AS (SELECT DISTINCT rid, case_id, "group", trim(unnest(string_split(labour_types, '|'))) AS option FROM g
+      WHERE labour_types IS NOT NULL),
+f AS (SELECT case_id, "group", option, count(*) AS freq FROM o WHERE option <> '' GROUP BY ALL)
+SELECT case_id, "group", option, freq, round_even(100.0 * freq / n, 0) AS percent FROM f JOIN n USING (case_id, "group")
+"""
+
+NET_PROMOTER_SCORE_SQL = f"""
+WITH g AS (SELECT *, regexp_replace(lower(trim(recommend)), '\\s+', ' ', 'g') AS a FROM {_GROUPED_CONSENTING}),
+c AS (SELECT case_id, "group", count(recommend) AS nr_farmers,
+        count(CASE WHEN a IN ('very likely') THEN 1 END) AS nr_promoters,
+        count(CASE WHEN a IN ('most likely', 'i dont know') THEN 1 END) AS nr_passive,
+        count(CASE WHEN a IN ('likely', 'somewhat likely', 'not likely') THEN 1 END) AS nr_detractors
+      FROM g GROUP BY ALL)
+SELECT *, CASE WHEN nr_farmers > 0 THEN round_even((nr_promoters - nr_detractors) / nr_farmers, 2) END AS nps FROM c
+"""
+
+ROSTER_CROSSTAB_SQL = """
+SELECT case_id, lower(trim(list_name)) AS list_name,
+  CASE WHEN lower(trim(certified)) IN ('yes', 'no') THEN lower(trim(certified)) END AS certified, count(*) AS n
+FROM farmer_roster GROUP BY ALL
+"""
+
+GROUP_CENTERS_SQL = f"""
+SELECT case_id, count({s.nc("crop_area")}) AS n, avg({s.nc("crop_area")}) AS mean,
+       median({s.nc("crop_area")}) AS median
+FROM interviews GROUP BY case_id
+"""
+
+PRICE_BOX_STATS_SQL = """
+WITH p AS (SELECT case_id, price FROM (SELECT DISTINCT * FROM harvest_rows) WHERE price > 0),
+q AS (SELECT case_id, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
+             quantile_cont(price, 0.75) AS q3 FROM p GROUP BY case_id),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT case_id, q1, median, q3, min(CASE WHEN price >= lo THEN price END) AS lower_whisker,
+       max(CASE WHEN price <= hi THEN price END) AS upper_whisker,
+       count(CASE WHEN price < lo OR price > hi THEN 1 END) AS n_outliers
+FROM p JOIN f USING (case_id) GROUP BY case_id, q1, median, q3
+"""
+
+AREA_HISTOGRAM_SQL = f"""
+SELECT case_id, CAST(ceil({s.nc("crop_area")} / 0.5 - 0.5) * 0.5 AS DOUBLE) AS center, count(*) AS n
+FROM interviews WHERE {s.nc("crop_area")} IS NOT NULL GROUP BY ALL
+"""
+
+SECTION_FILL_DOWN_SQL = """
+SELECT entry_id, case_id, row_no,
+  last_value(section IGNORE NULLS) OVER (PARTITION BY case_id ORDER BY row_no, entry_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS section_filled
+FROM codebook
+"""
+
+REPEATED_LABELS_SQL = """
+SELECT entry_id,
+  coalesce(label = lag(label) OVER (PARTITION BY case_id ORDER BY row_no, entry_id), false) AS same_as_previous
+FROM codebook
+"""
+
+LATE_SUBMISSIONS_SQL = """
+WITH l AS (SELECT i.case_id, CAST(i.submitted_at AS DATE) AS d, c.field_end FROM interviews i
+           JOIN survey_cases c USING (case_id) WHERE CAST(i.submitted_at AS DATE) > c.field_end)
+SELECT case_id, CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS n_late,
+       CAST(max(d - field_end) AS INTEGER) AS max_delay_days
+FROM l GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kulima.functions import calling_code, name_key, phone_key
+from kulima.functions.text import COUNTRY_CALLING_CODES
 from kulima.operators.relational import small_side
 from kulima.plans import _tables as t
 
@@ -73,3 +74,55 @@ def recovered_submission_ids(spark: SparkSession, root: str) -> DataFrame:
     return j.select(
         "row_index", n.alias("candidates"), F.when(n == 1, F.col("_id")).alias("recovered_id"), (n > 1).alias("ambiguous")
     )
+
+
+# Reference SQL: the same results stated independently, for the tests.  The
+# calling codes are the same values as functions.text.COUNTRY_CALLING_CODES.
+
+_CODES = "(VALUES " + ", ".join(f"('{k.replace(chr(39), chr(39) * 2)}', '{v}')" for k, v in COUNTRY_CALLING_CODES.items()) + ") AS cc(country, code)"
+
+
+def _phone_digits_sql(col: str) -> str:
+    return f"regexp_replace(regexp_replace({col}, '\\.0$', ''), '[^0-9]', '', 'g')"
+
+
+def _national_sql(col: str) -> str:
+    d = _phone_digits_sql(col)
+    return f"(CASE WHEN length({d}) = 12 AND starts_with({d}, k.code) THEN substr({d}, 4) ELSE {d} END)"
+
+
+def _phone_key_sql(col: str) -> str:
+    n = _national_sql(col)
+    return f"(CASE WHEN length({n}) >= 9 THEN right({n}, 9) END)"
+
+
+_CASE_CODES = f"(SELECT case_id, code FROM survey_cases LEFT JOIN {_CODES} USING (country)) k"
+
+RECURRING_FLAG_SQL = f"""
+WITH r AS (SELECT r.case_id, min(roster_id) AS roster_id, {_phone_key_sql("phone")} AS pk
+           FROM farmer_roster r LEFT JOIN {_CASE_CODES} USING (case_id) GROUP BY ALL HAVING pk IS NOT NULL),
+i AS (SELECT submission_id, i.case_id, {_phone_key_sql("phone")} AS pk FROM interviews i LEFT JOIN {_CASE_CODES} USING (case_id))
+SELECT submission_id, roster_id, roster_id IS NOT NULL AS recurring
+FROM i LEFT JOIN r ON i.case_id = r.case_id AND i.pk = r.pk
+"""
+
+ROSTER_CASCADE_MATCH_SQL = f"""
+WITH i AS (SELECT submission_id, i.case_id, {_phone_key_sql("phone")} AS pk,
+                  nullif(regexp_replace(lower(trim(farmer_name)), '\\s+', ' ', 'g'), '') AS nk
+           FROM interviews i LEFT JOIN {_CASE_CODES} USING (case_id)),
+r AS (SELECT roster_id, r.case_id, {_phone_key_sql("phone")} AS pk,
+             nullif(regexp_replace(lower(trim(farmer_name)), '\\s+', ' ', 'g'), '') AS nk
+      FROM farmer_roster r LEFT JOIN {_CASE_CODES} USING (case_id)),
+bp AS (SELECT case_id, pk, min(submission_id) AS match_phone FROM i WHERE pk IS NOT NULL GROUP BY ALL),
+bn AS (SELECT case_id, nk, min(submission_id) AS match_name FROM i WHERE nk IS NOT NULL GROUP BY ALL)
+SELECT roster_id, match_phone, match_name, coalesce(match_phone, match_name) AS match
+FROM r LEFT JOIN bp ON r.case_id = bp.case_id AND r.pk = bp.pk LEFT JOIN bn ON r.case_id = bn.case_id AND r.nk = bn.nk
+"""
+
+RECOVERED_SUBMISSION_IDS_SQL = """
+WITH o AS (SELECT DISTINCT row_index, submission_uuid FROM harvest_rows WHERE submission_id IS NULL),
+c AS (SELECT uuid, count(*) AS n, min(submission_id) AS id FROM interviews GROUP BY uuid)
+SELECT row_index, coalesce(n, 0) AS candidates, CASE WHEN n = 1 THEN id END AS recovered_id,
+       coalesce(n, 0) > 1 AS ambiguous
+FROM o LEFT JOIN c ON o.submission_uuid = c.uuid
+"""

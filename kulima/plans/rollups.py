@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kulima.functions import consent_given, no_codes, season_std, zero_if_null
 from kulima.operators.ranking import group_positions
 from kulima.operators.relational import keep_first
+from kulima.plans import _sql as s
 from kulima.plans import _tables as t
 
 SEASON_COLUMNS = (("season 1", "season_1"), ("season 2", "season_2"), ("full year", "full_year"))
@@ -196,3 +197,112 @@ def top_activities_wide(spark: SparkSession, root: str) -> DataFrame:
     top = top_two(rows, "submission_id", ["_neg", "row_index"], ["activity", "cost"])
     return top.select("submission_id", "activity_1", "cost_1", "activity_2", "cost_2")
 
+
+
+# Reference SQL: the same results stated independently, for the tests.
+
+_LINKED_HARVEST = "(SELECT DISTINCT * FROM harvest_rows WHERE submission_id IS NOT NULL)"
+
+HARVEST_ROLLUP_SQL = f"""
+SELECT submission_id, count(*) AS n_rows,
+  coalesce(sum({s.nc("qty_produced")}), 0) AS qty_produced_sum,
+  coalesce(sum({s.nc("qty_sold")}), 0) AS qty_sold_sum,
+  coalesce(sum(CASE WHEN lower(regexp_replace(sold_to_company, '\\s', '', 'g')) = 'yes' THEN {s.nc("qty_sold")} END), 0)
+    AS qty_sold_company,
+  avg({s.nc("price")}) AS price_mean, max({s.nc("price")}) AS price_max,
+  arg_min_null(unit_sold, (repeat_no, row_index)) AS first_unit_sold
+FROM {_LINKED_HARVEST} GROUP BY submission_id
+"""
+
+ANNUAL_HARVEST_SQL = f"""
+WITH h AS (SELECT submission_id, repeat_no, row_index, {s.season()} AS season, {s.nc("qty_produced")} AS qty
+           FROM {_LINKED_HARVEST}),
+kept AS (
+  SELECT * FROM h WHERE season IS NULL
+  UNION ALL
+  SELECT * FROM h WHERE season IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY submission_id, season ORDER BY repeat_no, row_index) = 1
+)
+SELECT submission_id, sum(coalesce(qty, 0)) AS qty_produced_year, count(DISTINCT season) AS n_seasons
+FROM kept GROUP BY submission_id
+"""
+
+PERIOD_OVERLAP_SQL = f"""
+WITH h AS (SELECT row_index, submission_id, {s.season()} AS season, {s.nc("qty_produced")} AS qty
+           FROM {_LINKED_HARVEST}),
+p AS (SELECT *, count(season) OVER (PARTITION BY submission_id) AS n_periods FROM h)
+SELECT row_index, submission_id, n_periods,
+  CASE WHEN n_periods >= 3 AND season = 'full year' THEN 0.0 ELSE qty END AS qty_produced_kept
+FROM p
+"""
+
+SEASON_PIVOT_SQL = f"""
+WITH h AS (SELECT submission_id, {s.season()} AS season, {s.nc("qty_produced")} AS qty FROM {_LINKED_HARVEST})
+SELECT submission_id,
+  coalesce(sum(CASE WHEN season = 'season 1' THEN qty END), 0) AS qty_produced_season_1,
+  coalesce(sum(CASE WHEN season = 'season 2' THEN qty END), 0) AS qty_produced_season_2,
+  coalesce(sum(CASE WHEN season = 'full year' THEN qty END), 0) AS qty_produced_full_year
+FROM h GROUP BY submission_id
+"""
+
+WIDE_MEMBERS_SQL = f"""
+WITH r AS (SELECT submission_id, gender,
+                  row_number() OVER (PARTITION BY submission_id ORDER BY member_no, row_index) AS k,
+                  count(*) OVER (PARTITION BY submission_id) AS n_members
+           FROM members)
+SELECT submission_id, max(n_members) AS n_members,
+  {", ".join(f"max(CASE WHEN k = {i} THEN gender END) AS gender_{i}" for i in range(1, MAX_WIDE_MEMBERS + 1))}
+FROM r GROUP BY submission_id
+"""
+
+INTERVIEW_LONG_SQL = f"""
+SELECT submission_id, variable, value FROM (
+  SELECT submission_id, {", ".join(LONG_MONEY_COLUMNS)} FROM interviews
+) UNPIVOT (value FOR variable IN ({", ".join(LONG_MONEY_COLUMNS)}))
+WHERE value IS NOT NULL
+"""
+
+PARTICIPANT_COUNTS_SQL = f"""
+WITH c AS (
+  SELECT case_id, count(*) AS n_submissions, count(DISTINCT uuid) AS n_respondents,
+         count(DISTINCT CASE WHEN {s.consent_ok()} THEN uuid END) AS n_consenting
+  FROM interviews GROUP BY case_id
+), per_sub AS (
+  SELECT submission_id, count(DISTINCT row_index) AS n FROM harvest_rows
+  WHERE submission_id IS NOT NULL GROUP BY submission_id
+), m AS (
+  SELECT i.case_id, max(p.n) AS max_repeats FROM interviews i JOIN per_sub p USING (submission_id) GROUP BY i.case_id
+)
+SELECT c.case_id, n_submissions, n_respondents, n_consenting, coalesce(max_repeats, 0) AS max_repeats
+FROM c LEFT JOIN m USING (case_id)
+"""
+
+DUPLICATE_SUBMISSIONS_SQL = """
+SELECT submission_id, uuid, count(*) OVER (PARTITION BY uuid) AS group_size,
+       row_number() OVER (PARTITION BY uuid ORDER BY submitted_at, submission_id) AS position,
+       row_number() OVER (PARTITION BY uuid ORDER BY submitted_at, submission_id) > 1 AS repeated
+FROM interviews
+"""
+
+FIRST_SUBMISSION_PER_UUID_SQL = """
+SELECT uuid, submission_id, submitted_at FROM interviews
+QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY submitted_at, submission_id) = 1
+"""
+
+_DAY_COST = f"{s.z(s.nc('days'))} * {s.z(s.nc('temp_workers'))} * {s.z(s.nc('wage_per_day'))}"
+
+LABOUR_SHARE_OF_TOTAL_SQL = f"""
+WITH r AS (SELECT row_index, submission_id, {_DAY_COST} AS cost FROM (SELECT DISTINCT * FROM labour_rows)),
+t AS (SELECT *, sum(cost) OVER (PARTITION BY submission_id) AS total FROM r)
+SELECT row_index, submission_id, cost, total, CASE WHEN total <> 0 THEN cost / total END AS share FROM t
+"""
+
+TOP_ACTIVITIES_WIDE_SQL = f"""
+WITH r AS (SELECT submission_id, activity, {_DAY_COST} AS cost, row_index
+           FROM (SELECT DISTINCT * FROM labour_rows) WHERE submission_id IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY submission_id ORDER BY cost DESC, row_index) AS k FROM r)
+SELECT submission_id,
+  max(CASE WHEN k = 1 THEN activity END) AS activity_1, max(CASE WHEN k = 1 THEN cost END) AS cost_1,
+  max(CASE WHEN k = 2 THEN activity END) AS activity_2, max(CASE WHEN k = 2 THEN cost END) AS cost_2
+FROM k GROUP BY submission_id
+"""

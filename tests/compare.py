@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -19,7 +20,7 @@ def duck_tables(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -56,6 +57,8 @@ def _same(a, b, rel=1e-6, abs_=1e-6) -> bool:
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+        if type(a) is datetime.date or type(b) is datetime.date:
+            return str(a)[:10] == str(b)[:10] and (str(a) + " 00:00:00")[11:19] == (str(b) + " 00:00:00")[11:19]
         return str(a)[:19] == str(b)[:19]
     return a == b
 
