@@ -139,7 +139,7 @@ def parse_dmy(c: Column | str) -> Column:
         F.regexp_extract(s, r"^(\d{2})[/.\-](\d{2})[/.\-](\d{4})$", 2),
         F.regexp_extract(s, r"^(\d{2})[/.\-](\d{2})[/.\-](\d{4})$", 1),
     )
-    return F.when(m != "", F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(m != "", F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def calling_code(country: Column | str) -> Column:
@@ -175,7 +175,17 @@ def phone_national(c: Column | str, cc: Column | str) -> Column:
     )
 
 
+def decimal_text(c: Column | str) -> Column:
+    """A double as plain decimal text with the shortest digits that read back
+    as the same value.  Spark prints very small and very large doubles in
+    exponent form ('1.0E-4'); those go through an exact decimal instead."""
+    c = col_of(c)
+    s = c.cast("string")
+    plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,30)").cast("string"), "0+$", ""), r"\.$", ".0")
+    return F.when(s.contains("E"), plain).otherwise(s)
+
+
 def gps_text(lat: Column | str, lon: Column | str) -> Column:
     """'lat,lon' text, skipping a NULL part; NULL when both are NULL."""
-    t = F.concat_ws(",", col_of(lat).cast("string"), col_of(lon).cast("string"))
+    t = F.concat_ws(",", decimal_text(lat), decimal_text(lon))
     return F.when(t != "", t)
