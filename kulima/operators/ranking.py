@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kulima.operators.relational import small_side
 from kulima.session import work_dir
 
 _PID, _KEY, _NULL = "_pid", "_gkey", "\x00null"
@@ -132,9 +131,9 @@ def exact_quantiles(
         .withColumn("_hi", F.ceil("_pos").cast("long"))
         .withColumn("_frac", F.col("_pos") - F.col("_lo"))
     )
-    t = small_side(
-        targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("p").alias("_t_p"), "_lo", "_hi")
-    )
+    # One row per group and probability: joined on the group keys, each value
+    # row meets at most len(probs) target rows.
+    t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("p").alias("_t_p"), "_lo", "_hi")
 
     def at(rank_col: str, name: str) -> DataFrame:
         cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys] + [

@@ -1,8 +1,10 @@
 """Joins, de-duplication and set operations that stay correct under skew.
 
-Identity keys never match NULL to NULL, one-row-per-key operators use
-aggregates (which combine map-side, so a hot key does not overload one task),
-and broadcasts happen only behind an explicit row-count check.
+Identity keys never match NULL to NULL, and one-row-per-key operators use
+aggregates (which combine map-side, so a hot key does not overload one task).
+No join is forced to broadcast here: Spark broadcasts a fixed table from its
+file size and, with adaptive execution, a derived side from its measured
+size after the shuffle, both under spark.sql.adaptive.autoBroadcastJoinThreshold.
 """
 
 from __future__ import annotations
@@ -12,20 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a join side may have to be broadcast.  Larger sides fall
-# back to a shuffled join, which adaptive execution may still convert.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows.
-
-    The check reads at most max_rows + 1 rows; a larger side is returned
-    unchanged so the planner picks a shuffled join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def distinct_copies(df: DataFrame, key: str | Sequence[str] = "row_index") -> DataFrame:
     """One row per key for tables whose rows with equal keys are exact copies."""
     keys = [key] if isinstance(key, str) else list(key)

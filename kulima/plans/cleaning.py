@@ -25,7 +25,7 @@ from kulima.functions import (
 )
 from kulima.functions.values import is_code
 from kulima.operators.ranking import exact_median
-from kulima.operators.relational import exclude_keys, keep_first, keep_keys, small_side
+from kulima.operators.relational import exclude_keys, keep_first, keep_keys
 from kulima.plans import _sql as s
 from kulima.plans import _tables as t
 from kulima.sources.tables import PERSONAL_COLUMNS, SCHEMAS
@@ -147,7 +147,7 @@ def mask_outliers(df: DataFrame, group: str, cols, k: float = 3.0) -> DataFrame:
     stats = df.groupBy(group).agg(
         *[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_samp(c).alias(f"_s_{c}") for c in cols]
     )
-    j = df.join(small_side(stats), group, "left")
+    j = df.join(stats, group, "left")
     out = j.select(
         *[
             F.when(
@@ -204,7 +204,7 @@ def practice_labels(spark: SparkSession, root: str) -> DataFrame:
     df = t.interviews(spark, root).select(
         "submission_id", "case_id", F.explode(split_options("practices", r"[|\s]+")).alias("option")
     )
-    labels = small_side(choice_labels(spark, root, "practice").withColumnRenamed("code", "option"))
+    labels = choice_labels(spark, root, "practice").withColumnRenamed("code", "option")
     return df.join(labels, ["case_id", "option"], "left").select("submission_id", "option", "label")
 
 
@@ -230,7 +230,7 @@ def imputed_prices(spark: SparkSession, root: str) -> DataFrame:
         "row_index", "case_id", "price", lower_trim("price_unit").alias("_unit")
     )
     med = exact_median(h.filter(F.col("price") > 0), ["case_id", "_unit"], "price", out="_median").drop("n")
-    med = small_side(med.select(F.col("case_id").alias("_c"), F.col("_unit").alias("_u"), "_median"))
+    med = med.select(F.col("case_id").alias("_c"), F.col("_unit").alias("_u"), "_median")
     j = h.join(med, (h["case_id"] == med["_c"]) & h["_unit"].eqNullSafe(med["_u"]), "left")
     p, m = F.col("price"), F.col("_median")
     usable = F.coalesce(p.isNotNull() & (p > 0) & (p >= m / 10) & (p <= m * 10), F.lit(False))
@@ -247,7 +247,7 @@ def rescaled_prices(spark: SparkSession, root: str) -> DataFrame:
     """Prices slipped by a factor 100 moved back, judged against the case median."""
     h = t.harvest(spark, root).select("row_index", "case_id", "price")
     med = exact_median(h.filter(F.col("price") > 0), ["case_id"], "price", out="_m").drop("n")
-    j = h.join(small_side(med), "case_id", "left")
+    j = h.join(med, "case_id", "left")
     p, m = F.col("price"), F.col("_m")
     fixed = F.when(p > 50 * m, p / 100).when((p < m / 50) & (p > 0), p * 100).otherwise(p)
     return j.select("row_index", "price", fixed.alias("price_fixed"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kulima.functions import lower_trim, split_options
-from kulima.operators.relational import small_side
 from kulima.plans import _tables as t
 from kulima.sources.tables import SCHEMAS
 
@@ -58,7 +57,7 @@ def codebook_normalized(spark: SparkSession, root: str) -> DataFrame:
 
 
 def case_table(spark: SparkSession, root: str) -> DataFrame:
-    return small_side(t.cases(spark, root))
+    return t.cases(spark, root)
 
 
 def rendered_questions(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +116,7 @@ def same_crop_pairs(spark: SparkSession, root: str, ordered: bool) -> DataFrame:
     cond = (F.col("_crop") == F.col("_crop_b")) & (
         (F.col("case_a") < F.col("case_b")) if ordered else (F.col("case_a") != F.col("case_b"))
     )
-    return small_side(a.join(b, cond).select("case_a", "case_b"))
+    return a.join(b, cond).select("case_a", "case_b")
 
 
 def question_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -138,11 +137,11 @@ def inferred_renames(spark: SparkSession, root: str) -> DataFrame:
     entry of the library case (the first case), under another name."""
     e = question_entries(spark, root).withColumn("_label", lower_trim("label"))
     library_case = e.agg(F.min("case_id").alias("_lib"))
-    lib = e.join(small_side(library_case), F.col("case_id") == F.col("_lib")).select("variable", "_label")
+    lib = e.join(library_case, F.col("case_id") == F.col("_lib")).select("variable", "_label")
     unique_labels = lib.groupBy("_label").agg(F.count(F.lit(1)).alias("_n"), F.min("variable").alias("new_name")).filter(
         F.col("_n") == 1
     )
-    others = e.join(small_side(library_case), F.col("case_id") != F.col("_lib")).select("case_id", "variable", "_label")
+    others = e.join(library_case, F.col("case_id") != F.col("_lib")).select("case_id", "variable", "_label")
     unknown = others.join(lib.select("variable").distinct(), "variable", "left_anti")
     j = unknown.join(unique_labels, "_label")
     return j.select("case_id", F.col("variable").alias("old_name"), "new_name").distinct()
@@ -238,8 +237,8 @@ def completed_codebook(spark: SparkSession, root: str, delivered: DataFrame | No
     calc_desc = spark.createDataFrame(list(CALCULATED_VARIABLES), "name string, _calc string")
     d = delivered.withColumn("_parent", F.regexp_extract("name", r"^(.+)_other2?$", 1))
     j = (
-        d.join(small_side(labels), ["case_id", "name"], "left")
-        .join(small_side(parents), ["case_id", "_parent"], "left")
+        d.join(labels, ["case_id", "name"], "left")
+        .join(parents, ["case_id", "_parent"], "left")
         .join(F.broadcast(calc_desc), "name", "left")
     )
     label = F.coalesce(

@@ -24,7 +24,6 @@ from kulima.functions import (
 )
 from kulima.functions.text import NPS_DETRACTOR, NPS_PASSIVE, NPS_PROMOTER
 from kulima.operators.ranking import exact_median, exact_quantiles
-from kulima.operators.relational import small_side
 from kulima.plans import _sql as s
 from kulima.plans import _tables as t
 
@@ -75,8 +74,12 @@ def describe_numbers(df: DataFrame, keys, cols) -> DataFrame:
 
 
 def numeric_descriptives(spark: SparkSession, root: str) -> DataFrame:
-    df = with_groups(t.consenting(spark, root))
-    return describe_numbers(df, ["case_id", "group"], DESCRIBED_NUMBERS)
+    return numeric_table(t.consenting(spark, root))
+
+
+def numeric_table(respondents: DataFrame, cols=DESCRIBED_NUMBERS) -> DataFrame:
+    """n, count, mean, sd, min and max of numeric answers per case and group."""
+    return describe_numbers(with_groups(respondents), ["case_id", "group"], cols)
 
 
 def frequencies(tagged: DataFrame, category: F.Column, name: str) -> DataFrame:
@@ -89,33 +92,47 @@ def frequencies(tagged: DataFrame, category: F.Column, name: str) -> DataFrame:
         .groupBy("case_id", "group", name)
         .agg(F.count(F.lit(1)).alias("freq"))
     )
-    j = freq.join(small_side(sizes), ["case_id", "group"])
+    j = freq.join(sizes, ["case_id", "group"])
     return j.select(
         "case_id", "group", name, "freq", F.bround(100.0 * F.col("freq") / F.col("_n"), 0).alias("percent")
     )
 
 
+def single_choice_table(respondents: DataFrame, col: str = "land_unit") -> DataFrame:
+    """Frequencies of one single-choice answer (lower-cased, trimmed)."""
+    return frequencies(with_groups(respondents), lower_trim(col), "category")
+
+
 def single_choice_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    tagged = with_groups(t.consenting(spark, root))
-    return frequencies(tagged, lower_trim("land_unit"), "category")
+    return single_choice_table(t.consenting(spark, root))
 
 
 def multi_choice_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    tagged = with_groups(t.consenting(spark, root)).withColumn("_opts", split_options("labour_types"))
+    return multi_choice_table(t.consenting(spark, root))
+
+
+def multi_choice_table(respondents: DataFrame, col: str = "labour_types") -> DataFrame:
+    """Frequencies of the options of a pipe-delimited multi-select answer."""
+    tagged = with_groups(respondents).withColumn("_opts", split_options(col))
     sizes = group_sizes(tagged)
     freq = (
         tagged.select("case_id", "group", F.explode("_opts").alias("option"))
         .groupBy("case_id", "group", "option")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
-    j = freq.join(small_side(sizes), ["case_id", "group"])
+    j = freq.join(sizes, ["case_id", "group"])
     return j.select(
         "case_id", "group", "option", "freq", F.bround(100.0 * F.col("freq") / F.col("_n"), 0).alias("percent")
     )
 
 
 def net_promoter_score(spark: SparkSession, root: str) -> DataFrame:
-    tagged = with_groups(t.consenting(spark, root)).withColumn("_a", promoter_answer("recommend"))
+    return promoter_table(t.consenting(spark, root))
+
+
+def promoter_table(respondents: DataFrame) -> DataFrame:
+    """Net promoter score of the buying company per case and group."""
+    tagged = with_groups(respondents).withColumn("_a", promoter_answer("recommend"))
     a = F.col("_a")
 
     def n_of(cond):
@@ -162,7 +179,7 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
         *[F.max(F.when(F.col("p") == p, F.col(value))).alias(n) for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = quart.withColumn("_lo", F.col("q1") - 1.5 * F.col("iqr")).withColumn("_hi", F.col("q3") + 1.5 * F.col("iqr"))
-    j = df.join(small_side(fences.select(key, "_lo", "_hi")), key)
+    j = df.join(fences.select(key, "_lo", "_hi"), key)
     v = F.col(value)
     ends = j.groupBy(key).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
@@ -224,7 +241,7 @@ def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
 
 def late_submissions(spark: SparkSession, root: str) -> DataFrame:
     iv = t.interviews(spark, root).select("case_id", utc_date("submitted_at").alias("_day"))
-    window_end = small_side(t.cases(spark, root).select("case_id", "field_end"))
+    window_end = t.cases(spark, root).select("case_id", "field_end")
     late = iv.join(window_end, "case_id").filter(F.col("_day") > F.col("field_end"))
     return late.groupBy("case_id", F.trunc("_day", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_late"),

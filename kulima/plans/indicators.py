@@ -33,7 +33,6 @@ from kulima.functions import (
 )
 from kulima.functions.text import gps_text as gps_column
 from kulima.functions.units import ACRES_PER_HECTARE
-from kulima.operators.relational import small_side
 from kulima.plans import _sql as s
 from kulima.plans import _tables as t
 from kulima.plans.cleaning import farm_size
@@ -226,9 +225,11 @@ def harvest_loss_ratios(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def interviews_with(spark: SparkSession, root: str, totals: DataFrame, cols, fill=0.0) -> DataFrame:
-    """Interviews left-joined to per-submission totals, missing totals as `fill`."""
-    iv = t.interviews(spark, root)
+def interviews_with(spark: SparkSession, root: str, totals: DataFrame, cols, fill=0.0,
+                    iv: DataFrame | None = None) -> DataFrame:
+    """Interviews (`iv`, by default the bundle's) left-joined to
+    per-submission totals, missing totals as `fill`."""
+    iv = t.interviews(spark, root) if iv is None else iv
     j = iv.join(totals, "submission_id", "left")
     return j.select(*iv.columns, *[F.coalesce(F.col(c), F.lit(fill)).alias(c) for c in cols])
 
@@ -247,7 +248,7 @@ def crop_productivity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yield_gap(spark: SparkSession, root: str) -> DataFrame:
-    potential = small_side(t.cases(spark, root).select("case_id", "potential_yield"))
+    potential = t.cases(spark, root).select("case_id", "potential_yield")
     y = yields(spark, root).join(potential, "case_id", "left")
     gap = F.col("potential_yield") - F.col("yield_kg_ha")
     return y.select(
@@ -331,17 +332,14 @@ def annualized_input_costs(spark: SparkSession, root: str) -> DataFrame:
 OTHER_COSTS = ("cost_irrigation", "cost_energy", "cost_land", "cost_storage", "cost_marketing", "cost_transport")
 
 
-def crop_costs(spark: SparkSession, root: str) -> DataFrame:
+def crop_costs(spark: SparkSession, root: str, iv: DataFrame | None = None) -> DataFrame:
     """Interviews with labour, inputs, other and total crop cost columns."""
     totals = labour_totals(spark, root).join(input_totals(spark, root), "submission_id", "full")
-    df = interviews_with(spark, root, totals, ["hired", "family", "inputs"])
+    df = interviews_with(spark, root, totals, ["hired", "family", "inputs"], iv=iv)
     labour = F.col("hired") + sum_zero(no_codes("labour_group_cost"), no_codes("labour_permanent_cost"))
     other = sum_zero(*[no_codes(c) for c in OTHER_COSTS])
-    return (
-        df.withColumn("labour", labour)
-        .withColumn("other", other)
-        .withColumn("total", F.col("labour") + F.col("inputs") + F.col("other"))
-    )
+    return df.withColumns({"labour": labour, "other": other}).withColumn(
+        "total", F.col("labour") + F.col("inputs") + F.col("other"))
 
 
 def crop_cost(spark: SparkSession, root: str) -> DataFrame:
@@ -414,7 +412,7 @@ def off_farm_income(spark: SparkSession, root: str) -> DataFrame:
 
 def living_income_benchmark_columns(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     """`df` (interview rows) with adult equivalents and the yearly benchmark."""
-    cases = small_side(t.cases(spark, root).select("case_id", "benchmark_month", "ref_equiv", "usd_rate"))
+    cases = t.cases(spark, root).select("case_id", "benchmark_month", "ref_equiv", "usd_rate")
     adults, children = household_members()
     eq = 1 + F.greatest(F.lit(0.0), (adults - 1) * 0.5) + 0.3 * children
     # greatest() skips NULL, so keep a missing household size NULL.
@@ -429,7 +427,7 @@ def living_income_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return df.select("submission_id", "equivalents", "benchmark_year", "benchmark_usd")
 
 
-def farm_incomes(spark: SparkSession, root: str) -> DataFrame:
+def farm_incomes(spark: SparkSession, root: str, iv: DataFrame | None = None) -> DataFrame:
     """One row per interview with every income indicator.
 
     revenue and value_produced come from the harvest rows; labour, inputs and
@@ -440,7 +438,7 @@ def farm_incomes(spark: SparkSession, root: str) -> DataFrame:
     unit is blank, because such interviews cannot carry a crop income."""
     harvest = harvest_totals(spark, root).select("submission_id", "revenue", "value_produced", "qty_sold",
                                                  "produced_kg", "sold_kg", "first_unit_sold")
-    costs = crop_costs(spark, root)
+    costs = crop_costs(spark, root, iv)
     df = costs.join(harvest, "submission_id", "left")
     revenue = zero_if_null("revenue")
     crop_income = revenue - F.col("total")
@@ -449,21 +447,23 @@ def farm_incomes(spark: SparkSession, root: str) -> DataFrame:
         crop_income.isNotNull() & (crop_income != 0) & sold.isNotNull() & (sold != 0)
         & (F.trim(F.coalesce(F.col("first_unit_sold"), F.lit(""))) != "")
     )
-    return (
-        df.withColumn("revenue", revenue)
-        .withColumn("crop_income", crop_income)
-        .withColumn("crop_income_sold_only", F.when(revenue == 0, F.lit(0.0)).otherwise(crop_income))
-        .withColumn("other_crop_income", other_crop_net(1) + other_crop_net(2) + zero_if_null(no_codes("other_crops_income")))
-        .withColumn("livestock_net", livestock_net())
-        .withColumn("general", general_cost())
-        .withColumn("off_farm", off_farm())
-        .withColumn(
-            "farm_income",
-            F.col("crop_income") + F.col("other_crop_income") + zero_if_null("livestock_net") - F.col("general"),
-        )
-        .withColumn("household_income_all", F.col("farm_income") + zero_if_null("off_farm"))
-        .withColumn("household_income", F.when(valid, F.col("household_income_all")))
-    )
+    parts = df.withColumns({
+        "revenue": revenue,
+        "crop_income": crop_income,
+        "crop_income_sold_only": F.when(revenue == 0, F.lit(0.0)).otherwise(crop_income),
+        "other_crop_income": other_crop_net(1) + other_crop_net(2) + zero_if_null(no_codes("other_crops_income")),
+        "livestock_net": livestock_net(),
+        "general": general_cost(),
+        "off_farm": off_farm(),
+        "_valid": valid,
+    })
+    farm = F.col("crop_income") + F.col("other_crop_income") + zero_if_null("livestock_net") - F.col("general")
+    household = farm + zero_if_null("off_farm")
+    return parts.withColumns({
+        "farm_income": farm,
+        "household_income_all": household,
+        "household_income": F.when(F.col("_valid"), household),
+    }).drop("_valid")
 
 
 def crop_income(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from kulima.functions import calling_code, name_key, phone_key
 from kulima.functions.text import COUNTRY_CALLING_CODES
-from kulima.operators.relational import small_side
 from kulima.plans import _tables as t
 
 
@@ -20,7 +19,7 @@ def with_case_calling_code(spark: SparkSession, root: str, df: DataFrame) -> Dat
     """`df` with `_cc`, the calling code of its case's country (survey_cases is
     one row per case and is broadcast after a size check)."""
     codes = t.cases(spark, root).select("case_id", calling_code("country").alias("_cc"))
-    return df.join(small_side(codes), "case_id", "left")
+    return df.join(codes, "case_id", "left")
 
 
 def keyed_phones(spark: SparkSession, root: str, df: DataFrame, phone: str = "phone") -> DataFrame:

@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kulima.functions import consent_given, utc_date
-from kulima.operators.relational import small_side
 from kulima.sources.delivery import write_by_case
 from kulima.sources.tables import read_table
 
 
 def validated(interviews: DataFrame, cases: DataFrame) -> DataFrame:
     """Interviews with `reason` (NULL when valid), `consent_ok` and `late`."""
-    known = small_side(cases.select("case_id", F.col("field_end"), F.lit(True).alias("_known")))
+    known = cases.select("case_id", F.col("field_end"), F.lit(True).alias("_known"))
     j = interviews.join(known, "case_id", "left")
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown case"))

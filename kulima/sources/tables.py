@@ -96,8 +96,8 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 # Tables that do not grow with the number of interviews: one form, one choice
-# list set and one row per survey case.  Joins may broadcast them after a
-# size check (see operators.relational.small_side).
+# list set and one row per survey case.  Spark broadcasts them in joins from
+# their file size.
 FIXED_TABLES = ("codebook", "choice_lists", "survey_cases")
 
 # Columns of the interview table that identify a person or a place precisely.
