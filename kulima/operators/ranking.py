@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from kulima.operators.relational import with_each
 from kulima.session import work_dir
 
 _PID, _KEY, _NULL = "_pid", "_gkey", "\x00null"
@@ -123,9 +124,8 @@ def exact_quantiles(
     ranked = group_positions(counted, keys, [value], out="_cum", weight="_w", num_partitions=num_partitions)
     ranked = ranked.withColumn("_start", F.col("_cum") - F.col("_w") + 1)
     totals = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    p_df = df.sparkSession.createDataFrame([(float(p),) for p in probs], "p double")
     targets = (
-        totals.crossJoin(F.broadcast(p_df))
+        with_each(totals, "p", [float(p) for p in probs])
         .withColumn("_pos", F.lit(1.0) + (F.col("n") - 1) * F.col("p"))
         .withColumn("_lo", F.floor("_pos").cast("long"))
         .withColumn("_hi", F.ceil("_pos").cast("long"))

@@ -35,6 +35,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
 
 
+def with_each(df: DataFrame, name: str, values) -> DataFrame:
+    """`df` with one row per input row and value of a short literal list
+    (column `name`), e.g. every case with every column name."""
+    return df.withColumn(name, F.explode(F.array(*[F.lit(v) for v in values])))
+
+
 def keep_keys(df: DataFrame, keys: DataFrame, on: Sequence[str] | str) -> DataFrame:
     """Rows whose key occurs in `keys` (left semi join; NULL keys never match)."""
     return df.join(keys, on=on, how="left_semi")

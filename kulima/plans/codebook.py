@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kulima.functions import lower_trim, split_options
+from kulima.operators.relational import with_each
 from kulima.plans import _tables as t
 from kulima.sources.tables import SCHEMAS
 
@@ -136,12 +137,12 @@ def inferred_renames(spark: SparkSession, root: str) -> DataFrame:
     """Variables renamed between cases: same question text as exactly one
     entry of the library case (the first case), under another name."""
     e = question_entries(spark, root).withColumn("_label", lower_trim("label"))
-    library_case = e.agg(F.min("case_id").alias("_lib"))
-    lib = e.join(library_case, F.col("case_id") == F.col("_lib")).select("variable", "_label")
+    library_case = e.agg(F.min("case_id")).first()[0]  # one id from the fixed codebook
+    lib = e.filter(F.col("case_id") == library_case).select("variable", "_label")
     unique_labels = lib.groupBy("_label").agg(F.count(F.lit(1)).alias("_n"), F.min("variable").alias("new_name")).filter(
         F.col("_n") == 1
     )
-    others = e.join(library_case, F.col("case_id") != F.col("_lib")).select("case_id", "variable", "_label")
+    others = e.filter(F.col("case_id") != library_case).select("case_id", "variable", "_label")
     unknown = others.join(lib.select("variable").distinct(), "variable", "left_anti")
     j = unknown.join(unique_labels, "_label")
     return j.select("case_id", F.col("variable").alias("old_name"), "new_name").distinct()
@@ -156,8 +157,7 @@ def interview_columns(spark: SparkSession, root: str) -> DataFrame:
     every case that has interviews."""
     names = [c for c in t.interviews(spark, root).columns if c not in ID_COLUMNS]
     cases = t.interviews(spark, root).select("case_id").distinct()
-    cols = spark.createDataFrame([(n,) for n in names], "name string")
-    return cases.crossJoin(F.broadcast(cols))
+    return with_each(cases, "name", names)
 
 
 def codebook_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -226,9 +226,9 @@ def completed_codebook(spark: SparkSession, root: str, delivered: DataFrame | No
     (source 'companion'); a calculated variable its description (source
     'calculated'); anything else reads 'no question available'."""
     if delivered is None:
-        calc = spark.createDataFrame([(n,) for n, _ in CALCULATED_VARIABLES], "name string")
         cases = t.interviews(spark, root).select("case_id").distinct()
-        delivered = interview_columns(spark, root).unionByName(cases.crossJoin(F.broadcast(calc)))
+        calc = with_each(cases, "name", [n for n, _ in CALCULATED_VARIABLES])
+        delivered = interview_columns(spark, root).unionByName(calc)
     cb = t.table(spark, root, "codebook").filter(~F.col("qtype").isin(*STRUCTURE_TYPES))
     labels = cb.groupBy("case_id", lower_trim("variable").alias("name")).agg(
         F.min_by("label", "entry_id").alias("_label"), F.min_by("qtype", "entry_id").alias("qtype")

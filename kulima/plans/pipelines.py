@@ -28,7 +28,7 @@ from kulima.functions import (
     to_hectares_metric,
     zero_if_null,
 )
-from kulima.operators.relational import exclude_keys, keep_first
+from kulima.operators.relational import exclude_keys, keep_first, with_each
 from kulima.plans import _tables as t
 from kulima.plans import codebook as cb
 from kulima.plans import describe as d
@@ -129,9 +129,9 @@ def clean_and_deliver(spark: SparkSession, root: str, out: str | None = None) ->
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out}/delivery/descriptives/{name}")
     delivered = stored.drop(*PERSONAL_COLUMNS).columns
-    names = spark.createDataFrame([(n,) for n in delivered if n != "case_id"], "name string")
     cases = stored.select("case_id").distinct()
-    cb.completed_codebook(spark, root, cases.crossJoin(F.broadcast(names))).write.mode("overwrite").parquet(
+    described = with_each(cases, "name", [n for n in delivered if n != "case_id"])
+    cb.completed_codebook(spark, root, described).write.mode("overwrite").parquet(
         f"{out}/delivery/codebook")
     return spark.read.parquet(f"{out}/delivery/clean")
 
@@ -239,7 +239,7 @@ def cross_case_alignment(spark: SparkSession, root: str) -> DataFrame:
     unit = F.when(F.col("family") == "area", F.lit("hectares")).when(F.col("family") == "money", F.lit("local"))
     labels = cb.completed_codebook(
         spark, root,
-        iv.select("case_id").distinct().crossJoin(F.broadcast(spark.createDataFrame([(n,) for n in names], "name string"))),
+        with_each(iv.select("case_id").distinct(), "name", names),
     ).select("case_id", F.col("name").alias("case_variable"), F.col("label"))
     out = long.join(labels, ["case_id", "case_variable"], "left")
     return out.select(

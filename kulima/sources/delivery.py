@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kulima.functions import consent_given
+from kulima.operators.relational import with_each
 from kulima.sources.tables import PERSONAL_COLUMNS
 
 # Columns of the personal-data table, besides the case partition.
@@ -56,7 +57,6 @@ def write_delivery(spark: SparkSession, interviews: DataFrame, root: str, restri
         c = c.withColumn("table_name", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
     cases = interviews.select("case_id").distinct()
-    names = spark.createDataFrame([(n,) for n in DELIVERY_TABLES], "table_name string")
-    grid = cases.crossJoin(F.broadcast(names))
+    grid = with_each(cases, "table_name", DELIVERY_TABLES)
     manifest = grid.join(counts, ["case_id", "table_name"], "left")
     return manifest.select("case_id", "table_name", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"))
