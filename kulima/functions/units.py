@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kulima.functions.values import col_of
+from kulima.functions.values import col_of, quoted
 
 # Kilograms per unit for unit names that carry no number.
 KG_PER_NAMED_UNIT = {
@@ -51,6 +51,8 @@ def kg_factor(label: Column | str) -> Column:
     written directly before 'kg' gives that weight, multiplied by a leading
     count when the label starts with another number ('2 bags of 50kg' is 100).
     Anything else is NULL."""
+    if isinstance(label, str):
+        return F.expr(_kg_factor_sql(quoted(label)))
     s = F.trim(F.lower(col_of(label)))
     named = F.try_element_at(_literal_map(KG_PER_NAMED_UNIT), s)
     kg_num = F.regexp_extract(s, _NUM + r"\s*kg", 1)
@@ -63,6 +65,22 @@ def kg_factor(label: Column | str) -> Column:
     return F.coalesce(named, F.when(kg_num != "", with_count))
 
 
+def _kg_factor_sql(label: str) -> str:
+    """kg_factor as Spark SQL text (the same rule, built in one parse)."""
+    s = f"trim(lower({label}))"
+    named = " ".join(f"WHEN {s} = '{k}' THEN {v}D" for k, v in KG_PER_NAMED_UNIT.items())
+    # Backslashes are doubled for the SQL string literal.
+    num = r"(\\d+(?:\\.\\d+)?)"
+    kg_num = f"regexp_extract({s}, '{num}" + r"\\s*kg" + "', 1)"
+    lead = f"regexp_extract({s}, '^{num}', 1)"
+    starts = f"{s} RLIKE '^{num}" + r"\\s*kg" + "'"
+    return (
+        f"CASE {named} WHEN {kg_num} = '' THEN NULL "
+        f"WHEN {lead} != '' AND NOT ({starts}) THEN try_cast({lead} AS DOUBLE) * try_cast({kg_num} AS DOUBLE) "
+        f"ELSE try_cast({kg_num} AS DOUBLE) END"
+    )
+
+
 def to_kg(qty: Column | str, label: Column | str) -> Column:
     """Quantity in kilograms; NULL when the quantity or the factor is NULL."""
     return col_of(qty) * kg_factor(label)

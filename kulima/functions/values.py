@@ -20,10 +20,26 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def no_codes(c: Column | str, codes=SENTINEL_CODES) -> Column:
-    """The value, or NULL when it is exactly one of the sentinel codes."""
-    c = col_of(c)
-    return F.when(c.isin(*codes), F.lit(None).cast("double")).otherwise(c)
+    """The value, or NULL when it is exactly one of the sentinel codes.
+
+    For a column name the expression is given as SQL text: it is called for
+    every amount of a wide table, and one parsed expression costs far less to
+    build than a chain of Column calls."""
+    if isinstance(c, str):
+        q = quoted(c)
+        listed = ", ".join(f"{float(v)}D" for v in codes)
+        return F.expr(f"CASE WHEN {q} IN ({listed}) THEN NULL ELSE {q} END")
+    hit = None
+    for v in codes:
+        h = c == F.lit(float(v))
+        hit = h if hit is None else hit | h
+    return F.when(hit, F.lit(None)).otherwise(c)
 
 
 def is_code(c: Column | str, codes=SENTINEL_CODES) -> Column:

@@ -66,7 +66,8 @@ def apply_patches(interviews: DataFrame, corrections: DataFrame, copy_sources, c
         dropped = acc["_dropped"] | (p["op"] == "drop")
         return F.struct(*fields, dropped.alias("_dropped"))
 
-    folded = F.aggregate(F.coalesce(F.col("_patches"), F.array().cast(lists.schema["_patches"].dataType)), start, step)
+    # Most interviews have no patch: they keep their cells without running the fold.
+    folded = F.when(F.col("_patches").isNull(), start).otherwise(F.aggregate(F.col("_patches"), start, step))
     out = j.withColumn("_state", folded)
     return out.select(
         *[F.col(f"_state.{c}").alias(c) if c in columns else F.col(c) for c in interviews.columns],

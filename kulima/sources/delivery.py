@@ -23,9 +23,15 @@ DELIVERY_TABLES = ("raw", "anonymised", "pii")
 
 
 def write_by_case(df: DataFrame, path: str) -> None:
-    """Replace the cases present in `df` under `path` (one folder per case)."""
+    """Replace the cases present in `df` under `path` (one folder per case).
+
+    The rebalance hint shuffles rows by case and lets adaptive execution split
+    a large case over several tasks and merge small ones, so each case folder
+    gets a few files near the advisory partition size instead of one file per
+    task and case (or one task for a case holding a large share of rows)."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "case_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("case_id")
         .parquet(path)
