@@ -50,7 +50,8 @@ def upsert_batch(batch: DataFrame, batch_id: int, table: str, key: str, buckets:
             work_dir(spark)
             merged = merged.checkpoint(eager=True)
             (
-                merged.write.mode("overwrite")
+                merged.hint("rebalance", BUCKET)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(BUCKET)
                 .parquet(f"{table}/data")
