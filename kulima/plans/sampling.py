@@ -78,6 +78,18 @@ def thinned_villages(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -
 FEMALE_MIN, CERTIFIED_MIN = 0.30, 0.47
 SAMPLE_SIZE, MAX_ATTEMPTS = 120, 1000
 ATTEMPT_BATCHES = ((1, 10), (11, 100), (101, 1000))
+# Rows enter an attempt's ranking only when their hash falls in the lowest
+# OVERSAMPLE x n / case-size share of the hash range (about 8n rows).
+OVERSAMPLE = 8.0
+_LONG_MAX = 0x7FFFFFFFFFFFFFFF
+
+
+def _draws(rows: DataFrame, n: int, seed: int, threshold: bool) -> DataFrame:
+    """The n lowest-ranked rows of every (case, attempt) of `rows`."""
+    ranked = rows.withColumn("_h", draw_key(seed, "attempt", "roster_id").bitwiseAND(F.lit(_LONG_MAX)))
+    if threshold:
+        ranked = ranked.filter(F.col("_h") < F.col("_thr"))
+    return first_n_per_group(ranked, ["case_id", "attempt"], ["_h", "roster_id"], n).drop("_k", "_h", "_thr", "_size")
 
 
 def constrained_sample(
@@ -92,27 +104,45 @@ def constrained_sample(
     """Per case, the first of up to `max_attempts` seeded draws of n farmers
     whose shares of women and certified farmers reach the minimums.
 
-    Attempts run in growing batches (1-10, 11-100, 101-1000): every roster row
-    is paired with the batch's attempt numbers, each attempt keeps its n
-    lowest hash ranks (a partial group limit before the shuffle), and a small
-    per-case table of passing attempts decides whether another batch is
-    needed.  A case with no passing attempt gives one row with NULL ids."""
+    Attempt a ranks the case's rows by a hash of (seed, a, roster_id) and
+    draws the n lowest.  Attempts run in growing batches (1-10, 11-100,
+    101-1000); within a batch each row is paired with the attempt numbers but
+    kept only when its hash is below a per-case threshold that lets about 8n
+    rows per attempt through, so the ranking sorts a few thousand rows per
+    attempt instead of the whole case.  An attempt with fewer than
+    min(n, case size) rows under the threshold (very unlikely) is drawn again
+    from all of its case's rows, so the draw is exact.  A small per-case table
+    of passing attempts decides whether another batch is needed.  A case with
+    no passing attempt gives one row with NULL ids."""
     r = t.table(spark, root, "farmer_roster").select(
         "roster_id", "case_id",
         F.coalesce(lower_trim("gender").isin("female", "f"), F.lit(False)).cast("int").alias("_f"),
         F.coalesce(lower_trim("certified") == "yes", F.lit(False)).cast("int").alias("_c"),
     )
-    r_cases = r.select("case_id").distinct()
-    open_cases = r_cases
+    sizes = r.groupBy("case_id").agg(F.count(F.lit(1)).alias("_size"))
+    thr = F.least(F.lit(1.0), F.lit(OVERSAMPLE * n) / F.col("_size")) * F.lit(float(_LONG_MAX))
+    sized = r.join(sizes.withColumn("_thr", F.when(thr >= float(_LONG_MAX), F.lit(_LONG_MAX)).otherwise(thr.cast("long"))),
+                   "case_id")
+    open_cases = sizes.select("case_id")
     chosen = []
     batches = [(lo, min(hi, max_attempts)) for lo, hi in ATTEMPT_BATCHES if lo <= max_attempts]
+    work_dir(spark)
     for lo, hi in batches:
-        rows = r.join(open_cases, "case_id", "left_semi").withColumn("attempt", F.explode(F.sequence(F.lit(lo), F.lit(hi))))
-        rows = rows.withColumn("_h", draw_key(seed, "attempt", "roster_id"))
-        drawn = first_n_per_group(rows, ["case_id", "attempt"], ["_h", "roster_id"], n).drop("_k", "_h")
-        # The batch's draws are read twice (shares, then winners): write them once.
-        work_dir(spark)
-        drawn = drawn.checkpoint(eager=True)
+        rows = sized.join(open_cases, "case_id", "left_semi").withColumn(
+            "attempt", F.explode(F.sequence(F.lit(lo), F.lit(hi))))
+        drawn = _draws(rows, n, seed, threshold=True).checkpoint(eager=True)
+        need = sizes.select("case_id", F.least(F.col("_size"), F.lit(n)).alias("_need"))
+        short = (
+            drawn.groupBy("case_id", "attempt").agg(F.count(F.lit(1)).alias("_got"))
+            .join(need, "case_id").filter(F.col("_got") < F.col("_need")).select("case_id", "attempt")
+        )
+        short_rows = short.collect()  # attempts that need a full redraw: almost always none
+        if short_rows:
+            redo = spark.createDataFrame([(s["case_id"], int(s["attempt"])) for s in short_rows],
+                                         "case_id string, attempt int")
+            full = _draws(r.join(F.broadcast(redo), "case_id"), n, seed, threshold=False)
+            drawn = drawn.join(F.broadcast(redo), ["case_id", "attempt"], "left_anti").unionByName(full)
+            drawn = drawn.checkpoint(eager=True)
         shares = drawn.groupBy("case_id", "attempt").agg(
             (F.sum("_f") / F.count(F.lit(1))).alias("_fs"), (F.sum("_c") / F.count(F.lit(1))).alias("_cs")
         )
