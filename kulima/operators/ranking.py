@@ -2,118 +2,95 @@
 
 A window `row_number().over(partitionBy(g).orderBy(o))` sends a whole group to
 one task.  Survey data has groups (a case, a stratum) that can hold a large
-share of all rows, so these operators instead:
-
-1. range-partition the rows on (group, order) so a large group is split over
-   many tasks in order,
-2. count positions inside each task with a running counter (pandas, per
-   Arrow batch),
-3. add, for the group a task starts with, the rows of that group held by
-   earlier tasks (the per-task counts are checkpointed once so both passes
-   see the same split).  Only a group that crosses a task boundary needs such an
-   offset, so the offset table has at most one row per task and is broadcast.
-
-Quantiles first collapse equal values into (value, count) pairs, so the sort
-moves one row per distinct value and group.
+share of all rows, so these operators split every group into ordered
+buckets: the caller gives a bucket column that never decreases along the
+order within a group (a day for a timestamp, the high bits of a hash, the
+binary order of magnitude of a number).  Then
+
+1. rows are numbered inside each (group, bucket) with a window, so a task
+   holds one bucket of one group, not the whole group;
+2. an aggregate counts the rows of every (group, bucket), and a running sum
+   over the buckets of a group (one row per bucket, a small table) gives the
+   rows in earlier buckets;
+3. position = rows in earlier buckets + position inside the bucket.
+
+Everything is built-in Spark: no Python, and the result does not depend on
+partitioning.  Quantiles first collapse equal values into (value, count)
+pairs, so the ranking moves one row per distinct value and group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.window import Window
 
 from kulima.operators.relational import with_each
-from kulima.session import work_dir
 
-_PID, _KEY, _NULL = "_pid", "_gkey", "\x00null"
+# Buckets per doubling of a value's magnitude in value_bucket.
+BUCKETS_PER_OCTAVE = 256
+_SIGN_SHIFT = 1 << 40
 
 
-def _partitions(df: DataFrame, n: int | None) -> int:
-    return n or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def value_bucket(v: Column | str, per_octave: int = BUCKETS_PER_OCTAVE) -> Column:
+    """A bucket number that never decreases as the double `v` grows: zero for
+    0, and floor(log2(|v|) x per_octave) moved above 0 for positive values and
+    mirrored below 0 for negative ones."""
+    v = F.col(v) if isinstance(v, str) else v
+    lb = F.floor(F.log2(F.abs(v)) * per_octave) + F.lit(_SIGN_SHIFT)
+    return F.when(v > 0, lb).when(v < 0, -lb).otherwise(F.lit(0)).cast("long")
 
 
-def _running_counts(keys: list[str], weight: str | None, out: str):
-    def run(batches):
-        prev_key, carry = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{out: pd.Series([], dtype="int64")})
-                continue
-            k = pdf[keys].astype(object).where(pdf[keys].notna(), _NULL)
-            kt = list(map(tuple, k.itertuples(index=False, name=None)))
-            new = pd.Series([True] + [kt[i] != kt[i - 1] for i in range(1, len(kt))], index=pdf.index)
-            gid = new.cumsum()
-            w = pdf[weight].astype("int64") if weight else pd.Series(1, index=pdf.index, dtype="int64")
-            cum = w.groupby(gid).cumsum()
-            if prev_key is not None and kt[0] == prev_key:
-                cum = cum + carry * (gid == 1)
-            prev_key, carry = kt[-1], int(cum.iloc[-1])
-            yield pdf.assign(**{out: cum.astype("int64")})
+def hash_bucket(h: Column | str, bits: int = 12) -> Column:
+    """The top `bits` bits of a 64-bit hash: ordered like the hash itself."""
+    h = F.col(h) if isinstance(h, str) else h
+    return F.shiftright(h, 64 - bits)
 
-    return run
+
+def _same(keys: Sequence[str], left: str, right: str) -> Column:
+    cond = None
+    for k in keys:
+        c = F.col(f"{left}{k}").eqNullSafe(F.col(f"{right}{k}"))
+        cond = c if cond is None else cond & c
+    return cond
 
 
 def group_positions(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    bucket: Column,
     out: str = "position",
     weight: str | None = None,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Add `out`: the 1-based position of each row within its `keys` group in
     `order` (ascending, which the caller makes total), or with `weight` the
-    running sum of weights up to and including the row."""
+    running sum of weights up to and including the row.  `bucket` must not
+    decrease along `order` within a group."""
     keys, order = list(keys), list(order)
-    n = _partitions(df, num_partitions)
-    ranged = (
-        df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in keys + order])
-        .withColumn(_PID, F.spark_partition_id())
-    )
-    schema = StructType(ranged.schema.fields + [StructField(out, LongType(), False)])
-    local = ranged.mapInPandas(_running_counts(keys, weight, out), schema).withColumn(
-        _KEY, F.struct(*keys)
-    )
-    # The range bounds come from a sample whose rows depend on shuffle fetch
-    # order, so two evaluations could split the groups differently.  The local
-    # counts are written once (reliable checkpoint in the shared work folder)
-    # and both the task edges and the final positions read that copy.
-    work_dir(df.sparkSession)
-    local = local.checkpoint(eager=True)
-    # Per task: the group it starts with, the group it ends with and how many
-    # rows (or how much weight) of that last group it holds.
-    edges = local.groupBy(_PID).agg(
-        F.min_by(F.col(_KEY), F.struct(_KEY, *order)).alias("first_key"),
-        F.max_by(F.struct(F.col(_KEY).alias("k"), F.col(out).alias("c")), F.struct(_KEY, *order)).alias("last"),
-    )
-    starts = edges.select(F.col(_PID).alias("p"), "first_key")
-    ends = edges.select(F.col(_PID).alias("q"), F.col("last.k").alias("lk"), F.col("last.c").alias("lc"))
-    offsets = (
-        starts.join(ends, (F.col("q") < F.col("p")) & F.col("lk").eqNullSafe(F.col("first_key")))
-        .groupBy("p", "first_key")
-        .agg(F.sum("lc").alias("_offset"))
-    )
-    offsets = F.broadcast(offsets)  # at most one row per task
-    joined = local.join(
-        offsets, (local[_PID] == offsets["p"]) & local[_KEY].eqNullSafe(offsets["first_key"]), "left"
-    )
-    return joined.withColumn(out, F.col(out) + F.coalesce(F.col("_offset"), F.lit(0))).drop(
-        _PID, _KEY, "p", "first_key", "_offset"
+    b = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    if weight is None:
+        local = F.row_number().over(inner)
+        size = F.count(F.lit(1))
+    else:
+        local = F.sum(weight).over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        size = F.sum(weight)
+    ranked = b.withColumn(out, local.cast("long"))
+    totals = b.groupBy(*keys, "_bucket").agg(size.cast("long").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(k).alias(f"_o_{k}") for k in keys],
+        F.col("_bucket").alias("_o__bucket"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
+    j = ranked.join(offsets, _same(keys + ["_bucket"], "", "_o_"), "left")
+    return j.withColumn(out, F.col(out) + F.col("_offset")).select(*df.columns, out)
 
 
-def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    num_partitions: int | None = None,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Exact quantiles per group with linear interpolation between order
     statistics (position 1 + (n - 1) p).  NULL values are ignored.
 
@@ -121,9 +98,9 @@ def exact_quantiles(
     keys = list(keys)
     v = df.select(*keys, value).filter(F.col(value).isNotNull() & ~F.isnan(value))
     counted = v.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
-    ranked = group_positions(counted, keys, [value], out="_cum", weight="_w", num_partitions=num_partitions)
+    ranked = group_positions(counted, keys, [value], value_bucket(value), out="_cum", weight="_w")
     ranked = ranked.withColumn("_start", F.col("_cum") - F.col("_w") + 1)
-    totals = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    totals = counted.groupBy(*keys).agg(F.sum("_w").cast("long").alias("n"))
     targets = (
         with_each(totals, "p", [float(p) for p in probs])
         .withColumn("_pos", F.lit(1.0) + (F.col("n") - 1) * F.col("p"))

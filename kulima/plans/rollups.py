@@ -103,7 +103,7 @@ def spread_positions(df: DataFrame, key: str, position: str, cols, k: int) -> Da
 
 def wide_members(spark: SparkSession, root: str) -> DataFrame:
     m = t.table(spark, root, "members").select("submission_id", "member_no", "row_index", "gender")
-    ranked = group_positions(m, ["submission_id"], ["member_no", "row_index"], out="pos")
+    ranked = group_positions(m, ["submission_id"], ["member_no", "row_index"], F.col("member_no"), out="pos")
     counts = m.groupBy("submission_id").agg(F.count(F.lit(1)).alias("n_members"))
     wide = spread_positions(
         ranked.filter(F.col("pos") <= MAX_WIDE_MEMBERS), "submission_id", "pos", ["gender"], MAX_WIDE_MEMBERS
@@ -148,7 +148,8 @@ def participant_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_submissions(spark: SparkSession, root: str) -> DataFrame:
     iv = t.interviews(spark, root).select("submission_id", "uuid", "submitted_at")
-    ranked = group_positions(iv, ["uuid"], ["submitted_at", "submission_id"], out="position")
+    day = F.floor(F.unix_micros("submitted_at") / F.lit(86_400_000_000))
+    ranked = group_positions(iv, ["uuid"], ["submitted_at", "submission_id"], day, out="position")
     sizes = iv.groupBy("uuid").agg(F.count(F.lit(1)).alias("group_size"))
     return ranked.join(sizes, "uuid").select(
         "submission_id", "uuid", "group_size", "position", (F.col("position") > 1).alias("repeated")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kulima.functions import gender_group, lower_trim, name_key
-from kulima.operators.ranking import group_positions
+from kulima.operators.ranking import group_positions, hash_bucket
 from kulima.plans import _tables as t
 from kulima.plans.linking import keyed_phones
 from kulima.session import run_dir, work_dir
@@ -39,7 +39,7 @@ def first_n_per_group(df: DataFrame, keys, order, n: int | Column, out: str = "_
 def seeded_shuffle(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A reproducible random order of the roster within each case."""
     r = t.table(spark, root, "farmer_roster").select("roster_id", "case_id").withColumn("_h", draw_key(seed, "roster_id"))
-    ranked = group_positions(r, ["case_id"], ["_h", "roster_id"], out="position")
+    ranked = group_positions(r, ["case_id"], ["_h", "roster_id"], hash_bucket("_h"), out="position")
     return ranked.select("roster_id", "case_id", "position")
 
 
