@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kulima.operators.relational import with_each
+from kulima.session import work_dir
 
 # Buckets per doubling of a value's magnitude in value_bucket.
 BUCKETS_PER_OCTAVE = 256
@@ -94,40 +95,39 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     """Exact quantiles per group with linear interpolation between order
     statistics (position 1 + (n - 1) p).  NULL values are ignored.
 
-    Returns keys..., p, `value`, n (the number of non-NULL values)."""
+    Returns keys..., p, `value`, n (the number of non-NULL values).
+
+    The (group, value, count) table is written once (a reliable checkpoint in
+    the work folder): the ranking, the group sizes and the lookup all read it,
+    and it holds one row per distinct value, far fewer than the input rows."""
     keys = list(keys)
     v = df.select(*keys, value).filter(F.col(value).isNotNull() & ~F.isnan(value))
-    counted = v.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
+    work_dir(df.sparkSession)
+    counted = v.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w")).checkpoint(eager=True)
     ranked = group_positions(counted, keys, [value], value_bucket(value), out="_cum", weight="_w")
     ranked = ranked.withColumn("_start", F.col("_cum") - F.col("_w") + 1)
     totals = counted.groupBy(*keys).agg(F.sum("_w").cast("long").alias("n"))
-    targets = (
-        with_each(totals, "p", [float(p) for p in probs])
-        .withColumn("_pos", F.lit(1.0) + (F.col("n") - 1) * F.col("p"))
-        .withColumn("_lo", F.floor("_pos").cast("long"))
-        .withColumn("_hi", F.ceil("_pos").cast("long"))
-        .withColumn("_frac", F.col("_pos") - F.col("_lo"))
+    pos = F.lit(1.0) + (F.col("n") - 1) * F.col("p")
+    targets = with_each(totals, "p", [float(p) for p in probs]).select(
+        *[F.col(k).alias(f"_t_{k}") for k in keys], "p", "n",
+        F.floor(pos).cast("long").alias("_lo"), F.ceil(pos).cast("long").alias("_hi"),
+        (pos - F.floor(pos)).alias("_frac"),
+    )
+
+    def covers(rank: str) -> Column:
+        return (F.col(rank) >= F.col("_start")) & (F.col(rank) <= F.col("_cum"))
+
+    # Joined on the group keys: each distinct value meets len(probs) target
+    # rows and keeps those whose lower or upper order statistic it holds.
+    j = ranked.join(targets, _same(keys, "", "_t_") & (covers("_lo") | covers("_hi")))
+    picked = j.groupBy(*[f"_t_{k}" for k in keys], "p").agg(
+        F.max(F.when(covers("_lo"), F.col(value))).alias("_v_lo"),
+        F.max(F.when(covers("_hi"), F.col(value))).alias("_v_hi"),
+        F.first("_frac").alias("_frac"),
+        F.first("n").alias("n"),
     )
-    # One row per group and probability: joined on the group keys, each value
-    # row meets at most len(probs) target rows.
-    t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("p").alias("_t_p"), "_lo", "_hi")
-
-    def at(rank_col: str, name: str) -> DataFrame:
-        cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys] + [
-            (F.col(rank_col) >= F.col("_start")) & (F.col(rank_col) <= F.col("_cum"))
-        ]
-        return ranked.join(t, cond).select(
-            *[F.col(f"_t_{k}").alias(f"{name}_{k}") for k in keys],
-            F.col("_t_p").alias(f"{name}_p"),
-            F.col(value).alias(name),
-        )
-
-    out = targets
-    for name, side in (("_v_lo", at("_lo", "_v_lo")), ("_v_hi", at("_hi", "_v_hi"))):
-        cond = [out[k].eqNullSafe(side[f"{name}_{k}"]) for k in keys] + [out["p"] == side[f"{name}_p"]]
-        out = out.join(side, cond, "left")
-    return out.select(
-        *keys,
+    return picked.select(
+        *[F.col(f"_t_{k}").alias(k) for k in keys],
         "p",
         (F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))).alias(value),
         "n",
