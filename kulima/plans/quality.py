@@ -86,3 +86,53 @@ SELECT i.submission_id, i.case_id, trim(i.enumerator) AS enumerator, coalesce(h.
        coalesce(h.sold, 0) AS sold, coalesce(h.produced, 0) - coalesce(h.sold, 0) AS produced_minus_sold
 FROM interviews i LEFT JOIN h USING (submission_id) WHERE {s.consent_ok("i.consent")}
 """
+
+
+def enumerator_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per case and enumerator: interviews, the share of their harvest rows
+    that break a plausibility rule, the share of interviews whose reported
+    total cost disagrees with the itemised costs, and the share without
+    consent.  A field supervisor's list of whom to retrain first."""
+    iv = t.interviews(spark, root).select(
+        "submission_id", "case_id", F.trim("enumerator").alias("enumerator"), "consent")
+    h = t.harvest(spark, root).filter(F.col("submission_id").isNotNull())
+    broken = None
+    for _, cond in harvest_rules():
+        c = F.coalesce(cond, F.lit(False))
+        broken = c if broken is None else broken | c
+    rows = h.groupBy("submission_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(F.when(broken, 1)).alias("_broken"))
+    costs = cost_reconciliation(spark, root).select("submission_id", "differs")
+    j = iv.join(rows, "submission_id", "left").join(costs, "submission_id", "left")
+    g = j.groupBy("case_id", "enumerator").agg(
+        F.count(F.lit(1)).alias("n_interviews"),
+        F.sum(F.coalesce("_rows", F.lit(0))).alias("_rows"),
+        F.sum(F.coalesce("_broken", F.lit(0))).alias("_broken"),
+        F.count(F.when(F.col("differs"), 1)).alias("_differs"),
+        F.count("differs").alias("_reported"),
+        F.count(F.when(~F.coalesce(F.lower(F.trim("consent")) == "yes", F.lit(False)), 1)).alias("_no_consent"),
+    )
+    return g.select(
+        "case_id", "enumerator", "n_interviews",
+        F.when(F.col("_rows") > 0, F.col("_broken") / F.col("_rows")).alias("rule_break_share"),
+        F.when(F.col("_reported") > 0, F.col("_differs") / F.col("_reported")).alias("cost_mismatch_share"),
+        (F.col("_no_consent") / F.col("n_interviews")).alias("no_consent_share"),
+    )
+
+
+ENUMERATOR_QUALITY_SQL = f"""
+WITH h AS (SELECT submission_id, {s.nc("qty_sold")} AS sold, {s.nc("qty_produced")} AS prod, {s.nc("price")} AS price
+           FROM (SELECT DISTINCT * FROM harvest_rows) WHERE submission_id IS NOT NULL),
+r AS (SELECT submission_id, count(*) AS rows_, count(*) FILTER (WHERE
+        coalesce(sold > 0 AND (price IS NULL OR price = 0), false) OR coalesce(sold > prod, false)
+        OR prod IS NULL OR prod = 0 OR coalesce(price > 0 AND (sold IS NULL OR sold = 0), false)) AS broken
+      FROM h GROUP BY 1),
+c AS (SELECT submission_id, differs FROM ({COST_RECONCILIATION_SQL})),
+j AS (SELECT i.case_id, trim(i.enumerator) AS enumerator, i.consent, r.rows_, r.broken, c.differs
+      FROM interviews i LEFT JOIN r USING (submission_id) LEFT JOIN c USING (submission_id))
+SELECT case_id, enumerator, count(*) AS n_interviews,
+  CASE WHEN sum(coalesce(rows_, 0)) > 0 THEN sum(coalesce(broken, 0)) / sum(coalesce(rows_, 0)) END AS rule_break_share,
+  CASE WHEN count(differs) > 0 THEN count(*) FILTER (WHERE differs) / count(differs) END AS cost_mismatch_share,
+  count(*) FILTER (WHERE NOT coalesce(lower(trim(consent)) = 'yes', false)) / count(*) AS no_consent_share
+FROM j GROUP BY ALL
+"""
