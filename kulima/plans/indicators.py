@@ -782,3 +782,23 @@ SELECT submission_id, equivalents, benchmark_month / ref_equiv * equivalents * 1
        benchmark_month / ref_equiv * equivalents * 12 / usd_rate AS benchmark_usd
 FROM e LEFT JOIN survey_cases USING (case_id)
 """
+
+
+def dairy_output(qty: str = "milk_qty", unit: str = "milk_unit", days: str = "milk_day_nr",
+                 side_income_month: str | None = None, animals_sold: str | None = None,
+                 animal_price: str | None = None, milk_price: str | None = None) -> dict[str, Column]:
+    """Dairy indicators as column expressions for exports with a milk block:
+    daily output in kilograms (quantity x unit factor x the number of milking
+    days it covers, as the export reports it), and yearly revenue from milk
+    sold at `milk_price` per kilogram, plus 12 x monthly side income and
+    animals sold x their price when those columns are given."""
+    daily = no_codes(qty) * kg_factor(unit) * no_codes(days)
+    out = {"milk_kg_day": daily}
+    if milk_price is not None:
+        revenue = zero_if_null(daily * 365 * no_codes(milk_price))
+        if side_income_month is not None:
+            revenue = revenue + 12 * zero_if_null(no_codes(side_income_month))
+        if animals_sold is not None and animal_price is not None:
+            revenue = revenue + zero_if_null(no_codes(animals_sold) * no_codes(animal_price))
+        out["dairy_revenue"] = revenue
+    return out

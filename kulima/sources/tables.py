@@ -8,7 +8,10 @@ pushes its filters into the Parquet scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -119,3 +122,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def load_bundle(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
     """The named tables of a survey bundle (all survey tables by default)."""
     return {n: read_table(spark, root, n) for n in (names or SCHEMAS)}
+
+
+def load_many(spark: SparkSession, paths: dict[str, str], name: str, tag: str = "source") -> DataFrame:
+    """One table stacked from several bundles (cases, roster parts), each row
+    tagged with the key of the bundle it came from.
+
+    All files are read in one scan.  The bundle folder of each row is cut
+    from the file it was read from (`_metadata.file_path`) and joined to the
+    small (folder, key) table, so the read stays one parallel job however
+    many bundles there are."""
+    def folder(p: str) -> str:
+        return re.sub(r"^file:", "", p).rstrip("/")
+
+    tags = spark.createDataFrame([(folder(root), key) for key, root in paths.items()], f"_root string, {tag} string")
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    df = reader.parquet(*[table_path(root, name) for root in paths.values()])
+    pattern = "^(?:file:)?(.*)/" + re.escape(name) + r"\.parquet(?:/.*)?$"
+    df = df.withColumn("_root", F.regexp_extract(F.col("_metadata.file_path"), pattern, 1))
+    return df.join(F.broadcast(tags), "_root").drop("_root")
