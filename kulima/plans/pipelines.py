@@ -37,7 +37,7 @@ from kulima.plans.cleaning import mask_outliers
 from kulima.plans.linking import keyed_phones
 from kulima.plans.patches import apply_patches, copy_sources_of
 from kulima.plans.rollups import SEASON_COLUMNS, hired_day_cost, top_two
-from kulima.session import run_dir
+from kulima.session import run_dir, work_dir
 from kulima.sources.delivery import PII_COLUMNS, write_by_case
 from kulima.sources.tables import PERSONAL_COLUMNS
 
@@ -67,7 +67,10 @@ def respondents(spark: SparkSession, root: str) -> DataFrame:
     first = keep_first(kept, ["uuid"], ["submitted_at", "submission_id"])
     amounts = _amount_columns(first)
     clean = first.select(*[no_codes(c).alias(c) if c in amounts else F.col(c) for c in first.columns])
-    return mask_outliers(clean, "case_id", OUTLIER_CHECKED)
+    # The outlier statistics and the rows they mask both read this table:
+    # write it once instead of running the patches and the de-duplication twice.
+    work_dir(spark)
+    return mask_outliers(clean.checkpoint(eager=True), "case_id", OUTLIER_CHECKED)
 
 
 def recurring_by_phone(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
