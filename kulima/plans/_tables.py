@@ -28,6 +28,14 @@ def harvest(spark: SparkSession, root: str) -> DataFrame:
     return repeat_rows(spark, root, "harvest_rows")
 
 
+def linked_harvest(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct harvest rows that carry their parent submission_id.  The
+    filter runs before copies are dropped (copies agree on every column), so
+    it reaches the Parquet scan."""
+    rows = read_table(spark, root, "harvest_rows").filter(F.col("submission_id").isNotNull())
+    return distinct_copies(rows, "row_index")
+
+
 def labour(spark: SparkSession, root: str) -> DataFrame:
     return repeat_rows(spark, root, "labour_rows")
 

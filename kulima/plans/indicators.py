@@ -201,7 +201,7 @@ def row_value(qty: str, unit: str) -> Column:
 def harvest_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per submission: kilograms produced, sold, lost and kept, revenue and the
     value of the whole harvest, and the first sold unit (one aggregate)."""
-    h = t.harvest(spark, root).filter(F.col("submission_id").isNotNull())
+    h = t.linked_harvest(spark, root)
     return h.groupBy("submission_id").agg(
         *[F.sum(kg_of(q, u)).alias(f"{name}_kg") for name, q, u in QUANTITIES],
         F.sum(zero_if_null(no_codes("qty_sold"))).alias("qty_sold"),

@@ -149,7 +149,7 @@ def field_monitoring_table(spark: SparkSession, root: str) -> DataFrame:
     Interviews the field team marked for dropping are removed."""
     drops = t.table(spark, root, "corrections").filter(F.col("op") == "drop").select("submission_id")
     iv = exclude_keys(t.interviews(spark, root), drops, "submission_id")
-    h = t.harvest(spark, root).filter(F.col("submission_id").isNotNull())
+    h = t.linked_harvest(spark, root)
     sold = no_codes("qty_sold")
     harvest = h.groupBy("submission_id").agg(
         F.count(F.lit(1)).alias("n_harvest_rows"),

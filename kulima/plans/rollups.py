@@ -22,7 +22,7 @@ SEASON_COLUMNS = (("season 1", "season_1"), ("season 2", "season_2"), ("full yea
 
 def linked_harvest(spark: SparkSession, root: str) -> DataFrame:
     """Distinct harvest rows that still carry their parent submission_id."""
-    return t.harvest(spark, root).filter(F.col("submission_id").isNotNull())
+    return t.linked_harvest(spark, root)
 
 
 def harvest_rollup(spark: SparkSession, root: str) -> DataFrame:
