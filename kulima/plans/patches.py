@@ -79,10 +79,11 @@ def copy_sources_of(corrections: DataFrame, interview_columns, columns=PATCHABLE
     """Column names that copy patches name and the interview table has
     (a distinct list of column names, schema-sized)."""
     names = (
-        corrections.filter((F.col("op") == "copy") & F.col("column_name").isin(*columns) & F.col("value").isNotNull())
-        .select("value").distinct().collect()
+        corrections.filter((F.col("op") == "copy") & F.col("column_name").isin(*columns)
+                           & F.col("value").isin(*interview_columns))
+        .select("value").distinct().collect()  # at most the interview's column names
     )
-    return sorted({r["value"] for r in names} & set(interview_columns))
+    return sorted(r["value"] for r in names)
 
 
 def merge_corrections(spark: SparkSession, corrections: DataFrame, store: str) -> DataFrame:
