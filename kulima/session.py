@@ -8,18 +8,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Session settings the jobs are tuned for: adaptive execution (partitions
-# coalesced to the advisory size rather than to the core count, skewed join
-# partitions split, broadcasts decided from measured sizes), UTC session time,
-# no web UI.  On a large cluster also raise spark.sql.shuffle.partitions (for
+# Session settings the jobs are tuned for: adaptive execution (small shuffle
+# partitions coalesced, skewed join partitions split, broadcasts decided from
+# measured sizes), UTC session time, no web UI.  On a large cluster also raise spark.sql.shuffle.partitions (for
 # example to a few times the total cores) and let adaptive execution coalesce.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
