@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kulima.functions import (
-    consent_given,
     first_number,
     all_digits,
     kg_factor,
     lower_trim,
     no_codes,
     normalize_text,
+    parse_decimal,
     parse_dmy,
     phone_national,
     split_options,
@@ -35,7 +35,6 @@ from kulima.functions.text import gps_text as gps_column
 from kulima.functions.units import ACRES_PER_HECTARE
 from kulima.plans import _sql as s
 from kulima.plans import _tables as t
-from kulima.plans.cleaning import farm_size
 from kulima.plans.linking import with_case_calling_code
 
 # ---------------------------------------------------------------- text and keys
@@ -132,8 +131,6 @@ def area_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 def farm_size_number() -> Column:
     """Typed farm size read as a number (codes still in)."""
-    from kulima.functions import parse_decimal
-
     return parse_decimal("farm_size_raw")
 
 
@@ -530,10 +527,6 @@ def living_income_gap(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def consenting_only(df: DataFrame) -> DataFrame:
-    return df.filter(consent_given("consent"))
-
-
 # ---------------------------------------------------------------- reference SQL
 
 _H = "(SELECT DISTINCT * FROM harvest_rows)"
@@ -679,9 +672,6 @@ SELECT submission_id, yld AS yield_kg_ha, c.potential_yield - yld AS gap_kg_ha,
 FROM y LEFT JOIN survey_cases c USING (case_id)
 """
 
-_DAY = "coalesce({nc_days}, 0) * coalesce({nc_w}, 0) * coalesce({nc_wage}, 0)"
-
-
 def _day_sql(workers: str) -> str:
     return f"coalesce({s.nc('days')}, 0) * coalesce({s.nc(workers)}, 0) * coalesce({s.nc('wage_per_day')}, 0)"
 
