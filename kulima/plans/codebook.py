@@ -129,7 +129,7 @@ def question_drift(spark: SparkSession, root: str) -> DataFrame:
     b = e.select(F.col("case_id").alias("case_b"), "variable", F.col("label").alias("label_b"))
     j = a.join(pairs, "case_a").join(b, ["case_b", "variable"]).filter(F.col("label_a") != F.col("label_b"))
     dist = F.levenshtein("label_a", "label_b")
-    sim = F.lit(100.0) - F.bround(100.0 * dist / F.length("label_a"), 1)
+    sim = F.lit(100.0) - F.bround(F.try_divide(100.0 * dist, F.length("label_a")), 1)
     return j.select("case_a", "case_b", "variable", sim.alias("similarity"))
 
 

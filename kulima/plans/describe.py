@@ -62,7 +62,7 @@ def describe_numbers(df: DataFrame, keys, cols) -> DataFrame:
     stats = long.groupBy(*keys, "variable").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(v).alias("count"),
-        F.sum(v.cast("decimal(38,6)")).alias("_total"),
+        F.sum(v.try_cast("decimal(38,6)")).alias("_total"),
         F.bround(F.stddev_samp(v), 2).alias("sd"),
         F.min(v).alias("min"),
         F.bround(F.max(v), 2).alias("max"),

@@ -415,8 +415,9 @@ def living_income_benchmark_columns(spark: SparkSession, root: str, df: DataFram
     # greatest() skips NULL, so keep a missing household size NULL.
     eq = F.when(adults.isNotNull() & children.isNotNull(), eq)
     j = df.join(cases, "case_id", "left").withColumn("equivalents", eq)
-    year = F.col("benchmark_month") / F.col("ref_equiv") * F.col("equivalents") * 12
-    return j.withColumn("benchmark_year", year).withColumn("benchmark_usd", F.col("benchmark_year") / F.col("usd_rate"))
+    year = F.try_divide(F.col("benchmark_month"), F.col("ref_equiv")) * F.col("equivalents") * 12
+    return j.withColumn("benchmark_year", year).withColumn("benchmark_usd",
+                                                           F.try_divide(F.col("benchmark_year"), F.col("usd_rate")))
 
 
 def living_income_benchmark(spark: SparkSession, root: str) -> DataFrame:
@@ -521,7 +522,7 @@ def living_income_gap(spark: SparkSession, root: str) -> DataFrame:
     gap = F.when(income.isNotNull() & bench.isNotNull(), F.greatest(bench - income, F.lit(0.0)))
     return df.select(
         "submission_id", "case_id", income.alias("household_income"), bench.alias("benchmark_year"),
-        gap.alias("gap"), (gap / F.col("usd_rate")).alias("gap_usd"),
+        gap.alias("gap"), F.try_divide(gap, F.col("usd_rate")).alias("gap_usd"),
         F.when(bench > 0, 100.0 * gap / bench).alias("gap_pct"),
         F.when(income.isNotNull() & bench.isNotNull(), income >= bench).alias("above_benchmark"),
     )

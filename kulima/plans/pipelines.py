@@ -105,7 +105,7 @@ def clean_table(spark: SparkSession, root: str) -> DataFrame:
                     F.when(F.col("labour_types_other") != "", F.col("labour_types_other"))).alias("labour_types_all"),
         F.size(F.filter(opts, lambda x: ~x.isin(*ind.NOT_PRACTICES))).alias("n_practices"),
         gap.alias("gap"),
-        (gap / F.col("usd_rate")).alias("gap_usd"),
+        F.try_divide(gap, F.col("usd_rate")).alias("gap_usd"),
     ).drop("benchmark_month", "ref_equiv", "usd_rate", "labour_types_other")
     return recurring_by_phone(spark, root, enriched)
 
@@ -248,6 +248,6 @@ def cross_case_alignment(spark: SparkSession, root: str) -> DataFrame:
     return out.select(
         "case_id", "submission_id", F.coalesce("_library", "case_variable").alias("variable"), "case_variable",
         value.alias("value"), unit.alias("unit"),
-        F.when(F.col("family") == "money", F.col("raw_value") / F.col("usd_rate")).alias("value_usd"),
+        F.when(F.col("family") == "money", F.try_divide(F.col("raw_value"), F.col("usd_rate"))).alias("value_usd"),
         "label",
     )
