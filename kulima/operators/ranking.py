@@ -40,7 +40,9 @@ def value_bucket(v: Column | str, per_octave: int = BUCKETS_PER_OCTAVE) -> Colum
     0, and floor(log2(|v|) x per_octave) moved above 0 for positive values and
     mirrored below 0 for negative ones."""
     v = F.col(v) if isinstance(v, str) else v
-    lb = F.floor(F.log2(F.abs(v)) * per_octave) + F.lit(_SIGN_SHIFT)
+    a = F.abs(v)
+    # Finite doubles give |floor(log2|v| x 256)| < 2^20; infinities go past them.
+    lb = F.when(a == float("inf"), F.lit(1 << 20)).otherwise(F.floor(F.log2(a) * per_octave)) + F.lit(_SIGN_SHIFT)
     return F.when(v > 0, lb).when(v < 0, -lb).otherwise(F.lit(0)).cast("long")
 
 

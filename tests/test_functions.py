@@ -82,3 +82,11 @@ def test_area_units(spark, unit, acres):
 def test_gps_text(spark):
     df = spark.createDataFrame([(1.5, 36.0), (None, 2.0), (None, None), (0.0001, -0.00002)], "a double, b double")
     assert [r[0] for r in df.select(K.gps_text("a", "b")).collect()] == ["1.5,36.0", "2.0", None, "0.0001,-0.00002"]
+
+
+def test_value_bucket_orders_all_doubles(spark):
+    from kulima.operators.ranking import value_bucket
+
+    values = [float("-inf"), -1e300, -2.5, -1e-300, 0.0, 1e-300, 0.5, 0.5000001, 2.0, 1e300, float("inf")]
+    got = _eval(spark, values, value_bucket, "double")
+    assert got == sorted(got)
