@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kulima.functions import consent_given, no_codes, season_std, zero_if_null
 from kulima.operators.ranking import group_positions
@@ -177,17 +178,21 @@ def labour_share_of_total(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def top_k_wide(df: DataFrame, key: str, order, cols, k: int = 2) -> DataFrame:
+    """The first k rows per key in `order` (a total order, ascending), as
+    `{c}_1` ... `{c}_k` columns.  `row_number() <= k` runs with a partial
+    group limit in every map task, so a key with many rows sends at most k
+    per task through the shuffle; the spread into columns is an aggregate on
+    the same key, which reuses that partitioning."""
+    w = Window.partitionBy(key).orderBy(*order)
+    ranked = df.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= k)
+    return ranked.groupBy(key).agg(*[
+        F.max(F.when(F.col("_k") == i, F.col(c))).alias(f"{c}_{i}") for i in range(1, k + 1) for c in cols
+    ])
+
+
 def top_two(df: DataFrame, key: str, order, cols) -> DataFrame:
-    """The first two rows per key in `order` (a total order, ascending), as
-    `{c}_1` and `{c}_2` columns; two min_by aggregates, no window."""
-    ordering = F.struct(*order)
-    first = df.groupBy(key).agg(F.min_by(F.struct(*cols, ordering.alias("_o")), ordering).alias("_r1"))
-    rest = df.join(first.select(key, F.col("_r1._o").alias("_o1")), key).filter(ordering > F.col("_o1"))
-    second = rest.groupBy(key).agg(F.min_by(F.struct(*cols), ordering).alias("_r2"))
-    both = first.join(second, key, "left")
-    return both.select(
-        key, *[x for c in cols for x in (F.col(f"_r1.{c}").alias(f"{c}_1"), F.col(f"_r2.{c}").alias(f"{c}_2"))]
-    )
+    return top_k_wide(df, key, order, cols, 2)
 
 
 def top_activities_wide(spark: SparkSession, root: str) -> DataFrame:
