@@ -133,10 +133,16 @@ def question_drift(spark: SparkSession, root: str) -> DataFrame:
     return j.select("case_a", "case_b", "variable", sim.alias("similarity"))
 
 
-def inferred_renames(spark: SparkSession, root: str) -> DataFrame:
+def inferred_renames(spark: SparkSession, root: str, english_only: bool = False) -> DataFrame:
     """Variables renamed between cases: same question text as exactly one
-    entry of the library case (the first case), under another name."""
-    e = question_entries(spark, root).withColumn("_label", lower_trim("label"))
+    entry of the library case (the first case), under another name.  With
+    `english_only` the texts are compared without their local-language half,
+    so a renamed question whose translation differs is still found."""
+    e = question_entries(spark, root)
+    if english_only:
+        english = translation_stripped(spark, root).select("entry_id", "label_english")
+        e = e.join(english, "entry_id", "left").withColumn("label", F.col("label_english")).drop("label_english")
+    e = e.withColumn("_label", lower_trim("label"))
     library_case = e.agg(F.min("case_id")).first()[0]  # one id from the fixed codebook
     lib = e.filter(F.col("case_id") == library_case).select("variable", "_label")
     unique_labels = lib.groupBy("_label").agg(F.count(F.lit(1)).alias("_n"), F.min("variable").alias("new_name")).filter(

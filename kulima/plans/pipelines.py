@@ -216,11 +216,12 @@ def cross_case_alignment(spark: SparkSession, root: str) -> DataFrame:
     """All cases in one long table of library variables.
 
     Each case's answers are stacked as (case_id, submission_id, variable,
-    value).  A case variable that the library (first case) asks under another
-    name is renamed (inferred_renames), areas are converted to hectares by
-    the interview's land unit, money is also given in USD by the case's
-    exchange rate, and each row carries the question text of the completed
-    codebook for the case."""
+    value), `variable` being the shared (library) name and `case_variable`
+    the name the case's own codebook uses for it, found by the English half
+    of the question text where the case renamed it.  Areas are converted to
+    hectares by the interview's land unit, money is also given in USD by the
+    case's exchange rate, and each row carries the case's question text (its
+    own codebook entry, else the completed codebook's description)."""
     iv = t.interviews(spark, root)
     farm = parse_decimal("farm_size_raw")
     wide = iv.select(
@@ -232,22 +233,40 @@ def cross_case_alignment(spark: SparkSession, root: str) -> DataFrame:
     long = wide.unpivot(["case_id", "submission_id", "land_unit"], names, "case_variable", "raw_value")
     families = spark.createDataFrame(list(ALIGNED_ANSWERS) + [("farm_size", "area")], "case_variable string, family string")
     long = long.join(F.broadcast(families), "case_variable").filter(F.col("raw_value").isNotNull())
-    renames = cb.inferred_renames(spark, root).select(
-        "case_id", F.col("old_name").alias("case_variable"), F.col("new_name").alias("_library"))
-    long = long.join(renames, ["case_id", "case_variable"], "left")
+    # Harvest quantities per submission, converted to kilograms.
+    harvest = t.linked_harvest(spark, root).groupBy("case_id", "submission_id").agg(
+        F.sum(ind.kg_of("qty_produced", "unit_produced")).alias("qty_produced"),
+        F.sum(ind.kg_of("qty_sold", "unit_sold")).alias("qty_sold"),
+    ).withColumn("land_unit", F.lit(None).cast("string"))
+    harvest = harvest.unpivot(["case_id", "submission_id", "land_unit"], ["qty_produced", "qty_sold"], "case_variable",
+                              "raw_value").withColumn("family", F.lit("mass"))
+    long = long.unionByName(harvest)
+    # Case codebook names renamed to the library's, found by the English half
+    # of the question text; they give a label to answers whose column name the
+    # case's own codebook spells differently.
+    renames = cb.inferred_renames(spark, root, english_only=True)
+    book = t.table(spark, root, "codebook").filter(F.col("qtype") != "begin_group").select(
+        "case_id", lower_trim("variable").alias("old_name"), "label", "entry_id")
+    renamed_labels = renames.join(book, ["case_id", "old_name"]).groupBy("case_id", "new_name").agg(
+        F.min_by("label", "entry_id").alias("_renamed_label"), F.min("old_name").alias("_case_name"))
+    long = long.join(renamed_labels.withColumnRenamed("new_name", "case_variable"), ["case_id", "case_variable"], "left")
     cases = t.cases(spark, root).select("case_id", "usd_rate")
     long = long.join(cases, "case_id", "left")
     ha = to_hectares_metric(F.col("raw_value"), "land_unit")
     value = F.when(F.col("family") == "area", ha).otherwise(F.col("raw_value"))
-    unit = F.when(F.col("family") == "area", F.lit("hectares")).when(F.col("family") == "money", F.lit("local"))
+    unit = (F.when(F.col("family") == "area", F.lit("hectares")).when(F.col("family") == "money", F.lit("local"))
+            .when(F.col("family") == "mass", F.lit("kg")))
     labels = cb.completed_codebook(
         spark, root,
-        with_each(iv.select("case_id").distinct(), "name", names),
-    ).select("case_id", F.col("name").alias("case_variable"), F.col("label"))
+        with_each(iv.select("case_id").distinct(), "name", names + ["qty_produced", "qty_sold"]),
+    ).select("case_id", F.col("name").alias("case_variable"), "label", "source")
     out = long.join(labels, ["case_id", "case_variable"], "left")
+    label = F.when(F.col("source") == "codebook", F.col("label")).otherwise(
+        F.coalesce(F.col("_renamed_label"), F.col("label")))
     return out.select(
-        "case_id", "submission_id", F.coalesce("_library", "case_variable").alias("variable"), "case_variable",
+        "case_id", "submission_id", F.col("case_variable").alias("variable"),
+        F.coalesce("_case_name", "case_variable").alias("case_variable"),
         value.alias("value"), unit.alias("unit"),
         F.when(F.col("family") == "money", F.try_divide(F.col("raw_value"), F.col("usd_rate"))).alias("value_usd"),
-        "label",
+        label.alias("label"),
     )

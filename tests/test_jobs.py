@@ -79,6 +79,6 @@ def test_field_monitoring_has_one_row_per_kept_submission(spark, odd_dir):
 
 def test_cross_case_alignment_uses_library_names(spark, small_dir):
     got = pipelines.cross_case_alignment(spark, small_dir).toPandas()
-    assert set(got["unit"].dropna()) <= {"hectares", "local"}
+    assert set(got["unit"].dropna()) <= {"hectares", "local", "kg"}
     assert got["value"].notna().any()
     assert got.groupby(["case_id", "submission_id", "case_variable"]).size().max() == 1
