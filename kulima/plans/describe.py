@@ -334,8 +334,8 @@ FROM codebook
 """
 
 LATE_SUBMISSIONS_SQL = """
-WITH l AS (SELECT i.case_id, CAST(i.submitted_at AS DATE) AS d, c.field_end FROM interviews i
-           JOIN survey_cases c USING (case_id) WHERE CAST(i.submitted_at AS DATE) > c.field_end)
+WITH l AS (SELECT i.case_id, CAST(timezone('UTC', i.submitted_at) AS DATE) AS d, c.field_end FROM interviews i
+           JOIN survey_cases c USING (case_id) WHERE CAST(timezone('UTC', i.submitted_at) AS DATE) > c.field_end)
 SELECT case_id, CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS n_late,
        CAST(max(d - field_end) AS INTEGER) AS max_delay_days
 FROM l GROUP BY ALL

@@ -574,7 +574,7 @@ WITH d AS (SELECT submission_id, submitted_at,
   CASE WHEN regexp_full_match(substr(interview_date, 1, 10), '\\d{2}[/.\\-]\\d{2}[/.\\-]\\d{4}')
        THEN TRY_CAST(substr(interview_date, 7, 4) || '-' || substr(interview_date, 4, 2) || '-' || substr(interview_date, 1, 2)
                      AS DATE) END AS interview_day FROM interviews)
-SELECT submission_id, interview_day, CAST(CAST(submitted_at AS DATE) - interview_day AS INTEGER) AS gap_days FROM d
+SELECT submission_id, interview_day, CAST(CAST(timezone('UTC', submitted_at) AS DATE) - interview_day AS INTEGER) AS gap_days FROM d
 """
 
 GPS_TEXT_SQL = """
@@ -583,7 +583,7 @@ SELECT submission_id,
 """
 
 DEMOGRAPHICS_SQL = f"""
-WITH v AS (SELECT submission_id, CAST(year(submitted_at) AS DOUBLE) AS y, {s.nc("birth_year")} AS b,
+WITH v AS (SELECT submission_id, CAST(year(timezone('UTC', submitted_at)) AS DOUBLE) AS y, {s.nc("birth_year")} AS b,
                   {s.nc("hh_size")} AS hs, {s.nc("hh_children")} AS hc FROM interviews)
 SELECT submission_id,
   CASE WHEN b > 1900 THEN y - b WHEN b >= 0 AND b <= 119 THEN b END AS age,

@@ -12,7 +12,8 @@ import pandas as pd
 
 def duck_tables(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone other than UTC: the reference SQL must not depend on the session zone.
+    con.execute("SET TimeZone = 'America/New_York'")
     for f in sorted(os.listdir(root)):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(root, f)}')")
