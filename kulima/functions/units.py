@@ -90,20 +90,6 @@ def land_unit(c: Column | str = "land_unit") -> Column:
     return F.trim(F.lower(col_of(c)))
 
 
-def acres_per_unit(unit: Column | str = "land_unit", default_unit: Column | None = None) -> Column:
-    """Acres per one land unit; NULL for an unknown unit unless a default is given."""
-    u = land_unit(unit)
-    if default_unit is not None:
-        u = F.coalesce(F.when(u.isin("acres", "acre", "hectares", "m2", "decimals"), u),
-                       F.trim(F.lower(default_unit)))
-    return (
-        F.when(u.isin("acres", "acre"), F.lit(1.0))
-        .when(u == "hectares", F.lit(ACRES_PER_HECTARE))
-        .when(u == "m2", F.lit(1.0 / M2_PER_ACRE))
-        .when(u == "decimals", F.lit(1.0 / DECIMALS_PER_ACRE))
-    )
-
-
 def to_acres(value: Column | str, unit: Column | str = "land_unit") -> Column:
     v, u = col_of(value), land_unit(unit)
     return (

@@ -50,7 +50,3 @@ def cases(spark: SparkSession, root: str) -> DataFrame:
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
-
-
-def lit_null(dtype: str = "double"):
-    return F.lit(None).cast(dtype)

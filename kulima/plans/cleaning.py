@@ -25,7 +25,7 @@ from kulima.functions import (
 )
 from kulima.functions.values import is_code
 from kulima.operators.ranking import exact_median
-from kulima.operators.relational import exclude_keys, keep_first, keep_keys
+from kulima.operators.relational import exclude_keys, keep_first, keep_keys, safe_left_join
 from kulima.plans import _sql as s
 from kulima.plans import _tables as t
 from kulima.sources.tables import PERSONAL_COLUMNS, SCHEMAS
@@ -339,16 +339,11 @@ def farm_size_bands(spark: SparkSession, root: str) -> DataFrame:
     return df.select("submission_id", acres.alias("size_acres")).withColumn("size_band", size_band(F.col("size_acres")))
 
 
-def first_interview_per_uuid(df: DataFrame) -> DataFrame:
-    """The earliest submission of each form instance (ties: smaller id)."""
-    return keep_first(df.filter(F.col("uuid").isNotNull()), ["uuid"], ["submitted_at", "submission_id"])
-
-
 def safe_enrich_harvest(spark: SparkSession, root: str) -> DataFrame:
     """Harvest rows with region and gender of their interview, one interview per uuid."""
-    iv = first_interview_per_uuid(t.interviews(spark, root).select("uuid", "submitted_at", "submission_id", "region", "gender"))
+    iv = t.interviews(spark, root).select("uuid", "submitted_at", "submission_id", "region", "gender")
     h = t.harvest(spark, root).select("row_index", "submission_uuid")
-    j = h.join(iv, h["submission_uuid"] == iv["uuid"], "left")
+    j = safe_left_join(h, iv, "submission_uuid", "uuid", ["submitted_at", "submission_id"])
     return j.select("row_index", "submission_uuid", F.col("submission_id").alias("interview_id"), "region", "gender")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kulima.functions import lower_trim, split_options
-from kulima.operators.relational import with_each
+from kulima.operators.relational import union_by_name, with_each
 from kulima.plans import _tables as t
 from kulima.sources.tables import SCHEMAS
 
@@ -275,7 +275,7 @@ def stacked_people(spark: SparkSession, root: str) -> DataFrame:
     )
     i = t.interviews(spark, root).select(F.lit("interview").alias("source"), F.col("submission_id").alias("id"),
                                          *PEOPLE_COLUMNS)
-    return r.unionByName(i, allowMissingColumns=True)
+    return union_by_name([r, i])
 
 
 # ---------------------------------------------------------------- reference SQL

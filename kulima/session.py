@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,12 +51,3 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job under the work folder."""
     return work_dir(spark, job, uuid.uuid4().hex[:12])
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path for a 'file:' or plain path, else None."""
-    if path.startswith("file:"):
-        return path[5:]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)
