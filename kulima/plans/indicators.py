@@ -793,3 +793,24 @@ def dairy_output(qty: str = "milk_qty", unit: str = "milk_unit", days: str = "mi
             revenue = revenue + zero_if_null(no_codes(animals_sold) * no_codes(animal_price))
         out["dairy_revenue"] = revenue
     return out
+
+
+def _member_of(options: tuple[str, ...]):
+    return lambda x: x.isin(*options)
+
+
+def practice_theme_scores(themes: dict[str, tuple[str, ...]], col: str = "practices") -> dict[str, Column]:
+    """Per theme (a name and its option codes): the number of its options a
+    farmer ticked and whether any was ticked, plus the total over all themes.
+    Options are split on '|' or white space, lower-cased, counted once;
+    don't-know, refused and other are never counted."""
+    opts = F.filter(split_options(col, r"[|\s]+", lower=True), lambda x: ~x.isin(*NOT_PRACTICES))
+    out: dict[str, Column] = {}
+    total = None
+    for theme, options in themes.items():
+        n = F.size(F.filter(opts, _member_of(tuple(v.lower() for v in options))))
+        out[f"{theme}_n"] = n
+        out[f"{theme}_any"] = n > 0
+        total = n if total is None else total + n
+    out["practices_total"] = total if total is not None else F.lit(0)
+    return out

@@ -90,3 +90,14 @@ def test_value_bucket_orders_all_doubles(spark):
     values = [float("-inf"), -1e300, -2.5, -1e-300, 0.0, 1e-300, 0.5, 0.5000001, 2.0, 1e300, float("inf")]
     got = _eval(spark, values, value_bucket, "double")
     assert got == sorted(got)
+
+
+def test_practice_theme_scores(spark):
+    from kulima.plans.indicators import practice_theme_scores
+
+    # made-up practice answers for the test
+    df = spark.createDataFrame([("mulching|Composting|mulching dont_know",), (None,), ("terracing other",)], "practices string")
+    cols = practice_theme_scores({"soil": ("mulching", "composting"), "water": ("terracing",)})
+    got = df.select(*[c.alias(n) for n, c in cols.items()]).collect()
+    assert [(r.soil_n, r.soil_any, r.water_n, r.practices_total) for r in got] == [
+        (2, True, 0, 2), (0, False, 0, 0), (0, False, 1, 1)]
