@@ -42,3 +42,9 @@ def test_income_by_gender_matches_farmer_table(spark, request, folder):
 def test_enumerator_quality(spark, request, folder):
     root = request.getfixturevalue(folder)
     compare(q.enumerator_quality(spark, root), duck_tables(root), q.ENUMERATOR_QUALITY_SQL)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_side_selling(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    compare(reports.side_selling(spark, root), duck_tables(root), reports.SIDE_SELLING_SQL)
