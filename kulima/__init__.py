@@ -9,10 +9,10 @@ function so that many survey cases run in one distributed job.
 
 Layout:
     functions  Column expressions (parsing, units, keys, null rules).
-    operators  Reusable DataFrame operators (cleaning, joins, rollups,
-               descriptives, ranking, sampling, codebook work, checks).
-    sources    Table schemas, readers and writers (staged text, deliveries,
-               intake with quarantine).
+    operators  Reusable DataFrame operators (column sets, joins, ranking and
+               order within groups, row repairs).
+    sources    Table schemas, readers and writers (many bundles at once,
+               staged text, deliveries, intake with quarantine).
     streaming  Incremental jobs (harvest totals stream, latest-submission upsert).
     plans      End-to-end jobs over a folder of tables, one function per job.
 """

@@ -1,5 +1,5 @@
 """Readers and writers for survey bundles."""
 
-from kulima.sources.tables import SCHEMAS, load_bundle, read_table, table_path
+from kulima.sources.tables import SCHEMAS, load_bundle, load_many, read_table, table_path
 
-__all__ = ["SCHEMAS", "load_bundle", "read_table", "table_path"]
+__all__ = ["SCHEMAS", "load_bundle", "load_many", "read_table", "table_path"]
