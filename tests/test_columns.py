@@ -95,3 +95,12 @@ def test_decode_choices(spark, small_dir):
     out = c.decode_choices(iv, "land_unit", ch, "landunit")
     assert out.count() == iv.count() and "land_unit_label" in out.columns
     assert os.path.isdir(small_dir)
+
+
+def test_load_many_reads_folder_tables(spark, small_dir, tmp_path):
+    # a bundle whose table is a folder of part files, as Spark writes it
+    read_table(spark, small_dir, "survey_cases").repartition(3).write.parquet(str(tmp_path / "survey_cases.parquet"))
+    both = load_many(spark, {"parts": str(tmp_path), "file": small_dir}, "survey_cases")
+    counts = {r["source"]: r["count"] for r in both.groupBy("source").count().collect()}
+    n = read_table(spark, small_dir, "survey_cases").count()
+    assert counts == {"parts": n, "file": n}
