@@ -7,7 +7,7 @@ submission in the checkpointed state store.  Each micro-batch emits the
 submissions it changed (update mode), which are upserted into the stored
 table by submission_id.  There is no watermark: a row that arrives late
 still updates its submission.  A restart resumes from the checkpoint: files
-already read are not read again and state is not counted twice.
+already read are not read again and state is not counted twice; replaying a batch leaves the same table.
 """
 
 from __future__ import annotations

@@ -5,9 +5,9 @@ micro-batch rewrites only the buckets its keys fall in: rows of those
 buckets whose key is in the batch are replaced by the batch's rows.  The
 bucket rows are checkpointed before the rewrite so the job never reads the
 folder it is overwriting, and dynamic partition overwrite swaps each bucket
-at job commit.  Applied batch ids are appended to a small commit table; a
-replayed batch (after a restart) is skipped, and replacing rows by key makes
-even a half-applied batch safe to apply again.
+at job commit.  Replacing rows by key makes the upsert idempotent: a batch
+that is applied again after a restart (Structured Streaming replays the
+last uncommitted batch with the same rows) leaves the same table.
 """
 
 from __future__ import annotations
@@ -28,35 +28,29 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    commits = _read_or_none(spark, f"{table}/_commits")
-    return commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-
 def upsert_batch(batch: DataFrame, batch_id: int, table: str, key: str, buckets: int = 16) -> None:
-    """Replace the rows of `table` whose `key` occurs in `batch` by the batch rows."""
+    """Replace the rows of `table` whose `key` occurs in `batch` by the batch
+    rows (`batch_id` is the micro-batch number; the upsert does not need it)."""
     spark = batch.sparkSession
-    if committed(spark, table, batch_id):
-        return
     b = batch.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")).persist()
     try:
         touched = [r[BUCKET] for r in b.select(BUCKET).distinct().collect()]  # at most `buckets` values
-        if touched:
-            old = _read_or_none(spark, f"{table}/data")
-            merged = b
-            if old is not None:
-                kept = old.filter(F.col(BUCKET).isin(touched)).join(b.select(key), key, "left_anti")
-                merged = kept.unionByName(b)
-            work_dir(spark)
-            merged = merged.checkpoint(eager=True)
-            (
-                merged.hint("rebalance", BUCKET)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(f"{table}/data")
-            )
-        spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(f"{table}/_commits")
+        if not touched:
+            return
+        old = _read_or_none(spark, f"{table}/data")
+        merged = b
+        if old is not None:
+            kept = old.filter(F.col(BUCKET).isin(touched)).join(b.select(key), key, "left_anti")
+            merged = kept.unionByName(b)
+        work_dir(spark)
+        merged = merged.checkpoint(eager=True)
+        (
+            merged.hint("rebalance", BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(f"{table}/data")
+        )
     finally:
         b.unpersist()
 
