@@ -26,6 +26,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "lineSep": "\n",
+    # Timestamps keep their microseconds and zone; dates stay ISO.
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "dateFormat": "yyyy-MM-dd",
 }
 
 # On reading, an unquoted empty field is NULL and a quoted one ("") the empty

@@ -107,21 +107,29 @@ FIXED_TABLES = ("codebook", "choice_lists", "survey_cases")
 PERSONAL_COLUMNS = ("farmer_name", "phone", "enumerator", "village", "district", "latitude", "longitude", "uuid")
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of a survey bundle, read with its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One table of a survey bundle, read with its declared schema.
+
+    `fmt` is 'parquet' (the default) or 'csv' for a bundle staged as
+    delimited text (`<name>.csv` folders with a header, as write_staged
+    writes them); nothing is inferred in either case."""
+    if fmt == "csv":
+        from kulima.sources.staged import read_staged
+
+        return read_staged(spark, table_path(root, name, "csv"), SCHEMAS[name])
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
 
 
-def load_bundle(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
+def load_bundle(spark: SparkSession, root: str, names=None, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The named tables of a survey bundle (all survey tables by default)."""
-    return {n: read_table(spark, root, n) for n in (names or SCHEMAS)}
+    return {n: read_table(spark, root, n, fmt) for n in (names or SCHEMAS)}
 
 
 def load_many(spark: SparkSession, paths: dict[str, str], name: str, tag: str = "source") -> DataFrame:

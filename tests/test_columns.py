@@ -104,3 +104,17 @@ def test_load_many_reads_folder_tables(spark, small_dir, tmp_path):
     counts = {r["source"]: r["count"] for r in both.groupBy("source").count().collect()}
     n = read_table(spark, small_dir, "survey_cases").count()
     assert counts == {"parts": n, "file": n}
+
+
+def test_bundle_staged_as_text_reads_back(spark, odd_dir, tmp_path):
+    from kulima.sources.staged import write_staged
+    from kulima.sources.tables import load_bundle
+
+    names = ["interviews", "harvest_rows", "survey_cases"]
+    for n in names:
+        write_staged(read_table(spark, odd_dir, n), str(tmp_path / f"{n}.csv"))
+    text = load_bundle(spark, str(tmp_path), names, fmt="csv")
+    parquet = load_bundle(spark, odd_dir, names)
+    for n in names:
+        assert text[n].schema == parquet[n].schema
+        assert text[n].exceptAll(parquet[n]).count() == 0 and parquet[n].exceptAll(text[n]).count() == 0
