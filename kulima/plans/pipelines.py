@@ -33,7 +33,7 @@ from kulima.plans import _tables as t
 from kulima.plans import codebook as cb
 from kulima.plans import describe as d
 from kulima.plans import indicators as ind
-from kulima.plans.cleaning import mask_outliers
+from kulima.plans.cleaning import farm_size, mask_outliers
 from kulima.plans.linking import keyed_phones
 from kulima.plans.patches import apply_patches, copy_sources_of
 from kulima.plans.rollups import SEASON_COLUMNS, hired_day_cost, top_two
@@ -90,12 +90,12 @@ def clean_table(spark: SparkSession, root: str) -> DataFrame:
     incomes = ind.farm_incomes(spark, root, iv=resp)
     incomes = ind.living_income_benchmark_columns(spark, root, incomes)
     opts = split_options("practices", r"[|\s]+", lower=True)
-    size = parse_decimal("farm_size_raw")
+    size = farm_size()
     income, bench = F.col("household_income"), F.col("benchmark_year")
     gap = F.when(income.isNotNull() & bench.isNotNull(), F.greatest(bench - income, F.lit(0.0)))
     enriched = incomes.select(
         "*",
-        F.when(size >= 0, size).alias("farm_size"),
+        size.alias("farm_size"),
         to_acres(size).alias("farm_acres"),
         to_acres("crop_area").alias("crop_acres"),
         to_hectares_metric("crop_area").alias("crop_ha"),

@@ -57,6 +57,8 @@ def test_clean_and_deliver(spark, small_dir, scratch_dir):
     clean = pipelines.clean_and_deliver(spark, small_dir, out=scratch_dir).toPandas()
     assert not set(clean.columns) & set(PERSONAL_COLUMNS)
     assert clean["submission_id"].is_unique
+    sizes = clean["farm_size"].dropna()
+    assert (sizes >= 0).all() and not sizes.isin([9999.0, 9998.0, 9997.0]).any()
     iv = _interviews(small_dir)
     consenting = iv[iv["consent"].fillna("").str.strip().str.lower() == "yes"]
     assert len(clean) <= consenting["uuid"].nunique()
