@@ -44,6 +44,7 @@ def test_consent_gender_and_keys(spark):
         True, True, True, False, False, False]
     assert _eval(spark, ["Male", "m", " F", "female", "other", None], K.gender_group) == [
         "male", "male", "female", "female", "unknown", "unknown"]
+    # a made-up name for the test
     assert _eval(spark, ["  Jane   DOE ", "", None], K.name_key) == ["jane doe", None, None]
 
 
