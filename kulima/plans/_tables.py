@@ -28,12 +28,19 @@ def harvest(spark: SparkSession, root: str) -> DataFrame:
     return repeat_rows(spark, root, "harvest_rows")
 
 
-def linked_harvest(spark: SparkSession, root: str) -> DataFrame:
+def linked_harvest(spark: SparkSession, root: str, cols=None) -> DataFrame:
     """Distinct harvest rows that carry their parent submission_id.  The
     filter runs before copies are dropped (copies agree on every column), so
-    it reaches the Parquet scan."""
+    it reaches the Parquet scan.
+
+    With `cols` only those columns are read (with row_index and
+    submission_id), and copies are dropped by a hash-based distinct over
+    them, which needs no sort."""
     rows = read_table(spark, root, "harvest_rows").filter(F.col("submission_id").isNotNull())
-    return distinct_copies(rows, "row_index")
+    if cols is None:
+        return distinct_copies(rows, "row_index")
+    keep = ["row_index", "submission_id", *[c for c in cols if c not in ("row_index", "submission_id")]]
+    return rows.select(*keep).distinct()
 
 
 def labour(spark: SparkSession, root: str) -> DataFrame:

@@ -195,10 +195,15 @@ def row_value(qty: str, unit: str) -> Column:
     return zero_if_null(v)
 
 
+# Harvest columns the per-submission totals read.
+HARVEST_VALUE_COLUMNS = ("repeat_no", "qty_produced", "unit_produced", "qty_sold", "unit_sold", "qty_lost", "unit_lost",
+                         "qty_own_use", "unit_own_use", "price", "price_unit")
+
+
 def harvest_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per submission: kilograms produced, sold, lost and kept, revenue and the
     value of the whole harvest, and the first sold unit (one aggregate)."""
-    h = t.linked_harvest(spark, root)
+    h = t.linked_harvest(spark, root, HARVEST_VALUE_COLUMNS)
     return h.groupBy("submission_id").agg(
         *[F.sum(kg_of(q, u)).alias(f"{name}_kg") for name, q, u in QUANTITIES],
         F.sum(zero_if_null(no_codes("qty_sold"))).alias("qty_sold"),

@@ -149,7 +149,7 @@ def field_monitoring_table(spark: SparkSession, root: str) -> DataFrame:
     Interviews the field team marked for dropping are removed."""
     drops = t.table(spark, root, "corrections").filter(F.col("op") == "drop").select("submission_id")
     iv = exclude_keys(t.interviews(spark, root), drops, "submission_id")
-    h = t.linked_harvest(spark, root)
+    h = t.linked_harvest(spark, root, (*ind.HARVEST_VALUE_COLUMNS, "season", "sold_to_company"))
     sold = no_codes("qty_sold")
     harvest = h.groupBy("submission_id").agg(
         F.count(F.lit(1)).alias("n_harvest_rows"),
@@ -234,7 +234,7 @@ def cross_case_alignment(spark: SparkSession, root: str) -> DataFrame:
     families = spark.createDataFrame(list(ALIGNED_ANSWERS) + [("farm_size", "area")], "case_variable string, family string")
     long = long.join(F.broadcast(families), "case_variable").filter(F.col("raw_value").isNotNull())
     # Harvest quantities per submission, converted to kilograms.
-    harvest = t.linked_harvest(spark, root).groupBy("case_id", "submission_id").agg(
+    harvest = t.linked_harvest(spark, root, ("case_id", "qty_produced", "unit_produced", "qty_sold", "unit_sold")).groupBy("case_id", "submission_id").agg(
         F.sum(ind.kg_of("qty_produced", "unit_produced")).alias("qty_produced"),
         F.sum(ind.kg_of("qty_sold", "unit_sold")).alias("qty_sold"),
     ).withColumn("land_unit", F.lit(None).cast("string"))

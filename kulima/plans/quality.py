@@ -95,7 +95,7 @@ def enumerator_quality(spark: SparkSession, root: str) -> DataFrame:
     consent.  A field supervisor's list of whom to retrain first."""
     iv = t.interviews(spark, root).select(
         "submission_id", "case_id", F.trim("enumerator").alias("enumerator"), "consent")
-    h = t.linked_harvest(spark, root)
+    h = t.linked_harvest(spark, root, ("qty_sold", "qty_produced", "price"))
     broken = None
     for _, cond in harvest_rules():
         c = F.coalesce(cond, F.lit(False))

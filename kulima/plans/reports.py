@@ -46,7 +46,7 @@ def side_selling(spark: SparkSession, root: str) -> DataFrame:
     """How much of the crop sold goes to the buying company, per case, for
     all consenting farmers and for men and women apart: farmers who sold,
     kilograms sold, kilograms sold to the company and the company's share."""
-    h = t.linked_harvest(spark, root)
+    h = t.linked_harvest(spark, root, ("qty_sold", "unit_sold", "sold_to_company"))
     sold = ind.kg_of("qty_sold", "unit_sold")
     per_sub = h.groupBy("submission_id").agg(
         F.sum(sold).alias("_sold"),

@@ -21,13 +21,14 @@ from kulima.plans import _tables as t
 SEASON_COLUMNS = (("season 1", "season_1"), ("season 2", "season_2"), ("full year", "full_year"))
 
 
-def linked_harvest(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct harvest rows that still carry their parent submission_id."""
-    return t.linked_harvest(spark, root)
+def linked_harvest(spark: SparkSession, root: str, cols=None) -> DataFrame:
+    """Distinct harvest rows that still carry their parent submission_id
+    (only `cols` of them when given)."""
+    return t.linked_harvest(spark, root, cols)
 
 
 def harvest_rollup(spark: SparkSession, root: str) -> DataFrame:
-    h = linked_harvest(spark, root)
+    h = linked_harvest(spark, root, ("repeat_no", "qty_produced", "qty_sold", "sold_to_company", "price", "unit_sold"))
     sold = no_codes("qty_sold")
     to_company = F.lower(F.regexp_replace(F.col("sold_to_company"), r"\s", "")) == "yes"
     return h.groupBy("submission_id").agg(
@@ -55,7 +56,7 @@ def first_row_per_season(h: DataFrame, value: str = "qty") -> DataFrame:
 
 
 def annual_harvest(spark: SparkSession, root: str) -> DataFrame:
-    h = linked_harvest(spark, root).select(
+    h = linked_harvest(spark, root, ("repeat_no", "season", "qty_produced")).select(
         "submission_id", "repeat_no", "row_index", season_std("season").alias("season"),
         no_codes("qty_produced").alias("qty"),
     )
@@ -67,7 +68,7 @@ def annual_harvest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_overlap(spark: SparkSession, root: str) -> DataFrame:
-    h = linked_harvest(spark, root).select(
+    h = linked_harvest(spark, root, ("season", "qty_produced")).select(
         "row_index", "submission_id", season_std("season").alias("season"), no_codes("qty_produced").alias("qty")
     )
     periods = h.groupBy("submission_id").agg(F.count("season").alias("n_periods"))
@@ -77,7 +78,7 @@ def period_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_pivot(spark: SparkSession, root: str) -> DataFrame:
-    h = linked_harvest(spark, root).select(
+    h = linked_harvest(spark, root, ("season", "qty_produced")).select(
         "submission_id", season_std("season").alias("season"), no_codes("qty_produced").alias("qty")
     )
     return h.groupBy("submission_id").agg(
@@ -134,7 +135,7 @@ def participant_counts(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("uuid").alias("n_respondents"),
         F.countDistinct(F.when(F.col("ok"), F.col("uuid"))).alias("n_consenting"),
     )
-    per_sub = linked_harvest(spark, root).groupBy("submission_id").agg(F.count(F.lit(1)).alias("_rows"))
+    per_sub = linked_harvest(spark, root, ()).groupBy("submission_id").agg(F.count(F.lit(1)).alias("_rows"))
     per_case = (
         iv.select("case_id", "submission_id")
         .join(per_sub, "submission_id")

@@ -43,7 +43,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir, capsys):
                                  indicators.household_income, rollups.wide_members])
 def test_same_result_with_other_partitioning(spark, odd_dir, job):
     def rows():
-        return sorted(tuple(r) for r in job(spark, odd_dir).collect())
+        # Sums of doubles depend on the order the partial sums meet, so
+        # numbers are compared to 12 significant digits.
+        def norm(v):
+            return float(f"{v:.12g}") if isinstance(v, float) else v
+
+        return sorted((tuple(norm(v) for v in r) for r in job(spark, odd_dir).collect()), key=repr)
 
     base = rows()
     spark.conf.set("spark.sql.shuffle.partitions", "3")
