@@ -19,9 +19,14 @@ def consenting(spark: SparkSession, root: str) -> DataFrame:
     return interviews(spark, root).filter(consent_given("consent"))
 
 
-def repeat_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A repeat-group table with exact duplicate rows counted once."""
-    return distinct_copies(read_table(spark, root, name), "row_index")
+def repeat_rows(spark: SparkSession, root: str, name: str, cols=None) -> DataFrame:
+    """A repeat-group table with exact duplicate rows counted once.  With
+    `cols` only those columns (and row_index) are read and copies are dropped
+    by a hash-based distinct over them."""
+    rows = read_table(spark, root, name)
+    if cols is None:
+        return distinct_copies(rows, "row_index")
+    return rows.select("row_index", *[c for c in cols if c != "row_index"]).distinct()
 
 
 def harvest(spark: SparkSession, root: str) -> DataFrame:
@@ -43,12 +48,12 @@ def linked_harvest(spark: SparkSession, root: str, cols=None) -> DataFrame:
     return rows.select(*keep).distinct()
 
 
-def labour(spark: SparkSession, root: str) -> DataFrame:
-    return repeat_rows(spark, root, "labour_rows")
+def labour(spark: SparkSession, root: str, cols=None) -> DataFrame:
+    return repeat_rows(spark, root, "labour_rows", cols)
 
 
-def inputs(spark: SparkSession, root: str) -> DataFrame:
-    return repeat_rows(spark, root, "input_rows")
+def inputs(spark: SparkSession, root: str, cols=None) -> DataFrame:
+    return repeat_rows(spark, root, "input_rows", cols)
 
 
 def cases(spark: SparkSession, root: str) -> DataFrame:

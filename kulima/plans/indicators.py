@@ -276,7 +276,7 @@ def product_of(*cols: str) -> Column:
 
 
 def labour_totals(spark: SparkSession, root: str) -> DataFrame:
-    rows = t.labour(spark, root)
+    rows = t.labour(spark, root, ("submission_id", "days", "temp_workers", "family_workers", "wage_per_day"))
     return rows.groupBy("submission_id").agg(
         F.sum(day_labour("temp_workers")).alias("hired"),
         F.sum(day_labour("family_workers")).alias("family"),
@@ -287,7 +287,7 @@ INPUT_PARTS = ("seeds_cost", "fertilizer_cost", "chemicals_cost", "hired_equipme
 
 
 def input_totals(spark: SparkSession, root: str) -> DataFrame:
-    rows = t.inputs(spark, root)
+    rows = t.inputs(spark, root, ("submission_id", *INPUT_PARTS))
     return rows.groupBy("submission_id").agg(F.sum(sum_zero(*[no_codes(c) for c in INPUT_PARTS])).alias("inputs"))
 
 
