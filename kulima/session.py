@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for: adaptive execution (small shuffle
 # partitions coalesced, skewed join partitions split, broadcasts decided from
@@ -51,3 +51,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job under the work folder."""
     return work_dir(spark, job, uuid.uuid4().hex[:12])
+
+
+def stored(df: DataFrame, job: str, *parts: str) -> DataFrame:
+    """`df` written as a table in the shared work folder and read back.
+
+    Later jobs start from files that every executor can read, so a lost
+    executor never repeats the work before them, and Spark plans joins from
+    the table's measured size.  `parts` partition the table."""
+    path = run_dir(df.sparkSession, job)
+    (df.write.partitionBy(*parts) if parts else df.write).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
