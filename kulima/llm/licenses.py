@@ -8,14 +8,13 @@ notice has two shingles.  A match counts if the text around it contains 80 % of
 
 from __future__ import annotations
 
-import string
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kulima.llm.words import words
+from kulima.llm.words import plain_words
 
 SHINGLE = 5
 BANDS = 8
@@ -37,10 +36,6 @@ NOTICES = {
 }
 
 
-def _plain_words(text: Column) -> Column:
-    return words(F.translate(text, string.ascii_uppercase + ".,;:!?\"'()", string.ascii_lowercase))
-
-
 def _shingles(w: Column) -> Column:
     n = F.size(w) - (SHINGLE - 1)
     return F.transform(F.slice(w, 1, F.greatest(n, F.lit(0))), lambda x, i: F.xxhash64(x, *[w[i + k] for k in range(1, SHINGLE)]))
@@ -59,7 +54,7 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
     notices must have five words or more.  Repeated rows count once and other columns are ignored."""
     spark = documents.sparkSession
     listed = F.explode(F.array(*[F.struct(F.lit(k).alias("license"), F.lit(v).alias("text")) for k, v in notices.items()]))
-    named = spark.range(1).select(listed.alias("x")).select("x.license", _plain_words(F.col("x.text")).alias("w"))
+    named = spark.range(1).select(listed.alias("x")).select("x.license", plain_words(F.col("x.text")).alias("w"))
     shingled = named.select("license", _shingles(F.col("w")).alias("notice"))
 
     def windows(shingles: Column) -> Column:
@@ -76,10 +71,17 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
     for row in of_notices.select("band", "value").collect():
         wanted[row["band"]].add(row["value"])
 
-    texts = documents.select("doc_id", _plain_words(F.col("text")).alias("w")).select("doc_id", _shingles(F.col("w")).alias("shingles"))
-    pairs = texts.select("doc_id", "shingles", F.posexplode(windows(F.col("shingles"))).alias("word", "pair"))
-    met = pairs.where(reduce(Column.__or__, [band.isin(sorted(values)) for band, values in zip(bands, wanted)]))
-    met = met.select("doc_id", "shingles", "word", F.posexplode(F.array(*bands)).alias("band", "value"))
+    texts = documents.select("doc_id", plain_words(F.col("text")).alias("w")).select("doc_id", _shingles(F.col("w")).alias("shingles"))
+    shingles = F.col("shingles")
+
+    def wanted_at(x: Column, i: Column) -> Column:
+        following = shingles[F.least(i + 1, F.size(shingles) - 1)]
+        return F.when(reduce(Column.__or__, [_band(k, x, following).isin(sorted(v)) for k, v in enumerate(wanted)]), i)
+
+    # Only windows that some notice shares become rows.
+    met = texts.select("doc_id", "shingles", F.explode(F.array_compact(F.transform(shingles, wanted_at))).alias("word"))
+    pair = F.struct(shingles[F.col("word")].alias("a"), shingles[F.least(F.col("word") + 1, F.size(shingles) - 1)].alias("b"))
+    met = met.withColumn("pair", pair).select("doc_id", "shingles", "word", F.posexplode(F.array(*bands)).alias("band", "value"))
     n = F.size("notice")
     around = F.slice("shingles", F.greatest(F.col("word") + 2 - n, F.lit(1)), 2 * n)
     containment = F.size(F.array_intersect("notice", around)) / F.size(F.array_distinct("notice"))

@@ -34,26 +34,29 @@ def _half_keys(w: Column) -> Column:
     return F.when(n >= KEPT_WORDS, keys).otherwise(F.array().cast("array<bigint>"))
 
 
-def _variant_keys(w: Column) -> Column:
-    """Hashed keys of a line: with each word left out, and whole, for every gap.
+def _gap_keys(lines: DataFrame) -> DataFrame:
+    """Rows (first, key) for the lines (first, w): each line with every word left out, and whole, for every gap.
 
     A variant is hashed by its pairs of neighbouring words, so leaving out a word changes three pairs."""
-    n = F.size(w)
-    ends = F.concat(F.array(F.lit("")), w, F.array(F.lit("")))
-    pairs = F.transform(F.slice(ends, 1, n + 1), lambda x, i: F.xxhash64(x, ends[i + 1]))
-    whole = F.aggregate(pairs, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
-    return F.struct(ends.alias("ends"), pairs.alias("pairs"), whole.alias("whole"), n.alias("n"))
-
+    # One column at a time: an array used inside a lambda has to be a column, or it is built for every element.
+    ends = lines.select("first", F.concat(F.array(F.lit("")), "w", F.array(F.lit(""))).alias("ends"))
+    end = F.col("ends")
+    pairs = ends.select(
+        "first", "ends", F.transform(F.slice(end, 1, F.size(end) - 1), lambda x, i: F.xxhash64(x, end[i + 1])).alias("pairs")
+    )
+    hashed = pairs.select(
+        "first", "ends", "pairs", (F.size("ends") - 2).alias("n"),
+        F.aggregate("pairs", F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x)).alias("whole"),
+    )
+    n, whole, pair = F.col("n"), F.col("whole"), F.col("pairs")
 
-def _gap_keys(v: Column) -> Column:
     def without(i: Column) -> Column:
-        joined = F.xxhash64(v["ends"][i], v["ends"][i + 2])
-        left = v["whole"].bitwiseXOR(v["pairs"][i]).bitwiseXOR(v["pairs"][i + 1]).bitwiseXOR(joined)
-        return F.xxhash64(i, v["n"] - 1, left)
+        left = whole.bitwiseXOR(pair[i]).bitwiseXOR(pair[i + 1]).bitwiseXOR(F.xxhash64(end[i], end[i + 2]))
+        return F.xxhash64(i, n - 1, left)
 
-    shorter = F.transform(F.sequence(F.lit(0), v["n"] - 1), without)
-    same = F.transform(F.sequence(F.lit(0), v["n"]), lambda i: F.xxhash64(i, v["n"], v["whole"]))
-    return F.concat(F.when(v["n"] > KEPT_WORDS, shorter).otherwise(F.array().cast("array<bigint>")), same)
+    shorter = F.when(n > KEPT_WORDS, F.transform(F.sequence(F.lit(0), n - 1), without))
+    same = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(i, n, whole))
+    return hashed.select("first", F.explode(F.concat(F.coalesce(shorter, F.array().cast("array<bigint>")), same)).alias("key"))
 
 
 def one_word_apart(a: Column, b: Column) -> Column:
@@ -90,11 +93,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     partners = halves.join(shared, "half", "left_semi").select("first.*").distinct()
     near = stored(split.join(partners, ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"]), "near-lines")
 
-    variants = near.select(place.alias("first"), _variant_keys(F.col("w")).alias("v"))
-    keys = variants.select("first", F.explode(_gap_keys(F.col("v"))).alias("key"))
+    texts = near.select(place.alias("first"), "w")
+    keys = _gap_keys(texts)
     earliest = keys.groupBy("key").agg(F.min("first").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = keys.join(earliest, "key").where("first > earliest").select("first", "earliest").distinct()
-    texts = near.select(place.alias("first"), "w")
     earlier = near.select(place.alias("earliest"), F.col("w").alias("v"))
     repeats = (
         pairs.join(texts, "first").join(earlier, "earliest").where(one_word_apart(F.col("w"), F.col("v")))

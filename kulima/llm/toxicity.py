@@ -7,7 +7,6 @@ their first letters so that inflected forms share a weight."""
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kulima.llm.words import words
+from kulima.llm.words import plain_words
 
 TERMS = 2**18  # hashed terms
 FACTORS = 4
@@ -30,9 +29,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    plain = F.translate(text, string.ascii_uppercase + string.punctuation, string.ascii_lowercase)
     return F.array_distinct(
-        F.transform(words(plain), lambda w: F.pmod(F.xxhash64(F.substring(w, 1, STEM)), F.lit(TERMS)).cast("int"))
+        F.transform(plain_words(text), lambda w: F.pmod(F.xxhash64(F.substring(w, 1, STEM)), F.lit(TERMS)).cast("int"))
     )
 
 

@@ -4,24 +4,24 @@ A word is a run of characters other than ASCII white space."""
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\f\r"
+PUNCTUATION = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def words(text: Column) -> Column:
     """The words of a text in order; NULL and blank texts give an array with one empty string."""
     return F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS)), r"[\x20\x09-\x0D]+")
 
 
+def plain_words(text: Column) -> Column:
+    """The words of a text in lower case, without punctuation at their ends."""
+    return F.transform(words(F.lower(text)), lambda w: F.btrim(w, F.lit(PUNCTUATION)))
+
+
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
