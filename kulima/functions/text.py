@@ -38,6 +38,11 @@ def lower_trim(c: Column | str) -> Column:
     return F.trim(F.lower(col_of(c)))
 
 
+def trim_blanks(c: Column | str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+
+
 def blank_to_null(c: Column | str) -> Column:
     """NULL when the text is NULL or empty after trimming, else the text as typed."""
     c = col_of(c)
@@ -45,8 +50,8 @@ def blank_to_null(c: Column | str) -> Column:
 
 
 def consent_given(c: Column | str = "consent") -> Column:
-    """True only for a 'yes' consent (any case, surrounding spaces); NULL is false."""
-    return F.coalesce(lower_trim(c) == CONSENT_YES, F.lit(False))
+    """True only for a 'yes' consent (any case, surrounding white space); NULL is false."""
+    return F.coalesce(trim_blanks(F.lower(col_of(c))) == CONSENT_YES, F.lit(False))
 
 
 def gender_group(c: Column | str = "gender") -> Column:
@@ -69,7 +74,7 @@ def collapse_spaces(c: Column | str) -> Column:
 
 def name_key(c: Column | str) -> Column:
     """Matching key for person names: lower-cased, trimmed, inner spaces collapsed."""
-    k = collapse_spaces(lower_trim(c))
+    k = F.trim(collapse_spaces(F.lower(col_of(c))))
     return F.when(k != "", k)
 
 
@@ -82,10 +87,10 @@ def normalize_text(c: Column | str) -> Column:
     punctuation except the pipe, collapse white space.  Placeholder answers
     ('other, please specify') and text empty after cleaning become NULL."""
     c = col_of(c)
-    t = F.trim(F.lower(c))
+    t = trim_blanks(F.lower(c))
     t = F.regexp_replace(t, r"\|$", "")
-    t = F.regexp_replace(t, r"[\p{Punct}&&[^|]]", "")
-    t = collapse_spaces(t)
+    t = F.regexp_replace(t, r"[\p{Punct}\p{IsPunctuation}&&[^|]]", "")
+    t = F.trim(collapse_spaces(t))
     placeholder = F.lower(c).contains("other, please specify")
     return F.when(placeholder, None).when(t != "", t)
 
@@ -132,14 +137,10 @@ def parse_dmy(c: Column | str) -> Column:
     """Day-month-year text ('/', '-' or '.') to a date; a trailing time is ignored
     and impossible calendar dates give NULL."""
     s = F.substring(col_of(c), 1, 10)
-    m = F.regexp_extract(s, r"^(\d{2})[/.\-](\d{2})[/.\-](\d{4})$", 0)
-    iso = F.concat_ws(
-        "-",
-        F.regexp_extract(s, r"^(\d{2})[/.\-](\d{2})[/.\-](\d{4})$", 3),
-        F.regexp_extract(s, r"^(\d{2})[/.\-](\d{2})[/.\-](\d{4})$", 2),
-        F.regexp_extract(s, r"^(\d{2})[/.\-](\d{2})[/.\-](\d{4})$", 1),
-    )
-    return F.when(m != "", F.try_to_date(iso, "yyyy-MM-dd"))
+    pattern = r"^(\d{1,2})[/.\-](\d{1,2})[/.\-](\d{4})(?:\D.*)?$"
+    day, month, year = (F.regexp_extract(s, pattern, i) for i in (1, 2, 3))
+    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    return F.when(year != "", F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def calling_code(country: Column | str) -> Column:
@@ -178,11 +179,15 @@ def phone_national(c: Column | str, cc: Column | str) -> Column:
 def decimal_text(c: Column | str) -> Column:
     """A double as plain decimal text with the shortest digits that read back
     as the same value.  Spark prints very small and very large doubles in
-    exponent form ('1.0E-4'); those go through an exact decimal instead."""
+    exponent form ('1.0E-4'); those go through a decimal where one holds them
+    and keep the exponent otherwise."""
     c = col_of(c)
     s = c.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,30)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(s.contains("E"), plain).otherwise(s)
+    exact = F.when(F.abs(c) < 1, c.try_cast("decimal(38,30)").cast("string")).otherwise(
+        c.try_cast("decimal(38,6)").cast("string")
+    )
+    plain = F.regexp_replace(F.regexp_replace(exact, "0+$", ""), r"\.$", ".0")
+    return F.when(s.contains("E"), F.coalesce(plain, s)).otherwise(s)
 
 
 def gps_text(lat: Column | str, lon: Column | str) -> Column:

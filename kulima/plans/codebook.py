@@ -214,7 +214,7 @@ CALCULATED_VARIABLES = (
     ("farm_income", "Net farm income per year"),
     ("household_income", "Actual household income per year"),
     ("benchmark_year", "Yearly living-income benchmark of the household"),
-    ("gap", "Shortfall of household income below the living-income benchmark"),
+    ("gap", "Living-income benchmark less household income; negative above the benchmark"),
     ("n_practices", "Number of good practices adopted"),
     ("recurring", "The farmer was on the previous round's list"),
 )

@@ -63,12 +63,17 @@ def describe_numbers(df: DataFrame, keys, cols) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count(v).alias("count"),
         F.sum(v.try_cast("decimal(38,6)")).alias("_total"),
+        F.count(v.try_cast("decimal(38,6)")).alias("_exact"),
+        F.avg(v).alias("_avg"),
         F.bround(F.stddev_samp(v), 2).alias("sd"),
         F.min(v).alias("min"),
         F.bround(F.max(v), 2).alias("max"),
     )
+    # Values beyond the decimal's range have no exact sum; their group gets the mean of the doubles.
+    exact = (F.col("_exact") == F.col("count")) & F.col("_total").isNotNull()
+    mean = F.when(exact, mean_half_even(F.col("_total"), F.col("count"))).otherwise(F.bround("_avg", 2))
     return stats.select(
-        *keys, "variable", "n", "count", mean_half_even(F.col("_total"), F.col("count")).alias("mean"),
+        *keys, "variable", "n", "count", F.when(F.col("count") > 0, mean).alias("mean"),
         "sd", "min", "max",
     )
 

@@ -498,17 +498,13 @@ def allocated_overheads(spark: SparkSession, root: str) -> DataFrame:
     """General costs split by the focus crop's share of gross income.
 
     ratio = crop revenue / (crop revenue + other-crop income + livestock
-    income + off-farm income), using only positive other incomes; the crop's
+    income + off-farm income), and 0 without any gross income; the crop's
     part of general costs is general x ratio.  Crop income is recomputed
     after its part, and diversified income carries the rest."""
     df = farm_incomes(spark, root)
-    others = (
-        F.greatest(F.col("other_crop_income"), F.lit(0.0))
-        + F.greatest(zero_if_null(no_codes("livestock_income")), F.lit(0.0))
-        + F.greatest(zero_if_null("off_farm"), F.lit(0.0))
-    )
-    gross = F.col("revenue") + others
-    ratio = F.when(gross > 0, F.col("revenue") / gross)
+    others = F.col("other_crop_income") + zero_if_null(no_codes("livestock_income")) + zero_if_null("off_farm")
+    gross = zero_if_null("revenue") + others
+    ratio = F.when(gross == 0, 0.0).otherwise(F.try_divide(zero_if_null("revenue"), gross))
     crop_part = F.col("general") * ratio
     return df.select(
         "submission_id", "case_id", ratio.alias("crop_ratio"), crop_part.alias("general_crop"),
@@ -520,11 +516,11 @@ def allocated_overheads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def living_income_gap(spark: SparkSession, root: str) -> DataFrame:
-    """Shortfall of actual household income below the living-income benchmark
-    (0 for households above it), in local money, USD and percent."""
+    """Living-income benchmark less actual household income (negative for
+    households above it), in local money, USD and percent."""
     df = living_income_benchmark_columns(spark, root, farm_incomes(spark, root))
     income, bench = F.col("household_income"), F.col("benchmark_year")
-    gap = F.when(income.isNotNull() & bench.isNotNull(), F.greatest(bench - income, F.lit(0.0)))
+    gap = F.when(income.isNotNull() & bench.isNotNull(), bench - income)
     return df.select(
         "submission_id", "case_id", income.alias("household_income"), bench.alias("benchmark_year"),
         gap.alias("gap"), F.try_divide(gap, F.col("usd_rate")).alias("gap_usd"),
@@ -549,8 +545,8 @@ FROM (SELECT DISTINCT unit_sold FROM harvest_rows WHERE unit_sold IS NOT NULL)
 
 NORMALIZED_BUYER_TEXT_SQL = """
 WITH c AS (SELECT submission_id, buyer_text,
-  regexp_replace(regexp_replace(regexp_replace(lower(trim(buyer_text)), '\\|$', ''),
-                 '[!-/:-@\\[-`{}~]', '', 'g'), '\\s+', ' ', 'g') AS t FROM interviews)
+  trim(regexp_replace(regexp_replace(regexp_replace(lower(trim(buyer_text)), '\\|$', ''),
+                 '[!-/:-@\\[-`{}~\\p{P}]', '', 'g'), '\\s+', ' ', 'g')) AS t FROM interviews)
 SELECT submission_id,
   CASE WHEN contains(lower(buyer_text), 'other, please specify') THEN NULL WHEN t <> '' THEN t END AS buyer_norm
 FROM c

@@ -18,7 +18,8 @@ from pyspark.sql.types import NumericType
 
 from kulima.plans import _tables as t
 from kulima.session import run_dir, work_dir
-from kulima.sources.delivery import write_by_case
+from kulima.sources.delivery import read_by_case, write_by_case
+from kulima.sources.tables import SCHEMAS
 
 # Interview cells the field team may patch, with the operations allowed.
 PATCHABLE = ("farm_size_raw", "crop_area", "gender", "hh_size", "livestock_income", "consent")
@@ -92,15 +93,17 @@ def merge_corrections(spark: SparkSession, corrections: DataFrame, store: str) -
     Only the cases holding a patched interview are read, patched and written
     back (each case folder is replaced at job commit); the patched rows are
     checkpointed first so the job does not read the folders it replaces."""
-    stored = spark.read.parquet(store)
+    schema = SCHEMAS["interviews"]
+    stored = read_by_case(spark, store, schema)
     sources = copy_sources_of(corrections, stored.columns)
     hit = patch_lists(corrections).select("submission_id")
     cases = stored.join(hit, "submission_id", "left_semi").select("case_id").distinct()
     affected = stored.join(F.broadcast(cases), "case_id", "left_semi")
     patched = apply_patches(affected, corrections, sources).filter(~F.col("_dropped")).drop("_dropped")
     work_dir(spark)
-    write_by_case(patched.checkpoint(eager=True), store)
-    return spark.read.parquet(store)
+    cases = cases.checkpoint(eager=True)
+    write_by_case(patched.checkpoint(eager=True), store, cases)
+    return read_by_case(spark, store, schema)
 
 
 def corrections_merge(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

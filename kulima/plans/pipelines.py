@@ -92,7 +92,7 @@ def clean_table(spark: SparkSession, root: str) -> DataFrame:
     opts = split_options("practices", r"[|\s]+", lower=True)
     size = farm_size()
     income, bench = F.col("household_income"), F.col("benchmark_year")
-    gap = F.when(income.isNotNull() & bench.isNotNull(), F.greatest(bench - income, F.lit(0.0)))
+    gap = F.when(income.isNotNull() & bench.isNotNull(), bench - income)
     enriched = incomes.select(
         "*",
         size.alias("farm_size"),
@@ -101,8 +101,9 @@ def clean_table(spark: SparkSession, root: str) -> DataFrame:
         to_hectares_metric("crop_area").alias("crop_ha"),
         F.when(to_hectares_metric("crop_area") > 0, F.col("produced_kg") / to_hectares_metric("crop_area"))
         .alias("yield_kg_ha"),
-        F.concat_ws("|", F.when(F.col("labour_types") != "", F.col("labour_types")),
-                    F.when(F.col("labour_types_other") != "", F.col("labour_types_other"))).alias("labour_types_all"),
+        F.nullif(F.concat_ws("|", F.when(F.col("labour_types") != "", F.col("labour_types")),
+                             F.when(F.col("labour_types_other") != "", F.col("labour_types_other"))), F.lit(""))
+        .alias("labour_types_all"),
         F.size(F.filter(opts, lambda x: ~x.isin(*ind.NOT_PRACTICES))).alias("n_practices"),
         gap.alias("gap"),
         F.try_divide(gap, F.col("usd_rate")).alias("gap_usd"),

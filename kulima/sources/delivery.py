@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from kulima.functions import consent_given
 from kulima.operators.relational import with_each
@@ -22,13 +23,19 @@ PII_COLUMNS = ("submission_id", "farmer_name", "phone", "village", "latitude", "
 DELIVERY_TABLES = ("raw", "anonymised", "pii")
 
 
-def write_by_case(df: DataFrame, path: str) -> None:
-    """Replace the cases present in `df` under `path` (one folder per case).
+def write_by_case(df: DataFrame, path: str, cases: DataFrame | None = None) -> None:
+    """Replace the cases of `df` and of `cases` (case_id) under `path` (one folder per case).
+
+    A case of `cases` without rows in `df` gets one row that is NULL but for its
+    case, so nothing of what it held before stays stored; `read_by_case` leaves such rows out.
 
     The rebalance hint shuffles rows by case and lets adaptive execution split
     a large case over several tasks and merge small ones, so each case folder
     gets a few files near the advisory partition size instead of one file per
     task and case (or one task for a case holding a large share of rows)."""
+    if cases is not None:
+        gone = cases.select("case_id").distinct().join(df, "case_id", "left_anti")
+        df = df.unionByName(gone, allowMissingColumns=True)
     (
         df.hint("rebalance", "case_id")
         .write.mode("overwrite")
@@ -38,6 +45,12 @@ def write_by_case(df: DataFrame, path: str) -> None:
     )
 
 
+def read_by_case(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that `write_by_case` stored, with their declared types (a case '007' stays text)."""
+    nullable = StructType([StructField(f.name, f.dataType) for f in schema])
+    return spark.read.schema(nullable).parquet(path).filter(F.col("submission_id").isNotNull())
+
+
 def delivery_tables(interviews: DataFrame) -> dict[str, DataFrame]:
     consenting = interviews.filter(consent_given("consent"))
     return {
@@ -55,11 +68,12 @@ def write_delivery(spark: SparkSession, interviews: DataFrame, root: str, restri
     a 'restricted' folder beside the delivery)."""
     restricted_root = restricted_root or f"{root.rstrip('/')}_restricted"
     paths = {"raw": f"{root}/raw", "anonymised": f"{root}/anonymised", "pii": f"{restricted_root}/pii"}
-    for name, df in delivery_tables(interviews).items():
-        write_by_case(df, paths[name])
+    tables = delivery_tables(interviews)
+    for name, df in tables.items():
+        write_by_case(df, paths[name], interviews)
     counts = None
     for name in DELIVERY_TABLES:
-        c = spark.read.parquet(paths[name]).groupBy("case_id").agg(F.count(F.lit(1)).alias("rows_written"))
+        c = read_by_case(spark, paths[name], tables[name].schema).groupBy("case_id").agg(F.count(F.lit(1)).alias("rows_written"))
         c = c.withColumn("table_name", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
     cases = interviews.select("case_id").distinct()

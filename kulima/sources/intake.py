@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kulima.functions import consent_given, utc_date
-from kulima.sources.delivery import write_by_case
+from kulima.sources.delivery import read_by_case, write_by_case
 from kulima.sources.tables import read_table
 
 
@@ -36,7 +36,8 @@ def intake(spark: SparkSession, source_root: str, out: str) -> DataFrame:
     checked = checked.persist()
     try:
         checked.filter(F.col("reason").isNotNull()).drop("field_end").write.mode("overwrite").parquet(f"{out}/quarantine")
-        write_by_case(checked.filter(F.col("reason").isNull()).drop("reason", "field_end"), f"{out}/valid")
+        valid = checked.filter(F.col("reason").isNull()).drop("reason", "field_end")
+        write_by_case(valid, f"{out}/valid")
     finally:
         checked.unpersist()
-    return spark.read.parquet(f"{out}/valid")
+    return read_by_case(spark, f"{out}/valid", valid.schema)
