@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kulima.llm.words import WORD, words
+from kulima.llm.words import BLANKS, WORD, words
 from kulima.session import stored
 
 KEPT_WORDS = 7
@@ -79,11 +79,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """Rows (doc_id, lines): the numbers, from 0, of the lines of a document that repeat an earlier one.
 
     Earlier means a smaller doc_id, or a smaller number in the same document."""
-    split = _lines(documents).select("doc_id", "line", words(F.col("text")).alias("w"))
+    split = _lines(documents)
     place = F.struct("doc_id", "line")
+    trimmed = F.btrim("text", F.lit(BLANKS))
+    with_words = split.select(
+        "doc_id", "line", F.xxhash64(trimmed).alias("k1"), F.xxhash64(F.lit(1), trimmed).alias("k2"), words(F.col("text")).alias("w")
+    )
     hashed = stored(
-        split.select("doc_id", "line", F.xxhash64("w").alias("k1"), F.xxhash64(F.lit(1), "w").alias("k2"), _half_keys(F.col("w")).alias("halves")),
-        "lines",
+        with_words.select("doc_id", "line", "k1", "k2", _half_keys(F.col("w")).alias("halves")), "lines"
     )
     distinct = stored(
         hashed.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.first("halves").alias("halves")), "distinct-lines"
@@ -91,7 +94,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     halves = distinct.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     partners = halves.join(shared, "half", "left_semi").select("first.*").distinct()
-    near = stored(split.join(partners, ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"]), "near-lines")
+    near = split.join(partners, ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"])
+    near = stored(near.select("doc_id", "line", words(F.col("text")).alias("w")), "near-lines")
 
     texts = near.select(place.alias("first"), "w")
     keys = _gap_keys(texts)

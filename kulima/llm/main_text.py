@@ -20,7 +20,7 @@ WINDOW = 3  # lines summed together
 
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr script style template noscript".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_TEXT = set(
