@@ -1,10 +1,12 @@
 """Find licence notices in documents.
 
 Texts and notices are sequences of five-word shingles.  Overlapping windows of
-two shingles get BANDS minwise hashes of one row each.  A window of a notice shares
-at least half its shingles with the window of a text that repeats it, so they
-meet in some band with a chance of 1 - 0.5 ** BANDS or more, and surely if the
-notice has two shingles.  A match counts if the text around it contains 80 % of the notice's shingles."""
+two shingles get two bands of one minwise hash each: the least shingle by an order
+of their hashes, and the least by the reverse order.  Windows that hold the same two
+shingles meet in both bands.  The one shingle of a five-word notice comes first by one of the
+orders in every window that holds it, so it is always met too.  A match counts
+if the text around it contains 80 % of the notice's shingles; so few can differ
+that two neighbours among them are left."""
 
 from __future__ import annotations
 
@@ -17,7 +19,6 @@ from pyspark.sql import functions as F
 from kulima.llm.words import plain_words
 
 SHINGLE = 5
-BANDS = 8
 CONTAINED = 0.8
 
 # Usual wordings of licence notices.
@@ -41,9 +42,8 @@ def _shingles(w: Column) -> Column:
     return F.transform(F.slice(w, 1, F.greatest(n, F.lit(0))), lambda x, i: F.xxhash64(x, *[w[i + k] for k in range(1, SHINGLE)]))
 
 
-def _band(k: int, a: Column, b: Column) -> Column:
-    flip = F.lit(k * 0x1E3779B97F4A7C15 % 2**63)
-    return F.least(a.bitwiseXOR(flip), b.bitwiseXOR(flip))
+def _bands(a: Column, b: Column) -> list[Column]:
+    return [F.least(a, b), F.greatest(a, b)]
 
 
 def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
@@ -62,12 +62,12 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
         following = F.concat(F.slice(shingles, 2, F.greatest(F.size(shingles), F.lit(1))), F.slice(shingles, -1, 1))
         return F.arrays_zip(shingles.alias("a"), following.alias("b"))
 
-    bands = [_band(k, F.col("pair.a"), F.col("pair.b")) for k in range(BANDS)]
+    bands = _bands(F.col("pair.a"), F.col("pair.b"))
     of_notices = shingled.select("license", "notice", F.explode(windows(F.col("notice"))).alias("pair")).select(
         "license", "notice", F.posexplode(F.array(*bands)).alias("band", "value")
     ).distinct()
     # A few rows per notice: the values that a window must hold to be looked at.
-    wanted: list[set[int]] = [set() for _ in range(BANDS)]
+    wanted: list[set[int]] = [set() for _ in bands]
     for row in of_notices.select("band", "value").collect():
         wanted[row["band"]].add(row["value"])
 
@@ -76,7 +76,7 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
 
     def wanted_at(x: Column, i: Column) -> Column:
         following = shingles[F.least(i + 1, F.size(shingles) - 1)]
-        return F.when(reduce(Column.__or__, [_band(k, x, following).isin(sorted(v)) for k, v in enumerate(wanted)]), i)
+        return F.when(reduce(Column.__or__, [b.isin(sorted(v)) for b, v in zip(_bands(x, following), wanted)]), i)
 
     # Only windows that some notice shares become rows.
     met = texts.select("doc_id", "shingles", F.explode(F.array_compact(F.transform(shingles, wanted_at))).alias("word"))
