@@ -38,8 +38,12 @@ NOTICES = {
 
 
 def _shingles(w: Column) -> Column:
-    n = F.size(w) - (SHINGLE - 1)
-    return F.transform(F.slice(w, 1, F.greatest(n, F.lit(0))), lambda x, i: F.xxhash64(x, *[w[i + k] for k in range(1, SHINGLE)]))
+    def of_array(w: Column) -> Column:
+        starts = F.slice(w, 1, F.greatest(F.size(w) - (SHINGLE - 1), F.lit(0)))
+        return F.transform(starts, lambda x, i: F.xxhash64(x, *[w[i + k] for k in range(1, SHINGLE)]))
+
+    # As a lambda's argument the words are made once a text, wherever Spark moves the expression.
+    return F.transform(F.array(w), of_array)[0]
 
 
 def _bands(a: Column, b: Column) -> list[Column]:
@@ -71,8 +75,10 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
     for row in of_notices.select("band", "value").collect():
         wanted[row["band"]].add(row["value"])
 
-    texts = documents.select("doc_id", plain_words(F.col("text")).alias("w")).select("doc_id", _shingles(F.col("w")).alias("shingles"))
     shingles = F.col("shingles")
+    texts = documents.select("doc_id", plain_words(F.col("text")).alias("w")).select("doc_id", _shingles(F.col("w")).alias("shingles"))
+    # The least and greatest values of all windows are shingles of a notice: most texts hold none of them.
+    texts = texts.where(F.arrays_overlap(shingles, F.lit(sorted(set().union(*wanted)))))
 
     def wanted_at(x: Column, i: Column) -> Column:
         following = shingles[F.least(i + 1, F.size(shingles) - 1)]

@@ -18,8 +18,11 @@ def words(text: Column) -> Column:
 
 
 def plain_words(text: Column) -> Column:
-    """The words of a text in lower case, without punctuation at their ends."""
-    return F.transform(words(F.lower(text)), lambda w: F.btrim(w, F.lit(PUNCTUATION)))
+    """The words of a text in lower case, without punctuation at their ends.
+
+    A sign between blanks is an empty word, but for signs at the ends of the text."""
+    trimmed = F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(BLANKS + PUNCTUATION))
+    return F.split(trimmed, r"[\x21-\x2F:-@\[-`{-~]*[\x20\x09-\x0D]+[\x21-\x2F:-@\[-`{-~]*")
 
 
 def word_count(text: Column) -> Column:
