@@ -26,9 +26,9 @@ NEAREST = 20
 
 
 def _nearest(x: np.ndarray, k: int) -> np.ndarray:
-    out = []
-    for at in range(0, len(x), 1000):
-        score = x[at : at + 1000] @ x.T
+    out, x = [], x.astype(np.float32)
+    for at in range(0, len(x), 200):  # a few rows at a time: this runs in the driver
+        score = x[at : at + 200] @ x.T
         score[np.arange(len(score)), at + np.arange(len(score))] = -np.inf
         out.append(np.argpartition(-score, min(k, len(x) - 1) - 1, axis=1)[:, :k])
     return np.concatenate(out)
@@ -123,11 +123,12 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame) -> DataFrame:
         return df.select(F.col("vec_id").alias("id"), vector.alias("vector")).where(usable(F.col("vector")))
 
     queries, rows = clean(queries), clean(rows)
-    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
+    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"]
     schema = "query_id long, vec_id long, score double"
-    if drawn.empty:
+    if not len(drawn):
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    model = rows.sparkSession.sparkContext.broadcast(Partitioner(np.stack(drawn.to_numpy())))
+    sample = drawn.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(drawn), -1)
+    model = rows.sparkSession.sparkContext.broadcast(Partitioner(sample))
 
     def placed(df: DataFrame, query: bool) -> DataFrame:
         def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
