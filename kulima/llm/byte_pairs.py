@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -51,6 +52,8 @@ def _split(batches: Iterator[pa.RecordBatch], lists: bool) -> Iterator[pa.Record
     """Chunks of (doc_id, text) rows, either as lists of distinct words or as the words' numbers by position."""
     import regex
 
+    # In ASCII texts letters and digits are plain ranges, which the standard library splits faster.
+    words_of_ascii = re.compile(SPLIT.replace(r"[^\s\p{L}\p{N}]", r"[^\sA-Za-z0-9]").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]"), re.A).findall
     # The White_Space property, which `\s` means here, leaves out four control characters.
     words_of = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
     number: dict[str, int] = {}
@@ -87,7 +90,7 @@ def _split(batches: Iterator[pa.RecordBatch], lists: bool) -> Iterator[pa.Record
         for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
             text = text.as_py() or ""
             doc_id = doc_id.as_py()
-            places.append(np.array([number.setdefault(w, len(number)) for w in words_of(text)], np.uint32))
+            places.append(np.array([number.setdefault(w, len(number)) for w in (words_of_ascii if text.isascii() else words_of)(text)], np.uint32))
             ids.append(doc_id)
             chars += len(text)
             # Both readings of the documents must name a chunk alike: by what it holds.
@@ -157,16 +160,24 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """The rows of `encoded` (doc_id, ids) with the bytes of their tokens in `decoded`; NULL ids give none."""
-    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    by_rank: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        by_rank[rank] = token
+    shared = encoded.sparkSession.sparkContext.broadcast(by_rank)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        tokens = pa.array(shared.value, pa.binary())
         for whole in batches:
             for batch in (whole.slice(i, 500) for i in range(0, whole.num_rows, 500)):
-                text = [b"".join(map(token, ids.as_py() or ())) for ids in batch.column("ids")]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("ids"), pa.array(text, pa.binary())], ["doc_id", "ids", "decoded"]
-                )
+                lists = batch.column("ids")
+                taken = tokens.take(lists.flatten())
+                if taken.null_count:
+                    raise ValueError("a token id is not in the vocabulary")
+                # The bytes of all tokens lie in one row: a document is a stretch of it.
+                start = np.frombuffer(taken.buffers()[1], np.int32)[taken.offset :] if len(taken) else np.zeros(1, np.int32)
+                ends = np.cumsum([0, *(n or 0 for n in lists.value_lengths().to_pylist())])
+                text = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(start[ends].tobytes()), taken.buffers()[2]])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, text], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, decoded binary")
 
