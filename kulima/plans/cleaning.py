@@ -28,6 +28,7 @@ from kulima.operators.ranking import exact_median
 from kulima.operators.relational import exclude_keys, keep_first, keep_keys, safe_left_join
 from kulima.plans import _sql as s
 from kulima.plans import _tables as t
+from kulima.session import run_dir, stored
 from kulima.sources.tables import PERSONAL_COLUMNS, SCHEMAS
 
 
@@ -55,12 +56,15 @@ def anonymised_interviews(spark: SparkSession, root: str) -> DataFrame:
     return df.select("submission_id", "case_id", "region", "gender", "hh_size", "crop_area", "recommend")
 
 
-def pii_extract(spark: SparkSession, root: str) -> DataFrame:
-    """The personal fields of consenting respondents, for a restricted table
-    (see sources.delivery.write_delivery for the separate location)."""
-    return t.consenting(spark, root).select(
+def pii_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The personal fields of consenting respondents, written to the restricted
+    folder `out` (a new one of the work folder by default) and read from there."""
+    out = out or f"{run_dir(spark, 'restricted')}/pii"
+    personal = t.consenting(spark, root).select(
         "submission_id", "case_id", "farmer_name", "phone", "enumerator", "village", "latitude", "longitude"
     )
+    personal.write.mode("overwrite").parquet(out)
+    return spark.read.schema(personal.schema).parquet(out)
 
 
 def clean_variable_name(c) -> F.Column:
@@ -143,10 +147,11 @@ MASKED_OUTLIER_COLUMNS = ("equipment_cost", "livestock_income", "cost_transport"
 
 def mask_outliers(df: DataFrame, group: str, cols, k: float = 3.0) -> DataFrame:
     """NULL out values more than `k` sample standard deviations from their
-    group mean.  Group statistics are one small aggregate joined back."""
-    stats = df.groupBy(group).agg(
+    group mean.  Group statistics are stored, so that Spark knows their size
+    and need not shuffle the rows to join them."""
+    stats = stored(df.groupBy(group).agg(
         *[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_samp(c).alias(f"_s_{c}") for c in cols]
-    )
+    ), "group-statistics")
     j = df.join(stats, group, "left")
     out = j.select(
         *[
@@ -230,7 +235,7 @@ def imputed_prices(spark: SparkSession, root: str) -> DataFrame:
         "row_index", "case_id", "price", lower_trim("price_unit").alias("_unit")
     )
     med = exact_median(h.filter(F.col("price") > 0), ["case_id", "_unit"], "price", out="_median").drop("n")
-    med = med.select(F.col("case_id").alias("_c"), F.col("_unit").alias("_u"), "_median")
+    med = stored(med.select(F.col("case_id").alias("_c"), F.col("_unit").alias("_u"), "_median"), "medians")
     j = h.join(med, (h["case_id"] == med["_c"]) & h["_unit"].eqNullSafe(med["_u"]), "left")
     p, m = F.col("price"), F.col("_median")
     usable = F.coalesce(p.isNotNull() & (p > 0) & (p >= m / 10) & (p <= m * 10), F.lit(False))
@@ -246,7 +251,7 @@ def imputed_prices(spark: SparkSession, root: str) -> DataFrame:
 def rescaled_prices(spark: SparkSession, root: str) -> DataFrame:
     """Prices slipped by a factor 100 moved back, judged against the case median."""
     h = t.harvest(spark, root).select("row_index", "case_id", "price")
-    med = exact_median(h.filter(F.col("price") > 0), ["case_id"], "price", out="_m").drop("n")
+    med = stored(exact_median(h.filter(F.col("price") > 0), ["case_id"], "price", out="_m").drop("n"), "medians")
     j = h.join(med, "case_id", "left")
     p, m = F.col("price"), F.col("_m")
     fixed = F.when(p > 50 * m, p / 100).when((p < m / 50) & (p > 0), p * 100).otherwise(p)

@@ -217,6 +217,19 @@ CALCULATED_VARIABLES = (
     ("gap", "Living-income benchmark less household income; negative above the benchmark"),
     ("n_practices", "Number of good practices adopted"),
     ("recurring", "The farmer was on the previous round's list"),
+    ("qty_sold", "Focus-crop quantity sold per year, in the units reported"),
+    ("first_unit_sold", "Unit of the first focus-crop sale"),
+    ("value_produced", "Value of the whole focus-crop harvest at the reported prices"),
+    ("hired", "Yearly cost of hired day labour"),
+    ("family", "Yearly value of family labour at the day rates of hired labour"),
+    ("crop_income_sold_only", "Net focus-crop income per year, 0 without sales"),
+    ("household_income_all", "Household income per year, also where the crop answers are incomplete"),
+    ("equivalents", "Adult equivalents in the household"),
+    ("benchmark_usd", "Yearly living-income benchmark of the household in US dollars"),
+    ("gap_usd", "Living-income gap in US dollars"),
+    ("labour_types_all", "Kinds of labour used, with the free-text answer"),
+    ("n_members", "Members listed in the household roster"),
+    ("practice_labels", "Labels of the practices ticked"),
 )
 
 NO_QUESTION = "no question available"

@@ -23,6 +23,7 @@ from kulima.functions import (
     parse_decimal,
     parse_dmy,
     phone_national,
+    season_std,
     split_options,
     sum_or_null,
     sum_zero,
@@ -36,6 +37,7 @@ from kulima.functions.units import ACRES_PER_HECTARE
 from kulima.plans import _sql as s
 from kulima.plans import _tables as t
 from kulima.plans.linking import with_case_calling_code
+from kulima.plans.rollups import first_row_per_season
 
 # ---------------------------------------------------------------- text and keys
 
@@ -200,10 +202,17 @@ HARVEST_VALUE_COLUMNS = ("repeat_no", "qty_produced", "unit_produced", "qty_sold
                          "qty_own_use", "unit_own_use", "price", "price_unit")
 
 
-def harvest_totals(spark: SparkSession, root: str) -> DataFrame:
+def harvest_totals(spark: SparkSession, root: str, once_per_season: bool = False) -> DataFrame:
     """Per submission: kilograms produced, sold, lost and kept, revenue and the
-    value of the whole harvest, and the first sold unit (one aggregate)."""
-    h = t.linked_harvest(spark, root, HARVEST_VALUE_COLUMNS)
+    value of the whole harvest, and the first sold unit (one aggregate).  With
+    `once_per_season` a season entered twice counts by its first row alone."""
+    if once_per_season:
+        h = t.linked_harvest(spark, root, (*HARVEST_VALUE_COLUMNS, "season"))
+        rows = h.select("submission_id", "repeat_no", "row_index", season_std("season").alias("season"),
+                        F.struct(*h.columns).alias("row"))
+        h = first_row_per_season(rows, "row").select("row.*")
+    else:
+        h = t.linked_harvest(spark, root, HARVEST_VALUE_COLUMNS)
     return h.groupBy("submission_id").agg(
         *[F.sum(kg_of(q, u)).alias(f"{name}_kg") for name, q, u in QUANTITIES],
         F.sum(zero_if_null(no_codes("qty_sold"))).alias("qty_sold"),
@@ -430,7 +439,8 @@ def living_income_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return df.select("submission_id", "equivalents", "benchmark_year", "benchmark_usd")
 
 
-def farm_incomes(spark: SparkSession, root: str, iv: DataFrame | None = None) -> DataFrame:
+def farm_incomes(spark: SparkSession, root: str, iv: DataFrame | None = None,
+                 once_per_season: bool = False) -> DataFrame:
     """One row per interview with every income indicator.
 
     revenue and value_produced come from the harvest rows; labour, inputs and
@@ -439,8 +449,8 @@ def farm_incomes(spark: SparkSession, root: str, iv: DataFrame | None = None) ->
     costs, farm income and actual household income.  Household income is
     NULL when crop income or the quantity sold is 0 or missing, or the sold
     unit is blank, because such interviews cannot carry a crop income."""
-    harvest = harvest_totals(spark, root).select("submission_id", "revenue", "value_produced", "qty_sold",
-                                                 "produced_kg", "sold_kg", "first_unit_sold")
+    harvest = harvest_totals(spark, root, once_per_season).select(
+        "submission_id", "revenue", "value_produced", "qty_sold", "produced_kg", "sold_kg", "first_unit_sold")
     costs = crop_costs(spark, root, iv)
     df = costs.join(harvest, "submission_id", "left")
     revenue = zero_if_null("revenue")

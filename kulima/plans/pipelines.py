@@ -33,12 +33,12 @@ from kulima.plans import _tables as t
 from kulima.plans import codebook as cb
 from kulima.plans import describe as d
 from kulima.plans import indicators as ind
-from kulima.plans.cleaning import farm_size, mask_outliers
+from kulima.plans.cleaning import farm_size, mask_outliers, practice_labels
 from kulima.plans.linking import keyed_phones
 from kulima.plans.patches import apply_patches, copy_sources_of
 from kulima.plans.rollups import SEASON_COLUMNS, hired_day_cost, top_two
 from kulima.session import run_dir, work_dir
-from kulima.sources.delivery import PII_COLUMNS, write_by_case
+from kulima.sources.delivery import PII_COLUMNS, read_by_case, write_by_case
 from kulima.sources.tables import PERSONAL_COLUMNS
 
 # Yearly money answers checked for outliers per case before incomes are
@@ -85,9 +85,10 @@ def recurring_by_phone(spark: SparkSession, root: str, df: DataFrame) -> DataFra
 
 
 def clean_table(spark: SparkSession, root: str) -> DataFrame:
-    """One clean row per farmer with every indicator."""
+    """One clean row per farmer with every indicator, the size of the household's
+    roster and the labels of the practices ticked."""
     resp = respondents(spark, root)
-    incomes = ind.farm_incomes(spark, root, iv=resp)
+    incomes = ind.farm_incomes(spark, root, iv=resp, once_per_season=True)
     incomes = ind.living_income_benchmark_columns(spark, root, incomes)
     opts = split_options("practices", r"[|\s]+", lower=True)
     size = farm_size()
@@ -108,22 +109,30 @@ def clean_table(spark: SparkSession, root: str) -> DataFrame:
         gap.alias("gap"),
         F.try_divide(gap, F.col("usd_rate")).alias("gap_usd"),
     ).drop("benchmark_month", "ref_equiv", "usd_rate", "labour_types_other")
+    members = t.repeat_rows(spark, root, "members", ("submission_id",)).groupBy("submission_id").agg(
+        F.count(F.lit(1)).alias("n_members"))
+    labels = practice_labels(spark, root).groupBy("submission_id").agg(
+        F.array_join(F.array_sort(F.collect_set(F.coalesce("label", "option"))), "|").alias("practice_labels"))
+    enriched = enriched.join(members, "submission_id", "left").join(labels, "submission_id", "left")
     return recurring_by_phone(spark, root, enriched)
 
 
 def clean_and_deliver(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole cleaning job.  Writes under `out` (a new folder of the work
-    folder by default): the anonymised clean table and the raw interviews
-    per case, the personal data to a separate restricted folder, the four
-    descriptive tables and the completed codebook.  Returns the clean table
+    folder by default): the anonymised clean table per case, the four
+    descriptive tables and the completed codebook.  Everything that names a
+    farmer (the raw interviews, the full clean table and the personal data)
+    goes to a separate restricted folder.  Returns the clean table
     as delivered."""
     out = out or run_dir(spark, "clean_and_deliver")
     clean = clean_table(spark, root)
-    write_by_case(clean, f"{out}/_work/clean")
-    stored = spark.read.parquet(f"{out}/_work/clean")
-    write_by_case(stored.drop(*PERSONAL_COLUMNS), f"{out}/delivery/clean")
+    write_by_case(clean, f"{out}/restricted/clean")
+    stored = read_by_case(spark, f"{out}/restricted/clean", clean.schema)
+    # The roster leads from its id back to a name.
+    released = stored.drop(*PERSONAL_COLUMNS, "roster_id")
+    write_by_case(released, f"{out}/delivery/clean")
     write_by_case(stored.select("case_id", *PII_COLUMNS), f"{out}/restricted/pii")
-    write_by_case(t.interviews(spark, root), f"{out}/delivery/raw")
+    write_by_case(t.interviews(spark, root), f"{out}/restricted/raw")
     tables = {
         "numeric": d.numeric_table(stored, DELIVERY_NUMBERS),
         "single_choice": d.single_choice_table(stored),
@@ -132,12 +141,11 @@ def clean_and_deliver(spark: SparkSession, root: str, out: str | None = None) ->
     }
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out}/delivery/descriptives/{name}")
-    delivered = stored.drop(*PERSONAL_COLUMNS).columns
     cases = stored.select("case_id").distinct()
-    described = with_each(cases, "name", [n for n in delivered if n != "case_id"])
+    described = with_each(cases, "name", [n for n in released.columns if n != "case_id"])
     cb.completed_codebook(spark, root, described).write.mode("overwrite").parquet(
         f"{out}/delivery/codebook")
-    return spark.read.parquet(f"{out}/delivery/clean")
+    return read_by_case(spark, f"{out}/delivery/clean", released.schema)
 
 
 def field_monitoring_table(spark: SparkSession, root: str) -> DataFrame:
