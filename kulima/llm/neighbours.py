@@ -30,7 +30,7 @@ def _nearest(x: np.ndarray, k: int) -> np.ndarray:
     for at in range(0, len(x), 200):  # a few rows at a time: this runs in the driver
         score = x[at : at + 200] @ x.T
         score[np.arange(len(score)), at + np.arange(len(score))] = -np.inf
-        out.append(np.argpartition(-score, min(k, len(x) - 1) - 1, axis=1)[:, :k])
+        out.append(np.argpartition(-score, min(k, len(x) - 1) - 1, axis=1)[:, :k].copy())  # a view would keep the whole block
     return np.concatenate(out)
 
 
