@@ -7,6 +7,7 @@ import os
 import pandas as pd
 
 from kulima.plans import handoff, pipelines
+from kulima.plans.codebook import NO_QUESTION
 from kulima.sources.tables import PERSONAL_COLUMNS
 from tests.compare import compare, duck_tables
 
@@ -55,7 +56,10 @@ def test_write_delivery_manifest_and_privacy(spark, odd_dir, scratch_dir):
 
 def test_clean_and_deliver(spark, small_dir, scratch_dir):
     clean = pipelines.clean_and_deliver(spark, small_dir, out=scratch_dir).toPandas()
-    assert not set(clean.columns) & set(PERSONAL_COLUMNS)
+    assert not set(clean.columns) & {*PERSONAL_COLUMNS, "roster_id"}
+    for folder in os.listdir(os.path.join(scratch_dir, "delivery")):
+        if folder != "descriptives":
+            assert not set(spark.read.parquet(os.path.join(scratch_dir, "delivery", folder)).columns) & set(PERSONAL_COLUMNS)
     assert clean["submission_id"].is_unique
     sizes = clean["farm_size"].dropna()
     assert (sizes >= 0).all() and not sizes.isin([9999.0, 9998.0, 9997.0]).any()
@@ -68,6 +72,8 @@ def test_clean_and_deliver(spark, small_dir, scratch_dir):
         assert spark.read.parquet(os.path.join(scratch_dir, "delivery", "descriptives", t)).count() > 0
     book = spark.read.parquet(os.path.join(scratch_dir, "delivery", "codebook")).toPandas()
     assert book["label"].notna().all()
+    # Only answers that the case's own form does not list can lack a question.
+    assert set(book.loc[book["label"] == NO_QUESTION, "name"]) <= set(_interviews(small_dir).columns)
     assert set(book["name"]) == set(clean.columns) - {"case_id"}
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kulima.functions import text
 from kulima.plans.describe import describe_numbers
+from kulima.plans.indicators import harvest_totals
 from kulima.plans.patches import merge_corrections
 from kulima.sources.delivery import read_by_case, write_by_case, write_delivery
 from kulima.sources.tables import SCHEMAS
@@ -71,3 +72,20 @@ def test_case_with_every_interview_dropped_is_gone(spark, scratch_dir):
     merge_corrections(spark, spark.createDataFrame(rows, schema), store)
     left = read_by_case(spark, store, SCHEMAS["interviews"]).collect()
     assert [(r["submission_id"], r["case_id"]) for r in left] == [(2, "b")]
+
+
+def test_season_entered_twice_counts_once(spark, scratch_dir):
+    names = ["row_index", "submission_id", "repeat_no", "season", "qty_produced", "unit_produced", "qty_sold", "unit_sold",
+             "price", "price_unit"]
+    rows = [
+        (1, 7, 1, "Season 1", 100.0, "kg", 40.0, "kg", 2.0, "kg"),
+        (2, 7, 2, "main season", 90.0, "kg", 40.0, "kg", 2.0, "kg"),  # season 1 once more
+        (3, 7, 3, "season 2", 10.0, "kg", 5.0, "kg", 2.0, "kg"),
+        (4, 7, 4, None, 1.0, "kg", 1.0, "kg", 2.0, "kg"),
+    ]
+    schema = SCHEMAS["harvest_rows"]
+    full = [tuple(dict(zip(names, r)).get(f.name) for f in schema) for r in rows]
+    spark.createDataFrame(full, schema).write.parquet(f"{scratch_dir}/harvest_rows.parquet")
+    once = harvest_totals(spark, scratch_dir, once_per_season=True).first()
+    assert (once["produced_kg"], once["revenue"]) == (111.0, 92.0)
+    assert harvest_totals(spark, scratch_dir).first()["produced_kg"] == 201.0
