@@ -106,7 +106,7 @@ def constrained_sample(
 
     Attempt a ranks the case's rows by a hash of (seed, a, roster_id) and
     draws the n lowest.  Attempts run in growing batches (1-10, 11-100,
-    101-1000); within a batch each row is paired with the attempt numbers but
+    101-1000, then 900 at a time); within a batch each row is paired with the attempt numbers but
     kept only when its hash is below a per-case threshold that lets about 8n
     rows per attempt through, so the ranking sorts a few thousand rows per
     attempt instead of the whole case.  An attempt with fewer than
@@ -126,6 +126,9 @@ def constrained_sample(
     open_cases = sizes.select("case_id")
     chosen = []
     batches = [(lo, min(hi, max_attempts)) for lo, hi in ATTEMPT_BATCHES if lo <= max_attempts]
+    while batches and batches[-1][1] < max_attempts:
+        last = batches[-1][1]
+        batches.append((last + 1, min(last + 900, max_attempts)))
     work_dir(spark)
     for lo, hi in batches:
         rows = sized.join(open_cases, "case_id", "left_semi").withColumn(
