@@ -11,27 +11,35 @@ have such a partner; the variants of all others are never made."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kulima.llm.words import BLANKS, WORD, words
+from kulima.llm.words import BLANK_RUN, BLANKS, WORD, words
 from kulima.session import stored
 
 KEPT_WORDS = 7
 
 
-def _half_keys(w: Column) -> Column:
-    """Hashes of the first and last words of a line, of half its words and half of one word less."""
-    n = F.size(w)
+def _half_keys(lines: DataFrame) -> DataFrame:
+    """`lines` (with `text`) and `halves`: hashes of a line's first and last words, of half its words and of half of one word less.
+
+    Every line passes here, so the halves are cut from the text, without an array of its words."""
+    text = F.col("text")
+    uneven = reduce(or_, [text.contains(blank) for blank in ("  ", *BLANKS[1:])])
+    spaced = lines.withColumn("plain", F.trim(F.when(uneven, F.regexp_replace(text, BLANK_RUN, " ")).otherwise(text)))
+    blanks = F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit("")))
+    counted = spaced.withColumn("n", blanks + 1)
 
     def halves(half: Column) -> list[Column]:
-        return [
-            F.xxhash64(F.lit(0), half, F.slice(w, 1, half)),
-            F.xxhash64(F.lit(1), half, F.slice(w, n - half + 1, half)),
-        ]
+        first, last = (F.call_function("substring_index", F.col("plain"), F.lit(" "), n) for n in (half, -half))
+        return [F.xxhash64(F.lit(0), half, first), F.xxhash64(F.lit(1), half, last)]
 
+    n = F.col("n")
     keys = F.array_distinct(F.array(*halves(F.floor(n / 2).cast("int")), *halves(F.floor((n - 1) / 2).cast("int"))))
-    return F.when(n >= KEPT_WORDS, keys).otherwise(F.array().cast("array<bigint>"))
+    return counted.withColumn("halves", F.when(n >= KEPT_WORDS, keys)).drop("plain", "n")
 
 
 def _gap_keys(lines: DataFrame) -> DataFrame:
@@ -82,12 +90,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     split = _lines(documents)
     place = F.struct("doc_id", "line")
     trimmed = F.btrim("text", F.lit(BLANKS))
-    with_words = split.select(
-        "doc_id", "line", F.xxhash64(trimmed).alias("k1"), F.xxhash64(F.lit(1), trimmed).alias("k2"), words(F.col("text")).alias("w")
-    )
-    hashed = stored(
-        with_words.select("doc_id", "line", "k1", "k2", _half_keys(F.col("w")).alias("halves")), "lines"
+    keyed = _half_keys(split).select(
+        "doc_id", "line", F.xxhash64(trimmed).alias("k1"), F.xxhash64(F.lit(1), trimmed).alias("k2"), "halves"
     )
+    hashed = stored(keyed, "lines")
     distinct = stored(
         hashed.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.first("halves").alias("halves")), "distinct-lines"
     )
@@ -117,7 +123,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Returns the rows as `document` beside the new `text` and n_removed.  Lines
     without words always stay, as do NULL texts.  Rows that repeat a doc_id count as one document."""
-    found = repeated_lines(documents.select("doc_id", "text")).select(F.col("doc_id").alias("of"), "lines")
+    # Stored, so that Spark knows its size and moves the texts only where it is large.
+    found = stored(repeated_lines(documents.select("doc_id", "text")), "repeated-lines").select(F.col("doc_id").alias("of"), "lines")
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
     joined = rows.join(found, F.col("document.doc_id") == F.col("of"), "left")
     kept = F.filter(F.split("document.text", "\n"), lambda x, i: ~F.array_contains("lines", i))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\x0b\f\r"
 PUNCTUATION = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
 WORD = r"[^\x20\x09-\x0D]+"
+BLANK_RUN = r"[\x20\x09-\x0D]+"
 
 
 def words(text: Column) -> Column:
     """The words of a text in order; NULL and blank texts give an array with one empty string."""
-    return F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS)), r"[\x20\x09-\x0D]+")
+    return F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS)), BLANK_RUN)
 
 
 def plain_words(text: Column) -> Column:
