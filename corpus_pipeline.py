@@ -31,8 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    copies = near_copies.near_copies(docs).where("not kept").select("doc_id")
+    """One document of each group of near copies, compared by runs of five words."""
+    copies = near_copies.near_copies(docs, length=5).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

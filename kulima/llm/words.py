@@ -30,12 +30,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def pair_hashes(w: Column) -> Column:
-    """Distinct 64-bit hashes of the two-word shingles of a word array (see
-    `words`); a single word counts as one shingle, no word gives an empty array."""
-    pairs = F.transform(F.slice(w, 1, F.size(w) - 1), lambda x, i: F.xxhash64(x, w[i + 1]))
+def shingle_hashes(w: Column, length: int) -> Column:
+    """Distinct 64-bit hashes of the shingles of `length` words of a word array (see
+    `words`); fewer words count as one shingle, no word gives an empty array."""
+    starts = F.slice(w, 1, F.size(w) - (length - 1))
+    shingles = F.transform(starts, lambda x, i: F.xxhash64(x, *[w[i + k] for k in range(1, length)]))
     return (
-        F.when(F.size(w) > 1, F.array_distinct(pairs))
-        .when(w[0] != "", F.array(F.xxhash64(w[0])))
+        F.when(F.size(w) >= length, F.array_distinct(shingles))
+        .when(w[0] != "", F.array(F.xxhash64(w)))
         .otherwise(F.array().cast("array<bigint>"))
     )

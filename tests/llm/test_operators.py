@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kulima.llm import (
     byte_pairs, licenses, lines, main_text, mixing, near_copies, near_vectors, neighbours, sharding, toxicity,
 )
@@ -51,6 +52,16 @@ def test_near_copies_match_brute_force(spark, texts):
     assert {i: r["n_shingles"] for i, r in got.items()} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_corpus_keeps_texts_that_share_words_but_few_runs_of_five(spark, scratch_dir):
+    w = sentence(random.Random(8), 60).split()
+    # Three words changed: 53 of 65 pairs of words are common, but only 41 of 71 runs of five.
+    changed = [f"new{i}" if i in (15, 30, 45) else x for i, x in enumerate(w)]
+    docs = table(spark, [" ".join(w), " ".join(changed), " ".join([*w[:-1], "end"]), "a b c", "A b  c", "a b d", None])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, scratch_dir)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 3, 5, 6]
+    assert {r["doc_id"] for r in near_copies.near_copies(docs, length=2).where("kept").collect()} == {0, 3, 5, 6}
+
+
 def test_lines_one_word_apart_go(spark):
     line = "a b c d e f g h i"
     texts = [line, f"new\n{line}", "a b c d X f g h i\nshort line", "a b c d e f g h", "short lime\n\nshort line", None, ""]
