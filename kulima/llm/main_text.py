@@ -4,8 +4,8 @@ Markup is stripped and every block element becomes a line.  Elements that are ma
 menus, headers, footers, sidebars, notices, adverts, forms or comments are left out,
 and words inside links weigh nothing.  Text lengths are summed over sliding
 windows of lines: the text surges where a window first holds text and dives where it holds none
-any more.  What lies between is kept; of several such stretches the longest, or
-all of them where the page marks its article."""
+any more.  What lies between is kept, with headings right before it.  Where the page
+marks its article, all of the article's lines are kept, also those that are only links."""
 
 from __future__ import annotations
 
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines summed together
+SEPARATORS = " \t\r\n\xa0|/\\·•‣»«›‹>→,;:–—-"  # signs that part links and are no text of their own
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -38,11 +40,11 @@ COMMENT = re.compile(r"(^|[\s_-])(comments?|reply|replies)($|[\s_-])", re.I)
 
 
 class _Lines(HTMLParser):
-    """Lines of a page as [text parts, characters outside links, inside the marked article]."""
+    """Lines of a page as [text parts, characters outside links, inside the marked article, heading]."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[list] = [[[], 0, False]]
+        self.lines: list[list] = [[[], 0, False, False]]
         self.skipped = ""  # the element that is left out, and how many of its kind are open
         self.depth = self.links = self.articles = 0
 
@@ -78,6 +80,8 @@ class _Lines(HTMLParser):
         elif tag in ("article", "main"):
             self.articles += 1
             self._line()
+        elif tag in HEADINGS:
+            self.lines[-1][3] = True
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag not in NEVER_TEXT:
@@ -104,10 +108,10 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.lines[-1][0].append(data)
-            self.lines[-1][1] += 0 if self.links else len(data.strip())
+            self.lines[-1][1] += 0 if self.links else len(data.strip(SEPARATORS))
 
     def _line(self) -> None:
-        self.lines.append([[], 0, self.articles > 0])
+        self.lines.append([[], 0, self.articles > 0, False])
 
 
 def main_text(html: str | None) -> str:
@@ -115,25 +119,23 @@ def main_text(html: str | None) -> str:
     page = _Lines()
     page.feed(html or "")
     page.close()
-    lines = [(" ".join("".join(parts).split()), length, inside) for parts, length, inside in page.lines]
+    lines = [(" ".join("".join(parts).split()), *about) for parts, *about in page.lines]
     lines = [x for x in lines if x[0]]
-    marked = [x for x in lines if x[2]]
-    lines = marked or lines
-    lengths = [x[1] for x in lines]
-    stretches: list[list[int]] = []
-    for at, length in enumerate(lengths):
-        if length:
-            if stretches and at - stretches[-1][1] < WINDOW:
-                stretches[-1][1] = at  # the window still holds text
-            else:
-                stretches.append([at, at])
-    if not stretches:
-        return ""
+    marked = [x[0] for x in lines if x[2]]
     if marked:
-        start, end = stretches[0][0], stretches[-1][1]
-    else:
-        start, end = max(stretches, key=lambda x: (sum(lengths[x[0] : x[1] + 1]), -x[0]))
-    return "\n".join(x[0] for x in lines[start : end + 1])
+        return "\n".join(marked)
+    kept: list[str] = []
+    after = 0  # the line after the last one with text
+    for at, (_, length, _, _) in enumerate(lines):
+        if length:
+            start = after
+            if not after or at - after >= WINDOW - 1:  # the window held no text
+                start = at
+                while start > after and lines[start - 1][3]:
+                    start -= 1
+            kept += [x[0] for x in lines[start : at + 1]]
+            after = at + 1
+    return "\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -125,6 +125,15 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p>") == ""
 
 
+def test_main_text_keeps_links_of_articles_and_every_stretch():
+    link = "<li><a href=x>Link</a></li>"
+    article = f"<article><h1><a href=x>Title</a></h1><p>Text.</p><ul><li>Item</li>{link * 4}</ul></article>"
+    assert main_text.main_text(f"<ul>{link}</ul>{article}") == "Title\nText.\nItem" + "\nLink" * 4
+    parts = f"<ul>{link * 4}</ul><h1><a href=x>Title</a></h1><p>First part.</p><ul>{link * 4}</ul><p>The second, longer part.</p>"
+    menu = "<div><a href=x>Home</a> | <a href=x>News</a></div>"
+    assert main_text.main_text(menu * 4 + parts + menu) == "Title\nFirst part.\nThe second, longer part."
+
+
 def vectors(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(300, 16))
