@@ -134,6 +134,19 @@ def test_main_text_keeps_links_of_articles_and_every_stretch():
     assert main_text.main_text(menu * 4 + parts + menu) == "Title\nFirst part.\nThe second, longer part."
 
 
+def test_main_text_keeps_wrappers_and_headlines():
+    text = "<h1>Title</h1><p>A text of some length.</p>"
+    side = "<div class='sidebar'><p>Aside</p></div><div class='ad'><div>Buy</div> now</div>"
+    for name in ("layout has-sidebar", "sidebar", "header"):
+        assert main_text.main_text(f"<div class='{name}'>{text}{side}</div>{side}") == "Title\nA text of some length."
+    for name in ("entry-header", "header", "banner"):
+        page = f"<article class='comments-open'><div class='{name}'><h2>Title</h2></div><p>Text.</p>{side}<p>End.</p></article>"
+        assert main_text.main_text(page) == "Title\nText.\nEnd."
+    assert main_text.main_text("<p class='ad'>Buy<p>Text of the page.<p>More <span class='share'>Share</span>text.") == (
+        "Text of the page.\nMore text."
+    )
+
+
 def vectors(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(300, 16))
