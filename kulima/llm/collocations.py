@@ -5,9 +5,9 @@ with empty words at the piece's end.  Only these longest windows are counted.
 A ROLLUP over their columns sums up the shorter phrases: the count of "a b" is
 the sum over all windows that start with "a b".
 
-Most windows of a large corpus occur once, so a first pass counts 64-bit hashes of
-words and word pairs and marks the frequent ones in a bitmap of fixed size.
-A window ends before a word or pair that the bitmap rules out, since no longer phrase
+Most windows of a large corpus occur once, so two first passes count hashes of
+phrases and mark the frequent ones in a bitmap of fixed size.
+A window ends where the bitmap rules a phrase out, since no longer phrase
 could be frequent.  A chance hit in the bitmap keeps a window longer than
 needed and never changes a count that is used."""
 
@@ -24,7 +24,8 @@ from kulima.session import stored
 
 WIDTH = 4  # words of the longest phrase
 FILTER_BITS = 27  # the bitmap has 2 ** FILTER_BITS places (16 MB)
-BUFFER = 8_000_000  # bytes of text that a task counts at a time
+HASH_BITS = 40  # of a phrase's hash; the fewer, the smaller the shuffle and the more windows are kept in vain
+BUFFER = 2_000_000  # bytes of text that a task counts at a time
 WORDS = [f"w{i + 1}" for i in range(WIDTH)]
 END = b"\xff"  # a byte that no UTF-8 text holds: the border between two pieces
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
@@ -61,39 +62,68 @@ def _buffers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[byte
         yield closed(lang)
 
 
-def _hashes(lang: str, words: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each distinct word, and of each word of the text with its follower."""
+class _Marks:
+    """The bitmap of phrases that may be frequent; until it is filled for a length, all of that length may be."""
+
+    def __init__(self):
+        self.bits, self.upto = np.zeros((1 << FILTER_BITS) // 8, np.uint8), 0
+
+    def may_be_frequent(self, hashes: np.ndarray, size: int) -> np.ndarray:
+        if size > self.upto:
+            return np.ones(len(hashes), bool)
+        place = hashes & np.uint64(len(self.bits) * 8 - 1)
+        return self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+def _starts(lang: str, words: list[bytes], ids: np.ndarray, marks: _Marks, upto: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per length from 1: where phrases start whose shorter parts may all be frequent, and their hashes."""
     import xxhash
 
     seed = xxhash.xxh64_intdigest(lang)
-    single = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
-    pair = single[ids[:-1]] * np.uint64(0x9E3779B97F4A7C15) + single[ids[1:]]
-    pair ^= pair >> np.uint64(29)
-    return single, pair * np.uint64(0xBF58476D1CE4E5B9)
-
-
-def _gram_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, words, ids in _buffers(batches):
-        single, pair = _hashes(lang, words, ids)
-        found, n = np.unique(pair[(ids[:-1] > 0) & (ids[1:] > 0)], return_counts=True)
-        found, n = np.concatenate([single[1:], found]), np.concatenate([np.bincount(ids)[1:], n])
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["hash", "n"])
-
-
-def _frequent(texts: DataFrame, least: int) -> np.ndarray:
-    """The bitmap of the hashes of words and pairs that occur `least` times."""
-    counts = texts.mapInArrow(_gram_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    place = F.pmod("hash", F.lit(1 << FILTER_BITS)) + 1
-    parts = (
-        counts.where(F.col("n") >= least)
-        .groupBy(F.bitmap_bucket_number(place).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    )
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for row in parts.toLocalIterator():  # the bitmap's fixed size bounds these rows
-        at = (row["part"] - 1) * len(row["bits"])
-        bits[at : at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+    word = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))[ids]
+    pairs = np.zeros(len(ids), bool)
+    at = np.flatnonzero(ids)
+    hashes = word[at]
+    yield 1, at, hashes
+    for size in range(2, upto + 1):
+        # The text ends with a border, so a phrase never runs out of it.
+        on = marks.may_be_frequent(hashes, size - 1) & (ids[np.minimum(at + size - 1, len(ids) - 1)] > 0)
+        if size > 2:
+            on &= pairs[np.minimum(at + size - 2, len(ids) - 1)]
+        at = at[on]
+        hashes = (hashes[on] ^ (hashes[on] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word[at + size - 1]
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(32)
+        if size == 2:
+            pairs[at[marks.may_be_frequent(hashes, 2)]] = True
+        yield size, at, hashes
+
+
+def _marked(texts: DataFrame, least: int) -> _Marks:
+    """The marks of the phrases that occur `least` times: first of words and pairs, then of longer ones."""
+    marks = _Marks()
+    for upto in (2, WIDTH):
+        shared = texts.sparkSession.sparkContext.broadcast(marks)
+
+        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lang, words, ids in _buffers(batches):
+                for size, _, hashes in _starts(lang, words, ids, shared.value, upto):
+                    if size > shared.value.upto:
+                        found, n = np.unique(hashes & np.uint64((1 << HASH_BITS) - 1), return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n.astype(np.int64))], ["hash", "n"])
+
+        counts = texts.mapInArrow(hashed, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        place = F.pmod("hash", F.lit(1 << FILTER_BITS)) + 1
+        parts = (
+            counts.where(F.col("n") >= least)
+            .groupBy(F.bitmap_bucket_number(place).alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        )
+        for row in parts.toLocalIterator():  # the bitmap's fixed size bounds these rows
+            at = (row["part"] - 1) * len(row["bits"])
+            marks.bits[at : at + len(row["bits"])] |= np.frombuffer(row["bits"], np.uint8)
+        marks.upto = upto
+    return marks
 
 
 def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -110,23 +140,16 @@ def windows(texts: DataFrame, least: int) -> DataFrame:
 
     A window ends where no phrase that occurs `least` times can go on; a
     word that is too rare itself leaves a window of empty words."""
-    shared = texts.sparkSession.sparkContext.broadcast(_frequent(texts, least))
-
-    def known(hashes: np.ndarray) -> np.ndarray:
-        place = hashes & np.uint64((1 << FILTER_BITS) - 1)
-        return shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+    shared = texts.sparkSession.sparkContext.broadcast(_marked(texts, least))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, ids in _buffers(batches):
-            single, pair = _hashes(lang, words, ids)
-            follows = np.append(known(pair) & (ids[:-1] > 0) & (ids[1:] > 0), np.zeros(WIDTH, bool))
-            padded = np.append(ids, np.zeros(WIDTH, np.int64))
+            reach = np.zeros(len(ids), np.int8)
+            for size, at, hashes in _starts(lang, words, ids, shared.value, WIDTH):
+                reach[at[shared.value.may_be_frequent(hashes, size)]] = size
             start = np.flatnonzero(ids)
-            on = known(single)[ids[start]]
-            columns = [np.where(on, ids[start], 0)]
-            for i in range(1, WIDTH):
-                on = on & follows[start + i - 1]
-                columns.append(np.where(on, padded[start + i], 0))
+            padded = np.append(ids, np.zeros(WIDTH, np.int64))
+            columns = [np.where(reach[start] > i, padded[start + i], 0) for i in range(WIDTH)]
             first, n = _distinct(columns)
             names = pa.array(["", *(w.decode() for w in words[1:])])
             for at in range(0, len(first), 50_000):
@@ -136,7 +159,8 @@ def windows(texts: DataFrame, least: int) -> DataFrame:
                     ["lang", *WORDS, "n"],
                 )
 
-    return texts.mapInArrow(counted, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
+    found = texts.mapInArrow(counted, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
+    return found.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
