@@ -25,6 +25,7 @@ from kulima.session import stored
 WIDTH = 4  # words of the longest phrase
 FILTER_BITS = 27  # the bitmap has 2 ** FILTER_BITS places (16 MB)
 HASH_BITS = 40  # of a phrase's hash; the fewer, the smaller the shuffle and the more windows are kept in vain
+IN_PAIR = np.uint64(0x5851F42D4C957F2D)  # turns a word's hash into that of its second mark
 BUFFER = 2_000_000  # bytes of text that a task counts at a time
 WORDS = [f"w{i + 1}" for i in range(WIDTH)]
 END = b"\xff"  # a byte that no UTF-8 text holds: the border between two pieces
@@ -107,10 +108,19 @@ def _marked(texts: DataFrame, least: int) -> _Marks:
 
         def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lang, words, ids in _buffers(batches):
-                for size, _, hashes in _starts(lang, words, ids, shared.value, upto):
-                    if size > shared.value.upto:
-                        found, n = np.unique(hashes & np.uint64((1 << HASH_BITS) - 1), return_counts=True)
-                        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n.astype(np.int64))], ["hash", "n"])
+                word = np.zeros(len(ids), np.uint64)
+                for size, at, hashes in _starts(lang, words, ids, shared.value, upto):
+                    weight = 1
+                    if size == 1:
+                        word[at] = hashes
+                    if size <= shared.value.upto:
+                        if size != 2:
+                            continue
+                        # Words of frequent pairs get a mark of their own: no other word's count is ever used.
+                        at = at[shared.value.may_be_frequent(hashes, 2)]
+                        hashes, weight = np.concatenate([word[at], word[at + 1]]) ^ IN_PAIR, least
+                    found, n = np.unique(hashes & np.uint64((1 << HASH_BITS) - 1), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n.astype(np.int64) * weight)], ["hash", "n"])
 
         counts = texts.mapInArrow(hashed, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
         place = F.pmod("hash", F.lit(1 << FILTER_BITS)) + 1
@@ -139,14 +149,14 @@ def windows(texts: DataFrame, least: int) -> DataFrame:
     """Rows (lang, w1 ... w4, n): the counted windows of `texts` (lang, text as binary).
 
     A window ends where no phrase that occurs `least` times can go on; a
-    word that is too rare itself leaves a window of empty words."""
+    word that is in no such phrase leaves a window of empty words."""
     shared = texts.sparkSession.sparkContext.broadcast(_marked(texts, least))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, ids in _buffers(batches):
             reach = np.zeros(len(ids), np.int8)
             for size, at, hashes in _starts(lang, words, ids, shared.value, WIDTH):
-                reach[at[shared.value.may_be_frequent(hashes, size)]] = size
+                reach[at[shared.value.may_be_frequent(hashes ^ IN_PAIR if size == 1 else hashes, size)]] = size
             start = np.flatnonzero(ids)
             padded = np.append(ids, np.zeros(WIDTH, np.int64))
             columns = [np.where(reach[start] > i, padded[start + i], 0) for i in range(WIDTH)]
@@ -164,8 +174,8 @@ def windows(texts: DataFrame, least: int) -> DataFrame:
 
 
 def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
-    """Rows (lang, words, f): how often each phrase of 1 to WIDTH words occurs in each language, if
-    `least` times; the empty phrase (always there) has the number of all words."""
+    """Rows (lang, words, f): how often each phrase of 2 to WIDTH words occurs in each language, if
+    `least` times, and each word of such phrases; the empty phrase (always there) has the number of all words."""
     texts = documents.select(
         F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
