@@ -133,16 +133,15 @@ def question_drift(spark: SparkSession, root: str) -> DataFrame:
     return j.select("case_a", "case_b", "variable", sim.alias("similarity"))
 
 
-def inferred_renames(spark: SparkSession, root: str, english_only: bool = False) -> DataFrame:
-    """Variables renamed between cases: same question text as exactly one
-    entry of the library case (the first case), under another name.  With
-    `english_only` the texts are compared without their local-language half,
-    so a renamed question whose translation differs is still found."""
-    e = question_entries(spark, root)
-    if english_only:
-        english = translation_stripped(spark, root).select("entry_id", "label_english")
-        e = e.join(english, "entry_id", "left").withColumn("label", F.col("label_english")).drop("label_english")
-    e = e.withColumn("_label", lower_trim("label"))
+def english_part(label: str) -> Column:
+    """The text before the first slash between white space, trimmed and lower-cased."""
+    return lower_trim(F.regexp_extract(label, r"(?s)^(.*?)(?:\s/\s.*)?$", 1))
+
+
+def inferred_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Variables renamed between cases: same English question text as exactly one
+    entry of the library case (the first case), under another name."""
+    e = question_entries(spark, root).withColumn("_label", english_part("label"))
     library_case = e.agg(F.min("case_id")).first()[0]  # one id from the fixed codebook
     lib = e.filter(F.col("case_id") == library_case).select("variable", "_label")
     unique_labels = lib.groupBy("_label").agg(F.count(F.lit(1)).alias("_n"), F.min("variable").alias("new_name")).filter(
@@ -316,8 +315,9 @@ SELECT a.case_id AS case_a, b.case_id AS case_b, a.variable,
 FROM e a JOIN e b ON a.crop = b.crop AND a.case_id < b.case_id AND a.variable = b.variable AND a.label <> b.label
 """
 
-INFERRED_RENAMES_SQL = """
-WITH e AS (SELECT case_id, lower(trim(variable)) AS variable, lower(trim(label)) AS lab FROM codebook
+INFERRED_RENAMES_SQL = r"""
+WITH e AS (SELECT case_id, lower(trim(variable)) AS variable,
+                  lower(trim(regexp_split_to_array(label, '\s/\s')[1])) AS lab FROM codebook
            WHERE qtype <> 'begin_group'),
 lib AS (SELECT * FROM e WHERE case_id = (SELECT min(case_id) FROM e)),
 u AS (SELECT lab, min(variable) AS new_name FROM lib GROUP BY lab HAVING count(*) = 1)

@@ -6,8 +6,8 @@ correction_id) and folded over the interview's cells with a higher-order
 aggregate, so each patch sees the cells as the earlier patches left them
 (a 'copy' after a 'set' copies the new value).  Everything runs as JVM
 expressions in one join of interviews with their patches.  The merge writes
-the patched interviews back to the stored table, replacing the case folders
-they belong to; dropped interviews leave the table.
+the patched interviews to the stored table as a new version; dropped
+interviews leave the table.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from kulima.plans import _tables as t
-from kulima.session import run_dir, work_dir
-from kulima.sources.delivery import read_by_case, write_by_case
-from kulima.sources.tables import SCHEMAS
+from kulima.session import run_dir
+from kulima.sources import versions
+from kulima.sources.delivery import write_by_case
 
 # Interview cells the field team may patch, with the operations allowed.
 PATCHABLE = ("farm_size_raw", "crop_area", "gender", "hh_size", "livestock_income", "consent")
@@ -27,8 +27,10 @@ OPS = ("set", "null", "scale", "copy", "drop")
 
 
 def patch_lists(corrections: DataFrame, columns=PATCHABLE) -> DataFrame:
-    """(submission_id, _patches): each interview's patches in entry order."""
-    p = corrections.filter(F.col("column_name").isin(*columns) & F.col("op").isin(*OPS))
+    """(submission_id, _patches): each interview's patches in entry order.
+
+    A drop is about the whole interview, whatever column it names."""
+    p = corrections.filter((F.col("op") == "drop") | F.col("column_name").isin(*columns) & F.col("op").isin(*OPS))
     item = F.struct("entered_at", "correction_id", "column_name", "op", "value")
     return p.groupBy("submission_id").agg(F.array_sort(F.collect_list(item)).alias("_patches"))
 
@@ -90,20 +92,13 @@ def copy_sources_of(corrections: DataFrame, interview_columns, columns=PATCHABLE
 def merge_corrections(spark: SparkSession, corrections: DataFrame, store: str) -> DataFrame:
     """Apply the patches to the stored interview table at `store`.
 
-    Only the cases holding a patched interview are read, patched and written
-    back (each case folder is replaced at job commit); the patched rows are
-    checkpointed first so the job does not read the folders it replaces."""
-    schema = SCHEMAS["interviews"]
-    stored = read_by_case(spark, store, schema)
+    Only the patched interviews are read and written; dropped ones leave the table."""
+    stored = versions.read(spark, store)
     sources = copy_sources_of(corrections, stored.columns)
-    hit = patch_lists(corrections).select("submission_id")
-    cases = stored.join(hit, "submission_id", "left_semi").select("case_id").distinct()
-    affected = stored.join(F.broadcast(cases), "case_id", "left_semi")
-    patched = apply_patches(affected, corrections, sources).filter(~F.col("_dropped")).drop("_dropped")
-    work_dir(spark)
-    cases = cases.checkpoint(eager=True)
-    write_by_case(patched.checkpoint(eager=True), store, cases)
-    return read_by_case(spark, store, schema)
+    hit = stored.join(patch_lists(corrections).select("submission_id"), "submission_id", "left_semi")
+    patched = apply_patches(hit, corrections, sources).filter(~F.col("_dropped")).drop("_dropped")
+    versions.put(patched, store, "submission_id", gone=hit, by="case_id")
+    return versions.read(spark, store)
 
 
 def corrections_merge(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -38,7 +38,8 @@ from kulima.plans.linking import keyed_phones
 from kulima.plans.patches import apply_patches, copy_sources_of
 from kulima.plans.rollups import SEASON_COLUMNS, hired_day_cost, top_two
 from kulima.session import run_dir, work_dir
-from kulima.sources.delivery import PII_COLUMNS, read_by_case, write_by_case
+from kulima.sources import versions
+from kulima.sources.delivery import PII_COLUMNS, write_by_case
 from kulima.sources.tables import PERSONAL_COLUMNS
 
 # Yearly money answers checked for outliers per case before incomes are
@@ -126,12 +127,16 @@ def clean_and_deliver(spark: SparkSession, root: str, out: str | None = None) ->
     as delivered."""
     out = out or run_dir(spark, "clean_and_deliver")
     clean = clean_table(spark, root)
-    write_by_case(clean, f"{out}/restricted/clean")
-    stored = read_by_case(spark, f"{out}/restricted/clean", clean.schema)
+    # A case whose last farmer withdrew has no rows now and must lose its old ones.
+    every = t.interviews(spark, root).select("case_id").distinct()
+    write_by_case(clean, f"{out}/restricted/clean", every)
+    stored = versions.read(spark, f"{out}/restricted/clean")
     # The roster leads from its id back to a name.
     released = stored.drop(*PERSONAL_COLUMNS, "roster_id")
-    write_by_case(released, f"{out}/delivery/clean")
-    write_by_case(stored.select("case_id", *PII_COLUMNS), f"{out}/restricted/pii")
+    write_by_case(released, f"{out}/delivery/clean", every)
+    write_by_case(stored.select("case_id", *PII_COLUMNS), f"{out}/restricted/pii", every)
+    for table in ("delivery/clean", "restricted/pii"):
+        versions.purge(spark, f"{out}/{table}", "case_id")  # nobody who withdrew stays in the files
     write_by_case(t.interviews(spark, root), f"{out}/restricted/raw")
     tables = {
         "numeric": d.numeric_table(stored, DELIVERY_NUMBERS),
@@ -145,7 +150,7 @@ def clean_and_deliver(spark: SparkSession, root: str, out: str | None = None) ->
     described = with_each(cases, "name", [n for n in released.columns if n != "case_id"])
     cb.completed_codebook(spark, root, described).write.mode("overwrite").parquet(
         f"{out}/delivery/codebook")
-    return read_by_case(spark, f"{out}/delivery/clean", released.schema)
+    return versions.read(spark, f"{out}/delivery/clean")
 
 
 def field_monitoring_table(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +258,7 @@ def cross_case_alignment(spark: SparkSession, root: str) -> DataFrame:
     # Case codebook names renamed to the library's, found by the English half
     # of the question text; they give a label to answers whose column name the
     # case's own codebook spells differently.
-    renames = cb.inferred_renames(spark, root, english_only=True)
+    renames = cb.inferred_renames(spark, root)
     book = t.table(spark, root, "codebook").filter(F.col("qtype") != "begin_group").select(
         "case_id", lower_trim("variable").alias("old_name"), "label", "entry_id")
     renamed_labels = renames.join(book, ["case_id", "old_name"]).groupBy("case_id", "new_name").agg(

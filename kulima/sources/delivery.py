@@ -1,8 +1,8 @@
 """Deliveries: raw, anonymised and personal-data tables per survey case.
 
-Each table is written partitioned by case_id with dynamic partition
-overwrite, so a rerun after a stop replaces exactly the cases it writes, each
-case at job commit, and never duplicates rows.  Personal columns are dropped
+Each table is a stored table with versions, in folders by case_id: a rerun
+after a stop replaces exactly the cases it writes, all at once, and never
+duplicates rows.  Personal columns are dropped
 from the anonymised table and written only to the restricted personal-data
 location.
 """
@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from kulima.functions import consent_given
 from kulima.operators.relational import with_each
+from kulima.sources import versions
 from kulima.sources.tables import PERSONAL_COLUMNS
 
 # Columns of the personal-data table, besides the case partition.
@@ -24,31 +24,11 @@ DELIVERY_TABLES = ("raw", "anonymised", "pii")
 
 
 def write_by_case(df: DataFrame, path: str, cases: DataFrame | None = None) -> None:
-    """Replace the cases of `df` and of `cases` (case_id) under `path` (one folder per case).
+    """Replace the cases of `df` and of `cases` (case_id) in the stored table at `path` (one folder per case).
 
-    A case of `cases` without rows in `df` gets one row that is NULL but for its
-    case, so nothing of what it held before stays stored; `read_by_case` leaves such rows out.
-
-    The rebalance hint shuffles rows by case and lets adaptive execution split
-    a large case over several tasks and merge small ones, so each case folder
-    gets a few files near the advisory partition size instead of one file per
-    task and case (or one task for a case holding a large share of rows)."""
-    if cases is not None:
-        gone = cases.select("case_id").distinct().join(df, "case_id", "left_anti")
-        df = df.unionByName(gone, allowMissingColumns=True)
-    (
-        df.hint("rebalance", "case_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("case_id")
-        .parquet(path)
-    )
-
-
-def read_by_case(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows that `write_by_case` stored, with their declared types (a case '007' stays text)."""
-    nullable = StructType([StructField(f.name, f.dataType) for f in schema])
-    return spark.read.schema(nullable).parquet(path).filter(F.col("submission_id").isNotNull())
+    Nothing stays of a case of `cases` without rows in `df`.  All cases change
+    at once, when the table's new version is written."""
+    versions.put(df, path, "case_id", gone=cases, by="case_id")
 
 
 def delivery_tables(interviews: DataFrame) -> dict[str, DataFrame]:
@@ -71,9 +51,11 @@ def write_delivery(spark: SparkSession, interviews: DataFrame, root: str, restri
     tables = delivery_tables(interviews)
     for name, df in tables.items():
         write_by_case(df, paths[name], interviews)
+        if name != "raw":
+            versions.purge(spark, paths[name], "case_id")  # nobody who withdrew stays in the files
     counts = None
     for name in DELIVERY_TABLES:
-        c = read_by_case(spark, paths[name], tables[name].schema).groupBy("case_id").agg(F.count(F.lit(1)).alias("rows_written"))
+        c = versions.read(spark, paths[name]).groupBy("case_id").agg(F.count(F.lit(1)).alias("rows_written"))
         c = c.withColumn("table_name", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
     cases = interviews.select("case_id").distinct()

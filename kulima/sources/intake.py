@@ -2,9 +2,9 @@
 
 Rows are read with the declared schema (no inference).  A row is valid when
 its case exists in the case table and its form instance id is not blank;
-invalid rows go to a quarantine table with the reason, valid rows are written
-partitioned by case with dynamic overwrite, so a rerun replaces its cases and
-never duplicates them.
+invalid rows go to a quarantine table with the reason, valid rows to a stored
+table with a folder per case, so a rerun replaces its cases, also those without
+valid rows now, and never duplicates them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kulima.functions import consent_given, utc_date
-from kulima.sources.delivery import read_by_case, write_by_case
+from kulima.sources import versions
+from kulima.sources.delivery import write_by_case
 from kulima.sources.tables import read_table
 
 
@@ -37,7 +38,7 @@ def intake(spark: SparkSession, source_root: str, out: str) -> DataFrame:
     try:
         checked.filter(F.col("reason").isNotNull()).drop("field_end").write.mode("overwrite").parquet(f"{out}/quarantine")
         valid = checked.filter(F.col("reason").isNull()).drop("reason", "field_end")
-        write_by_case(valid, f"{out}/valid")
+        write_by_case(valid, f"{out}/valid", checked)
     finally:
         checked.unpersist()
-    return read_by_case(spark, f"{out}/valid", valid.schema)
+    return versions.read(spark, f"{out}/valid")

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kulima.sources import versions
 from kulima.sources.tables import SCHEMAS
-from kulima.streaming.upsert import read_table, upsert_batch
 
 
 def latest_per_uuid(interviews: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def run_latest_submissions(spark: SparkSession, arrivals: str, table: str, check
         latest_per_uuid(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, table, "uuid"))
+        .foreachBatch(lambda df, batch_id: versions.put(df, table, "uuid"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_table(spark, table).select("uuid", "submission_id", "case_id", "submitted_at", "n_submissions")
+    return versions.read(spark, table).select("uuid", "submission_id", "case_id", "submitted_at", "n_submissions")

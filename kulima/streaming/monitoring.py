@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kulima.functions import no_codes, zero_if_null
+from kulima.sources import versions
 from kulima.sources.tables import SCHEMAS
-from kulima.streaming.upsert import read_table, upsert_batch
 
 
 def harvest_totals(rows: DataFrame) -> DataFrame:
@@ -44,10 +44,10 @@ def run_harvest_totals(spark: SparkSession, arrivals: str, table: str, checkpoin
         harvest_totals(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, table, "submission_id"))
+        .foreachBatch(lambda df, batch_id: versions.put(df, table, "submission_id"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_table(spark, table).select("submission_id", "n_rows", "qty_produced_sum", "qty_sold_sum",
+    return versions.read(spark, table).select("submission_id", "n_rows", "qty_produced_sum", "qty_sold_sum",
                                            "last_recorded_at")

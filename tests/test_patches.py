@@ -29,7 +29,7 @@ def _fmt(v):
 def expected(root: str) -> pd.DataFrame:
     iv = pd.read_parquet(os.path.join(root, "interviews.parquet"))
     co = pd.read_parquet(os.path.join(root, "corrections.parquet"))
-    co = co[co["column_name"].isin(patches.PATCHABLE) & co["op"].isin(patches.OPS)]
+    co = co[(co["op"] == "drop") | co["column_name"].isin(patches.PATCHABLE)]  # a drop counts whatever column it names
     co = co.sort_values(["entered_at", "correction_id"])
     rows = {r["submission_id"]: dict(r) for r in iv.to_dict("records")}
     dropped = set()

@@ -10,7 +10,8 @@ from kulima.functions import text
 from kulima.plans.describe import describe_numbers
 from kulima.plans.indicators import harvest_totals
 from kulima.plans.patches import merge_corrections
-from kulima.sources.delivery import read_by_case, write_by_case, write_delivery
+from kulima.sources import versions
+from kulima.sources.delivery import write_by_case, write_delivery
 from kulima.sources.tables import SCHEMAS
 
 
@@ -58,7 +59,7 @@ def test_withdrawn_consent_leaves_no_personal_data(spark, scratch_dir):
     manifest = write_delivery(spark, interviews(spark, [(1, "007137", "no")]), out)
     counts = {(r["case_id"], r["table_name"]): r["rows_written"] for r in manifest.collect()}
     assert counts == {("007137", "raw"): 1, ("007137", "anonymised"): 0, ("007137", "pii"): 0}
-    stored = spark.read.option("spark.sql.sources.partitionColumnTypeInference.enabled", "false").parquet(f"{out}_restricted/pii")
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}_restricted/pii/parts")
     assert [r["farmer_name"] for r in stored.collect() if r["farmer_name"]] == ["A"]  # the other case's
 
 
@@ -70,7 +71,7 @@ def test_case_with_every_interview_dropped_is_gone(spark, scratch_dir):
     schema = SCHEMAS["corrections"]
     rows = [tuple(p[columns[n]] if n in columns else "007137" for n in schema.names) for p in patch]
     merge_corrections(spark, spark.createDataFrame(rows, schema), store)
-    left = read_by_case(spark, store, SCHEMAS["interviews"]).collect()
+    left = versions.read(spark, store).collect()
     assert [(r["submission_id"], r["case_id"]) for r in left] == [(2, "b")]
 
 
