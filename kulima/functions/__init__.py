@@ -4,7 +4,6 @@ from kulima.functions.text import (
     ALL_FARMERS,
     all_digits,
     blank_to_null,
-    calling_code,
     consent_given,
     first_number,
     gender_group,

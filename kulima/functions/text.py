@@ -11,18 +11,6 @@ from pyspark.sql import functions as F
 
 from kulima.functions.values import col_of
 
-# Country calling codes (ITU-T E.164) of the countries the survey cases run in.
-COUNTRY_CALLING_CODES = {
-    "Kenya": "254",
-    "Tanzania": "255",
-    "Uganda": "256",
-    "Ghana": "233",
-    "Nigeria": "234",
-    "Ethiopia": "251",
-    "Rwanda": "250",
-    "Cote d'Ivoire": "225",
-}
-
 # Answers of the consent question that count as consent, after lower/trim.
 CONSENT_YES = "yes"
 
@@ -143,14 +131,6 @@ def parse_dmy(c: Column | str) -> Column:
     return F.when(year != "", F.try_to_date(iso, "yyyy-MM-dd"))
 
 
-def calling_code(country: Column | str) -> Column:
-    """Country calling code digits for a country name (NULL when unknown)."""
-    pairs = []
-    for k, v in COUNTRY_CALLING_CODES.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.try_element_at(F.create_map(*pairs), col_of(country))
-
-
 def _phone_digits(c: Column | str) -> Column:
     s = F.regexp_replace(col_of(c), r"\.0$", "")
     return F.regexp_replace(s, r"[^0-9]", "")
@@ -158,7 +138,7 @@ def _phone_digits(c: Column | str) -> Column:
 
 def _without_country_code(d: Column, cc: Column) -> Column:
     has_cc = (F.length(d) == 12) & F.coalesce(d.startswith(cc), F.lit(False))
-    return F.when(has_cc, F.substring(d, 4, 100)).otherwise(d)
+    return F.when(has_cc, F.substr(d, F.length(cc) + 1)).otherwise(d)
 
 
 def phone_key(c: Column | str, cc: Column | str) -> Column:

@@ -562,18 +562,15 @@ SELECT submission_id,
 FROM c
 """
 
-_CODES = "(VALUES ('Kenya', '254'), ('Tanzania', '255'), ('Uganda', '256'), ('Ghana', '233'), ('Nigeria', '234'), " \
-         "('Ethiopia', '251'), ('Rwanda', '250'), ('Cote d''Ivoire', '225')) AS cc(country, code)"
-
 NORMALIZED_PHONES_SQL = f"""
 WITH p AS (
   SELECT 'interview' AS source, submission_id AS id, case_id, phone FROM interviews
   UNION ALL SELECT 'roster', roster_id, case_id, phone FROM farmer_roster
 ), d AS (
   SELECT source, id, phone, regexp_replace(regexp_replace(phone, '\\.0$', ''), '[^0-9]', '', 'g') AS d, k.code
-  FROM p LEFT JOIN (SELECT case_id, code FROM survey_cases LEFT JOIN {_CODES} USING (country)) k USING (case_id)
+  FROM p LEFT JOIN (SELECT case_id, code FROM survey_cases LEFT JOIN (SELECT country, regexp_replace(calling_code, '[^0-9]', '', 'g') AS code FROM calling_codes) USING (country)) k USING (case_id)
 ), n AS (
-  SELECT source, id, phone, CASE WHEN length(d) = 12 AND starts_with(d, code) THEN substr(d, 4) ELSE d END AS n FROM d
+  SELECT source, id, phone, CASE WHEN length(d) = 12 AND starts_with(d, code) THEN substr(d, length(code) + 1) ELSE d END AS n FROM d
 )
 SELECT source, id, phone,
   CASE WHEN length(n) = 9 THEN '0' || n WHEN length(n) = 10 AND starts_with(n, '0') THEN n END AS phone_norm

@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kulima.functions import calling_code, name_key, phone_key
-from kulima.functions.text import COUNTRY_CALLING_CODES
+from kulima.functions import name_key, phone_key
+from kulima.operators.groups import linked_groups
 from kulima.plans import _tables as t
 
 
 def with_case_calling_code(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
-    """`df` with `_cc`, the calling code of its case's country (survey_cases is
-    one row per case and is broadcast after a size check)."""
-    codes = t.cases(spark, root).select("case_id", calling_code("country").alias("_cc"))
+    """`df` with `_cc`, the digits of the calling code of its case's country."""
+    countries = t.table(spark, root, "calling_codes").select(
+        "country", F.regexp_replace("calling_code", "[^0-9]", "").alias("_cc"))
+    codes = t.cases(spark, root).select("case_id", "country").join(countries, "country", "left").drop("country")
     return df.join(codes, "case_id", "left")
 
 
@@ -75,10 +76,24 @@ def recovered_submission_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL: the same results stated independently, for the tests.  The
-# calling codes are the same values as functions.text.COUNTRY_CALLING_CODES.
+def roster_people(spark: SparkSession, root: str) -> DataFrame:
+    """Roster rows of one case that are the same person: they share a phone or a
+    name, or are chained through rows that do.  person_id is the person's smallest roster_id."""
+    roster = keyed_phones(spark, root, t.table(spark, root, "farmer_roster").select("roster_id", "case_id", "phone", "farmer_name"))
+    keyed = roster.select(
+        "roster_id", "case_id",
+        F.when(F.col("phone_key").isNotNull(), F.struct("case_id", "phone_key")).cast("string").alias("_phone"),
+        F.when(name_key("farmer_name").isNotNull(), F.struct("case_id", name_key("farmer_name"))).cast("string").alias("_name"),
+    )
+    person = linked_groups(keyed, "roster_id", ["_phone", "_name"], out="person_id").withColumnRenamed("id", "roster_id")
+    rows = person.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    cases = roster.select("roster_id", "case_id")
+    return cases.join(person, "roster_id").join(rows, "person_id").select("roster_id", "case_id", "person_id", "n_rows")
+
 
-_CODES = "(VALUES " + ", ".join(f"('{k.replace(chr(39), chr(39) * 2)}', '{v}')" for k, v in COUNTRY_CALLING_CODES.items()) + ") AS cc(country, code)"
+# Reference SQL: the same results stated independently, for the tests.
+
+_CODES = "(SELECT country, regexp_replace(calling_code, '[^0-9]', '', 'g') AS code FROM calling_codes)"
 
 
 def _phone_digits_sql(col: str) -> str:
@@ -87,7 +102,7 @@ def _phone_digits_sql(col: str) -> str:
 
 def _national_sql(col: str) -> str:
     d = _phone_digits_sql(col)
-    return f"(CASE WHEN length({d}) = 12 AND starts_with({d}, k.code) THEN substr({d}, 4) ELSE {d} END)"
+    return f"(CASE WHEN length({d}) = 12 AND starts_with({d}, k.code) THEN substr({d}, length(k.code) + 1) ELSE {d} END)"
 
 
 def _phone_key_sql(col: str) -> str:
@@ -125,3 +140,13 @@ SELECT row_index, coalesce(n, 0) AS candidates, CASE WHEN n = 1 THEN id END AS r
        coalesce(n, 0) > 1 AS ambiguous
 FROM o LEFT JOIN c ON o.submission_uuid = c.uuid
 """
+
+ROSTER_PEOPLE_SQL = f"""
+WITH RECURSIVE r AS (SELECT roster_id, r.case_id, {_phone_key_sql("phone")} AS pk,
+             nullif(regexp_replace(lower(trim(farmer_name)), '\\s+', ' ', 'g'), '') AS nk
+      FROM farmer_roster r LEFT JOIN {_CASE_CODES} USING (case_id)),
+link AS (SELECT a.roster_id AS a, b.roster_id AS b FROM r a JOIN r b ON a.case_id = b.case_id AND (a.pk = b.pk OR a.nk = b.nk)),
+reach(a, b) AS (SELECT roster_id, roster_id FROM r UNION SELECT reach.a, link.b FROM reach JOIN link ON reach.b = link.a),
+p AS (SELECT a AS roster_id, min(b) AS person_id, count(*) AS n_rows FROM reach GROUP BY a)
+SELECT roster_id, case_id, person_id, n_rows FROM r JOIN p USING (roster_id)
+"""

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from kulima.functions import gender_group, lower_trim, name_key
 from kulima.operators.ranking import group_positions, hash_bucket
 from kulima.plans import _tables as t
-from kulima.plans.linking import keyed_phones
+from kulima.plans.linking import keyed_phones, roster_cascade_match
 from kulima.session import run_dir, work_dir
 
 DEFAULT_SEED = 20240601
@@ -209,3 +209,49 @@ def panel_link_and_top_up(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(f"{out}/recurring").unionByName(spark.read.parquet(f"{out}/top_up")).select(
         "roster_id", "case_id", "stratum_gender", "recurring"
     )
+
+
+def stratum_of(region="region", gender="gender") -> Column:
+    """Region and gender without case, outer white space and short forms; NULL when either is."""
+    g = lower_trim(gender)
+    g = F.when(g == "m", "male").when(g == "f", "female").otherwise(g)
+    both = lower_trim(region).isNotNull() & g.isNotNull()
+    return F.when(both, F.struct(lower_trim(region).alias("region"), g.alias("gender")))
+
+
+def quotas_by_stratum(spark: SparkSession, root: str) -> DataFrame:
+    """(case_id, stratum, quota): the summed quotas of each stratum, NULL as 0."""
+    quotas = t.table(spark, root, "sample_quotas").select("case_id", stratum_of().alias("stratum"), "quota")
+    return quotas.where(F.col("stratum").isNotNull()).groupBy("case_id", "stratum").agg(
+        F.coalesce(F.sum("quota"), F.lit(0)).alias("quota"))
+
+
+def draw_quotas(pool: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+    """Exactly min(quota, rows) rows of each (case_id, stratum) of `pool` (with roster_id), without replacement.
+
+    Rows are numbered in the seed's order within ordered parts of a stratum, so no task holds a whole one."""
+    open_strata = pool.join(quotas.where("quota > 0"), ["case_id", "stratum"])
+    ranked = group_positions(open_strata.withColumn("_h", draw_key(seed, "roster_id")), ["case_id", "stratum"],
+                             ["_h", "roster_id"], hash_bucket("_h"), out="_place")
+    return ranked.where(F.col("_place") <= F.col("quota")).drop("_h", "_place", "quota")
+
+
+def next_round_sample(spark: SparkSession, root: str, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Farmers for the next survey round: all that were interviewed before, and new
+    ones drawn up to the quota of their region and gender.
+
+    Writes under `out` (a new folder of the work folder by default) the sample,
+    the whole roster with its matches, and the strata that have fewer new farmers than their quota."""
+    out = out or run_dir(spark, "next_round_sample")
+    roster = t.table(spark, root, "farmer_roster").join(roster_cascade_match(spark, root), "roster_id")
+    roster.write.mode("overwrite").parquet(f"{out}/roster")
+    rows = spark.read.parquet(f"{out}/roster").select(
+        "roster_id", "case_id", "region", "gender", stratum_of().alias("stratum"), F.col("match").isNotNull().alias("recurring"))
+    quotas, pool = quotas_by_stratum(spark, root), rows.where("not recurring")
+    sample = rows.where("recurring").unionByName(draw_quotas(pool, quotas, seed)).drop("stratum")
+    sample.write.mode("overwrite").parquet(f"{out}/sample")
+    there = pool.groupBy("case_id", "stratum").agg(F.count(F.lit(1)).alias("available"))
+    short = quotas.join(there, ["case_id", "stratum"], "left").withColumn("available", F.coalesce("available", F.lit(0)))
+    short.where("available < quota").select("case_id", "stratum.*", "quota", "available").write.mode("overwrite").parquet(
+        f"{out}/short_strata")
+    return spark.read.parquet(f"{out}/sample").select("roster_id", "case_id", "region", "gender", "recurring")

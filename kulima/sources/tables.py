@@ -13,6 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -96,12 +97,17 @@ SCHEMAS: dict[str, StructType] = {
         ("benchmark_month", D), ("ref_equiv", D), ("potential_yield", D), ("field_start", DT),
         ("field_end", DT),
     ),
+    "calling_codes": _schema(("country", S), ("calling_code", S)),
+    "variable_registry": _schema(
+        ("registry_id", L), ("variable", S), ("source", S), ("label", S), ("qtype", S), ("required", BooleanType()),
+    ),
+    "sample_quotas": _schema(("quota_id", L), ("case_id", S), ("region", S), ("gender", S), ("quota", L)),
 }
 
 # Tables that do not grow with the number of interviews: one form, one choice
 # list set and one row per survey case.  Spark broadcasts them in joins from
 # their file size.
-FIXED_TABLES = ("codebook", "choice_lists", "survey_cases")
+FIXED_TABLES = ("codebook", "choice_lists", "survey_cases", "calling_codes", "variable_registry", "sample_quotas")
 
 # Columns of the interview table that identify a person or a place precisely.
 PERSONAL_COLUMNS = ("farmer_name", "phone", "enumerator", "village", "district", "latitude", "longitude", "uuid")

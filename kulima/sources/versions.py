@@ -76,7 +76,8 @@ def _rows(spark: SparkSession, table: str, manifest: dict) -> DataFrame:
             named = later.select(F.col(key).alias("_named"))
             rows = rows.join(named, F.col(key).eqNullSafe(F.col("_named")), "left_anti")
         whole = rows if whole is None else whole.unionByName(rows)
-    return whole.where(F.col(GONE).isNull()).drop(GONE)
+    # Columns that name folders come last from the files.
+    return whole.where(F.col(GONE).isNull()).select(*stored.names[:-1])
 
 
 def exists(spark: SparkSession, table: str) -> bool:
