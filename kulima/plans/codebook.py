@@ -165,6 +165,41 @@ def interview_columns(spark: SparkSession, root: str) -> DataFrame:
     return with_each(cases, "name", names)
 
 
+def required_variables(registry: DataFrame) -> list[str]:
+    """The variables that a dashboard needs from the survey itself: marked required
+    and calculated by no source.  The registry is a fixed table of names."""
+    per_name = registry.groupBy(lower_trim("variable").alias("name")).agg(
+        F.max("required").alias("required"), F.max(F.col("source") == "calculated").alias("calculated"))
+    return sorted(r["name"] for r in per_name.where("required and not calculated").collect())
+
+
+def missing_required_variables(spark: SparkSession, root: str) -> DataFrame:
+    """Per case, required variables that the interviews have no column for or no answer to,
+    or that its codebook has no question for, with the number of cases that share the gap.
+
+    The answers of all variables are counted in one scan of the interviews."""
+    names = required_variables(t.table(spark, root, "variable_registry"))
+    interviews = t.interviews(spark, root)
+    columns = {c.lower(): c for c in interviews.columns}
+
+    def filled(name: str) -> Column:
+        if name not in columns:
+            return F.lit(None).cast("long")
+        column = F.col(columns[name])
+        return F.count(F.when(F.trim(column.cast("string")) != "", 1))
+
+    counts = interviews.groupBy("case_id").agg(
+        F.array(*[F.struct(F.lit(n).alias("variable"), filled(n).alias("answers")) for n in names]).alias("_all"))
+    each = counts.select("case_id", F.inline("_all"))
+    asked = codebook_entries(spark, root).select("case_id", F.col("name").alias("variable"), F.lit(True).alias("asked")).distinct()
+    problem = (
+        F.when(F.col("answers").isNull(), "no column").when(F.col("answers") == 0, "no answers").when(F.col("asked").isNull(), "no question")
+    )
+    gaps = each.join(asked, ["case_id", "variable"], "left").select("case_id", "variable", problem.alias("problem")).where("problem is not null")
+    shared = gaps.groupBy("variable", "problem").agg(F.count(F.lit(1)).alias("n_cases"))
+    return gaps.join(shared, ["variable", "problem"]).select("case_id", "variable", "problem", "n_cases")
+
+
 def codebook_entries(spark: SparkSession, root: str) -> DataFrame:
     cb = t.table(spark, root, "codebook").filter(~F.col("qtype").isin(*STRUCTURE_TYPES))
     return cb.select("case_id", lower_trim("variable").alias("name")).distinct()
@@ -359,3 +394,20 @@ FROM farmer_roster
 UNION ALL
 SELECT 'interview', submission_id, case_id, farmer_name, phone, gender, region, village, NULL FROM interviews
 """
+
+_INTERVIEW_NAMES = SCHEMAS["interviews"].names
+
+MISSING_REQUIRED_VARIABLES_SQL = f"""
+WITH req AS (SELECT lower(trim(variable)) AS variable FROM variable_registry GROUP BY 1
+             HAVING bool_or(required) AND NOT bool_or(source = 'calculated')),
+cols AS (SELECT * FROM (VALUES {", ".join(f"('{n}')" for n in _INTERVIEW_NAMES)}) AS v(variable)),
+answered AS (SELECT DISTINCT case_id, variable FROM (
+    {" UNION ALL ".join(f"SELECT case_id, '{n}' AS variable FROM interviews WHERE trim(CAST({n} AS VARCHAR)) <> ''" for n in _INTERVIEW_NAMES)})),
+asked AS (SELECT DISTINCT case_id, lower(trim(variable)) AS variable FROM codebook
+          WHERE qtype NOT IN ('note', 'begin_group', 'end_group')),
+gap AS (SELECT c.case_id, r.variable, CASE WHEN r.variable NOT IN (FROM cols) THEN 'no column'
+          WHEN (c.case_id, r.variable) NOT IN (SELECT (case_id, variable) FROM answered) THEN 'no answers'
+          WHEN (c.case_id, r.variable) NOT IN (SELECT (case_id, variable) FROM asked) THEN 'no question' END AS problem
+        FROM (SELECT DISTINCT case_id FROM interviews) c CROSS JOIN req r)
+SELECT case_id, variable, problem, count(*) OVER (PARTITION BY variable, problem) AS n_cases FROM gap WHERE problem IS NOT NULL
+"""

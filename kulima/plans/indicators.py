@@ -34,6 +34,7 @@ from kulima.functions import (
 )
 from kulima.functions.text import gps_text as gps_column
 from kulima.functions.units import ACRES_PER_HECTARE
+from kulima.operators.relational import keep_first
 from kulima.plans import _sql as s
 from kulima.plans import _tables as t
 from kulima.plans.linking import with_case_calling_code
@@ -178,6 +179,73 @@ def quantities_kg(spark: SparkSession, root: str) -> DataFrame:
     return h.select("row_index", *[kg_of(q, u).alias(f"{name}_kg") for name, q, u in QUANTITIES])
 
 
+BUNCH_UNITS = ("bunches", "bunch", "number of bunches")
+# Kilograms of a bunch of palm fruit: (tree age in years from which it holds, weight).
+BUNCH_WEIGHTS = ((0, 12.84), (10, 15.37), (15, 16.79), (20, 16.54), (25, 15.28))
+
+
+def weight_by_age(age: Column, weights=BUNCH_WEIGHTS) -> Column:
+    """The weight of the last band that `age` reaches; 0 without an age or below the first band."""
+    bands = F.array(*[F.struct(F.lit(float(start)).alias("start"), F.lit(w).alias("weight")) for start, w in weights])
+    return F.aggregate(bands, F.lit(0.0), lambda found, band: F.when(age >= band["start"], band["weight"]).otherwise(found))
+
+
+def palm_bunch_quantities(spark: SparkSession, root: str, weights=BUNCH_WEIGHTS) -> DataFrame:
+    """Kilograms produced and sold of palm-oil harvests, counted in bunches or weighed."""
+    palm = t.cases(spark, root).where(F.col("crop") == "palm oil").select("case_id")
+    rows = t.harvest(spark, root).join(palm, "case_id", "left_semi")
+    bunch = weight_by_age(no_codes("tree_age"), weights)
+
+    def kilograms(qty: str, unit: str) -> Column:
+        factor = F.when(lower_trim(unit).isin(*BUNCH_UNITS), bunch).otherwise(kg_factor(unit))
+        return zero_if_null(no_codes(qty) * factor)
+
+    return rows.select("row_index", "submission_id", kilograms("qty_produced", "unit_produced").alias("produced_kg"),
+                       kilograms("qty_sold", "unit_sold").alias("sold_kg"))
+
+
+PIECE_UNITS = ("piece", "pieces", "per piece", "per net")
+
+
+def piece_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per submission, what was produced, sold and earned by the piece and by weight.
+
+    A row sold in pieces and priced by weight, or the other way round, brings no revenue."""
+    def in_pieces(unit: str) -> Column:
+        return F.coalesce(lower_trim(unit).isin(*PIECE_UNITS), F.lit(False))
+
+    def pieces(qty: str, unit: str) -> Column:
+        return F.when(in_pieces(unit), zero_if_null(no_codes(qty))).otherwise(0.0)
+
+    by_piece = in_pieces("price_unit") | (F.trim(F.coalesce("price_unit", F.lit(""))) == "")
+    earned = F.when(in_pieces("unit_sold") & by_piece, zero_if_null(no_codes("qty_sold") * no_codes("price"))).otherwise(0.0)
+    sums = t.linked_harvest(spark, root, HARVEST_VALUE_COLUMNS).groupBy("submission_id").agg(
+        F.sum(pieces("qty_produced", "unit_produced")).alias("produced_pieces"),
+        F.sum(kg_of("qty_produced", "unit_produced")).alias("produced_kg"),
+        F.sum(pieces("qty_sold", "unit_sold")).alias("sold_pieces"),
+        F.sum(kg_of("qty_sold", "unit_sold")).alias("sold_kg"),
+        F.sum(earned).alias("revenue_pieces"),
+        F.sum(row_value("qty_sold", "unit_sold")).alias("revenue_kg"),
+    )
+    return sums.withColumn("revenue", F.col("revenue_pieces") + F.col("revenue_kg"))
+
+
+def season_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Per submission and season, sales less input costs; a season entered twice counts by its first row."""
+    def once(rows: DataFrame) -> DataFrame:
+        seasons = rows.withColumn("season", season_std("season")).where(F.col("season").isNotNull() & F.col("submission_id").isNotNull())
+        return keep_first(seasons, ["submission_id", "season"], ["repeat_no", "row_index"])
+
+    harvest = once(t.linked_harvest(spark, root, (*HARVEST_VALUE_COLUMNS, "season"))).select(
+        "submission_id", "season", kg_of("qty_produced", "unit_produced").alias("produced_kg"),
+        kg_of("qty_sold", "unit_sold").alias("sold_kg"), row_value("qty_sold", "unit_sold").alias("revenue"))
+    spent = once(t.inputs(spark, root, ("submission_id", "repeat_no", "season", *INPUT_PARTS))).select(
+        "submission_id", "season", sum_zero(*[no_codes(c) for c in INPUT_PARTS]).alias("inputs"))
+    both = harvest.join(spent, ["submission_id", "season"], "full")
+    parts = [zero_if_null(c).alias(c) for c in ("produced_kg", "sold_kg", "revenue", "inputs")]
+    return both.select("submission_id", "season", *parts).withColumn("margin", F.col("revenue") - F.col("inputs"))
+
+
 def price_kg() -> Column:
     """Price per kilogram; undefined without sales or with an unknown price unit."""
     f = kg_factor("price_unit")
@@ -822,3 +890,48 @@ def practice_theme_scores(themes: dict[str, tuple[str, ...]], col: str = "practi
         total = n if total is None else total + n
     out["practices_total"] = total if total is not None else F.lit(0)
     return out
+
+
+PALM_BUNCH_QUANTITIES_SQL = f"""
+WITH h AS (SELECT *, CASE WHEN {s.nc("tree_age")} < 0 THEN 0 WHEN tree_age < 10 THEN 12.84 WHEN tree_age < 15 THEN 15.37
+             WHEN tree_age < 20 THEN 16.79 WHEN tree_age < 25 THEN 16.54 WHEN {s.nc("tree_age")} >= 25 THEN 15.28 ELSE 0 END AS bunch
+           FROM {s.distinct_rows("harvest_rows")} WHERE case_id IN (SELECT case_id FROM survey_cases WHERE crop = 'palm oil'))
+SELECT row_index, submission_id, {", ".join(
+    f"coalesce({s.nc(f'qty_{k}')} * CASE WHEN lower(trim(unit_{k})) IN ('bunches', 'bunch', 'number of bunches') "
+    f"THEN bunch ELSE {s.kg_factor(f'unit_{k}')} END, 0) AS {k}_kg" for k in ("produced", "sold"))}
+FROM h
+"""
+
+_PIECES = "('piece', 'pieces', 'per piece', 'per net')"
+_ROW_REVENUE = (
+    f"coalesce(CASE WHEN {s.kg_factor('unit_sold')} <> 0 AND {s.kg_factor('price_unit')} <> 0 THEN {s.nc('qty_sold')} * "
+    f"{s.kg_factor('unit_sold')} * {s.nc('price')} / {s.kg_factor('price_unit')} END, 0)"
+)
+
+PIECE_SALES_SQL = f"""
+WITH h AS (SELECT submission_id, {", ".join(
+    f"CASE WHEN lower(trim(unit_{k})) IN {_PIECES} THEN coalesce({s.nc(f'qty_{k}')}, 0) ELSE 0 END AS {k}_pieces, "
+    f"coalesce({s.nc(f'qty_{k}')} * {s.kg_factor(f'unit_{k}')}, 0) AS {k}_kg" for k in ("produced", "sold"))},
+    CASE WHEN lower(trim(unit_sold)) IN {_PIECES} AND (lower(trim(price_unit)) IN {_PIECES} OR coalesce(trim(price_unit), '') = '')
+         THEN coalesce({s.nc("qty_sold")} * {s.nc("price")}, 0) ELSE 0 END AS revenue_pieces, {_ROW_REVENUE} AS revenue_kg
+  FROM {s.distinct_rows("harvest_rows")} WHERE submission_id IS NOT NULL)
+SELECT submission_id, sum(produced_pieces) AS produced_pieces, sum(produced_kg) AS produced_kg, sum(sold_pieces) AS sold_pieces,
+  sum(sold_kg) AS sold_kg, sum(revenue_pieces) AS revenue_pieces, sum(revenue_kg) AS revenue_kg,
+  sum(revenue_pieces) + sum(revenue_kg) AS revenue
+FROM h GROUP BY submission_id
+"""
+
+_FIRST_OF_SEASON = "QUALIFY row_number() OVER (PARTITION BY submission_id, {season} ORDER BY repeat_no, row_index) = 1"
+
+SEASON_MARGINS_SQL = f"""
+WITH h AS (SELECT submission_id, {s.season()} AS std, coalesce({s.nc("qty_produced")} * {s.kg_factor("unit_produced")}, 0) AS produced_kg,
+             coalesce({s.nc("qty_sold")} * {s.kg_factor("unit_sold")}, 0) AS sold_kg, {_ROW_REVENUE} AS revenue
+           FROM {s.distinct_rows("harvest_rows")} WHERE submission_id IS NOT NULL AND {s.season()} IS NOT NULL
+           {_FIRST_OF_SEASON.format(season=s.season())}),
+i AS (SELECT submission_id, {s.season()} AS std, {" + ".join(s.z(s.nc(c)) for c in INPUT_PARTS)} AS inputs
+      FROM {s.distinct_rows("input_rows")} WHERE submission_id IS NOT NULL AND {s.season()} IS NOT NULL
+      {_FIRST_OF_SEASON.format(season=s.season())})
+SELECT submission_id, std AS season, coalesce(produced_kg, 0) AS produced_kg, coalesce(sold_kg, 0) AS sold_kg,
+  coalesce(revenue, 0) AS revenue, coalesce(inputs, 0) AS inputs, coalesce(revenue, 0) - coalesce(inputs, 0) AS margin
+FROM h FULL JOIN i USING (submission_id, std)
+"""

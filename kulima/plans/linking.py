@@ -76,6 +76,29 @@ def recovered_submission_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reattached_harvest_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Harvest rows without a parent id whose form was submitted several times, with the interview they fit.
+
+    An interview fits when its case agrees, it was submitted before the row was
+    recorded and it has no row of that repeat number yet; the latest one gets the row,
+    unless several are equally late."""
+    harvest = t.table(spark, root, "harvest_rows")
+    lost = harvest.where(F.col("submission_id").isNull()).select(
+        "row_index", "case_id", "repeat_no", "recorded_at", F.col("submission_uuid").alias("uuid")).distinct()
+    taken = harvest.where(F.col("submission_id").isNotNull()).select("submission_id", "repeat_no").distinct().withColumn("taken", F.lit(True))
+    forms = t.interviews(spark, root).select("uuid", "submission_id", F.col("case_id").alias("of_case"), "submitted_at")
+    pairs = lost.join(forms, "uuid").join(taken, ["submission_id", "repeat_no"], "left")
+    fits = (F.col("case_id") == F.col("of_case")) & (F.col("submitted_at") <= F.col("recorded_at")) & F.col("taken").isNull()
+    # One row per time of submission first, so that equally late interviews are seen.
+    at_once = pairs.groupBy("row_index", "submitted_at").agg(
+        F.count(F.lit(1)).alias("forms"), F.count(F.when(fits, 1)).alias("fit"), F.min(F.when(fits, F.col("submission_id"))).alias("id"))
+    latest = F.max(F.when(F.col("fit") > 0, F.struct("submitted_at", "fit", "id"))).alias("latest")
+    rows = at_once.groupBy("row_index").agg(F.sum("forms").alias("forms"), F.sum("fit").alias("n_fit"), latest).where("forms > 1")
+    attached = F.when(F.col("latest.fit") == 1, F.col("latest.id"))
+    status = F.when(attached.isNotNull(), "attached").when(F.col("n_fit") == 0, "none fits").otherwise("ambiguous")
+    return rows.select("row_index", "n_fit", attached.alias("attached_id"), status.alias("status"))
+
+
 def roster_people(spark: SparkSession, root: str) -> DataFrame:
     """Roster rows of one case that are the same person: they share a phone or a
     name, or are chained through rows that do.  person_id is the person's smallest roster_id."""
@@ -150,3 +173,17 @@ reach(a, b) AS (SELECT roster_id, roster_id FROM r UNION SELECT reach.a, link.b
 p AS (SELECT a AS roster_id, min(b) AS person_id, count(*) AS n_rows FROM reach GROUP BY a)
 SELECT roster_id, case_id, person_id, n_rows FROM r JOIN p USING (roster_id)
 """
+
+REATTACHED_HARVEST_ROWS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM harvest_rows WHERE submission_id IS NULL
+           AND submission_uuid IN (SELECT uuid FROM interviews GROUP BY uuid HAVING count(*) > 1)),
+f AS (SELECT o.row_index, i.submission_id, i.submitted_at,
+        rank() OVER (PARTITION BY o.row_index ORDER BY i.submitted_at DESC) AS place
+      FROM o JOIN interviews i ON i.uuid = o.submission_uuid AND i.case_id = o.case_id AND i.submitted_at <= o.recorded_at
+      WHERE NOT EXISTS (FROM harvest_rows h WHERE h.submission_id = i.submission_id AND h.repeat_no = o.repeat_no)),
+g AS (SELECT row_index, count(*) AS n_fit, count(*) FILTER (WHERE place = 1) AS last, min(submission_id) FILTER (WHERE place = 1) AS id
+      FROM f GROUP BY 1)
+SELECT row_index, coalesce(n_fit, 0) AS n_fit, CASE WHEN last = 1 THEN id END AS attached_id,
+  CASE WHEN last = 1 THEN 'attached' WHEN n_fit IS NULL THEN 'none fits' ELSE 'ambiguous' END AS status
+FROM (SELECT row_index FROM o) LEFT JOIN g USING (row_index)
+"""

@@ -20,6 +20,7 @@ from kulima.plans import _tables as t
 from kulima.session import run_dir
 from kulima.sources import versions
 from kulima.sources.delivery import write_by_case
+from kulima.sources.tables import SCHEMAS
 
 # Interview cells the field team may patch, with the operations allowed.
 PATCHABLE = ("farm_size_raw", "crop_area", "gender", "hh_size", "livestock_income", "consent")
@@ -109,3 +110,52 @@ def corrections_merge(spark: SparkSession, root: str, store: str | None = None)
     write_by_case(t.interviews(spark, root), store)
     merged = merge_corrections(spark, t.table(spark, root, "corrections"), store)
     return merged.select("submission_id", *PATCHABLE)
+
+
+HARVEST_PATCHABLE = {"qty_sold": "double", "price": "double", "unit_sold": "string"}
+
+
+def _harvest_kind(name: str) -> str | None:
+    kind = SCHEMAS["harvest_rows"][name].dataType
+    return "double" if isinstance(kind, NumericType) else "string" if kind.typeName() == "string" else None
+
+
+def apply_harvest_patches(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Harvest `rows` with patched answers and `n_patches`; rows of dropped interviews go.
+
+    A patch is about all rows with its submission_id and repeat_no; patches apply in entry order."""
+    column = F.lower("column_name").alias("column_name")
+    item = F.struct("entered_at", "correction_id", column, "op", "value")
+    patches = corrections.where((F.col("op") != "drop") & column.isin(*HARVEST_PATCHABLE))
+    lists = patches.groupBy("submission_id", "repeat_no").agg(F.array_sort(F.collect_list(item)).alias("_patches"))
+    dropped = corrections.where(F.col("op") == "drop").select("submission_id").distinct()
+    j = rows.join(dropped, "submission_id", "left_anti").join(lists, ["submission_id", "repeat_no"], "left")
+
+    def step(cells: Column, p: Column) -> Column:
+        out = []
+        for name, kind in HARVEST_PATCHABLE.items():
+            new = F.when(p["op"] == "set", p["value"].try_cast(kind)).when(p["op"] == "null", F.lit(None).cast(kind))
+            if kind == "double":
+                new = new.when(p["op"] == "scale", cells[name] * p["value"].try_cast("double"))
+            for source in SCHEMAS["harvest_rows"].names:
+                if _harvest_kind(source) == kind:
+                    current = cells[source] if source in HARVEST_PATCHABLE else F.col(source).cast(kind)
+                    new = new.when((p["op"] == "copy") & (p["value"] == source), current)
+            out.append(F.when(p["column_name"] == name, new.otherwise(cells[name])).otherwise(cells[name]).alias(name))
+        return F.struct(*out)
+
+    start = F.struct(*[F.col(c).alias(c) for c in HARVEST_PATCHABLE])
+    cells = F.when(F.col("_patches").isNull(), start).otherwise(F.aggregate("_patches", start, step))
+    n = F.coalesce(F.size("_patches"), F.lit(0)).cast("long")
+    changed = j.withColumn("_cells", cells).withColumn("n_patches", F.greatest(n, F.lit(0)))
+    return changed.select(*[F.col(f"_cells.{c}").alias(c) if c in HARVEST_PATCHABLE else F.col(c) for c in rows.columns], "n_patches")
+
+
+def harvest_corrections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Harvest answers after the field team's patches.  Patches that match no harvest row are
+    written under `out` (a new folder of the work folder by default) for the team to look at."""
+    out = out or run_dir(spark, "harvest_corrections")
+    rows, corrections = t.harvest(spark, root), t.table(spark, root, "corrections")
+    about_harvest = corrections.where((F.col("op") != "drop") & F.lower("column_name").isin(*HARVEST_PATCHABLE))
+    about_harvest.join(rows, ["submission_id", "repeat_no"], "left_anti").write.mode("overwrite").parquet(f"{out}/unmatched")
+    return apply_harvest_patches(rows, corrections).select("row_index", "submission_id", *HARVEST_PATCHABLE, "n_patches")

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kulima.functions import no_codes, sum_zero, zero_if_null
+from kulima.functions import guarded_positive_ratio, no_codes, parse_decimal, sum_zero, to_hectares, zero_if_null
 from kulima.plans import _sql as s
 from kulima.plans import _tables as t
+from kulima.plans import indicators as ind
 
 
 def harvest_rules():
@@ -61,6 +62,39 @@ def productivity_review_extract(spark: SparkSession, root: str) -> DataFrame:
                     (p - so).alias("produced_minus_sold"))
 
 
+OTHER_COSTS = ("cost_irrigation", "cost_energy", "cost_storage", "cost_marketing", "cost_transport", "cost_land")
+
+
+def cost_review_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Consenting interviews with labour, input and other costs in all and per kilogram produced, for
+    enumerators to check; zero and negative costs stay in the list."""
+    produced = t.linked_harvest(spark, root, ("qty_produced", "unit_produced")).groupBy("submission_id").agg(
+        F.sum(ind.kg_of("qty_produced", "unit_produced")).alias("produced_kg"))
+    totals = produced.join(ind.labour_totals(spark, root), "submission_id", "full").join(
+        ind.input_totals(spark, root).withColumnRenamed("inputs", "_inputs"), "submission_id", "full")
+    j = t.consenting(spark, root).join(totals, "submission_id", "left")
+    costs = j.select(
+        "submission_id", "case_id", F.trim("enumerator").alias("enumerator"),
+        sum_zero("hired", no_codes("labour_group_cost"), no_codes("labour_permanent_cost")).alias("labour"),
+        zero_if_null("_inputs").alias("inputs"), sum_zero(*[no_codes(c) for c in OTHER_COSTS]).alias("other"),
+        zero_if_null("produced_kg").alias("produced_kg"))
+    total = F.col("labour") + F.col("inputs") + F.col("other")
+    return costs.select(
+        "submission_id", "case_id", "enumerator", "labour", "inputs", "other", total.alias("total"), "produced_kg",
+        guarded_positive_ratio("inputs", "produced_kg").alias("inputs_per_kg"),
+        guarded_positive_ratio(total, "produced_kg").alias("total_per_kg"))
+
+
+def area_review_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Consenting interviews with farm and crop areas in hectares, for enumerators to
+    check; the difference is negative where the crops need more land than the farm has."""
+    areas = t.consenting(spark, root).select(
+        "submission_id", "case_id", F.trim("enumerator").alias("enumerator"),
+        to_hectares(no_codes(parse_decimal("farm_size_raw"))).alias("farm_ha"),
+        to_hectares(no_codes("crop_area")).alias("crop_ha"), to_hectares(no_codes("other_crop_area")).alias("other_ha"))
+    return areas.withColumn("farm_minus_crops", F.col("farm_ha") - F.col("crop_ha") - zero_if_null("other_ha"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 RULE_VIOLATIONS_SQL = f"""
@@ -136,3 +170,35 @@ SELECT case_id, enumerator, count(*) AS n_interviews,
   count(*) FILTER (WHERE NOT coalesce(lower(trim(consent)) = 'yes', false)) / count(*) AS no_consent_share
 FROM j GROUP BY ALL
 """
+
+COST_REVIEW_EXTRACT_SQL = f"""
+WITH h AS (SELECT submission_id, sum(coalesce({s.nc("qty_produced")} * {s.kg_factor("unit_produced")}, 0)) AS kg
+           FROM {s.distinct_rows("harvest_rows")} GROUP BY 1),
+l AS (SELECT submission_id, sum({s.z(s.nc("days"))} * {s.z(s.nc("temp_workers"))} * {s.z(s.nc("wage_per_day"))}) AS hired
+      FROM {s.distinct_rows("labour_rows")} GROUP BY 1),
+n AS (SELECT submission_id, sum({" + ".join(s.z(s.nc(c)) for c in ind.INPUT_PARTS)}) AS inputs
+      FROM {s.distinct_rows("input_rows")} GROUP BY 1),
+c AS (SELECT submission_id, case_id, trim(enumerator) AS enumerator,
+        coalesce(hired, 0) + {s.z(s.nc("labour_group_cost"))} + {s.z(s.nc("labour_permanent_cost"))} AS labour,
+        coalesce(inputs, 0) AS inputs, {" + ".join(s.z(s.nc(c)) for c in OTHER_COSTS)} AS other, coalesce(kg, 0) AS produced_kg
+      FROM interviews LEFT JOIN h USING (submission_id) LEFT JOIN l USING (submission_id) LEFT JOIN n USING (submission_id)
+      WHERE {s.consent_ok()})
+SELECT submission_id, case_id, enumerator, labour, inputs, other, labour + inputs + other AS total, produced_kg,
+  CASE WHEN produced_kg > 0 THEN inputs / produced_kg END AS inputs_per_kg,
+  CASE WHEN produced_kg > 0 THEN (labour + inputs + other) / produced_kg END AS total_per_kg
+FROM c
+"""
+
+
+def _hectares_sql(value: str) -> str:
+    u = "lower(trim(land_unit))"
+    return (f"(CASE WHEN {u} IN ('acres', 'acre') THEN {value} / 2.471 WHEN {u} = 'hectares' THEN {value} "
+            f"WHEN {u} = 'm2' THEN {value} / 4047.0 / 2.471 WHEN {u} = 'decimals' THEN {value} / 100.0 / 2.471 END)")
+
+
+AREA_REVIEW_EXTRACT_SQL = f"""
+WITH a AS (SELECT submission_id, case_id, trim(enumerator) AS enumerator, {_hectares_sql(s.farm_size())} AS farm_ha,
+             {_hectares_sql(s.nc("crop_area"))} AS crop_ha, {_hectares_sql(s.nc("other_crop_area"))} AS other_ha
+           FROM interviews WHERE {s.consent_ok()})
+SELECT *, farm_ha - crop_ha - coalesce(other_ha, 0) AS farm_minus_crops FROM a
+"""

@@ -20,6 +20,9 @@ CASES = [
     (q.rule_violations, q.RULE_VIOLATIONS_SQL),
     (q.cost_reconciliation, q.COST_RECONCILIATION_SQL),
     (q.productivity_review_extract, q.PRODUCTIVITY_REVIEW_EXTRACT_SQL),
+    (q.cost_review_extract, q.COST_REVIEW_EXTRACT_SQL),
+    (q.area_review_extract, q.AREA_REVIEW_EXTRACT_SQL),
+    (c.missing_required_variables, c.MISSING_REQUIRED_VARIABLES_SQL),
 ]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from kulima.plans import indicators as i
 from tests.compare import compare, duck_tables
@@ -35,6 +36,9 @@ CASES = [
     (i.general_costs, i.GENERAL_COSTS_SQL),
     (i.off_farm_income, i.OFF_FARM_INCOME_SQL),
     (i.living_income_benchmark, i.LIVING_INCOME_BENCHMARK_SQL),
+    (i.palm_bunch_quantities, i.PALM_BUNCH_QUANTITIES_SQL),
+    (i.piece_sales, i.PIECE_SALES_SQL),
+    (i.season_margins, i.SEASON_MARGINS_SQL),
 ]
 
 
@@ -43,3 +47,9 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     compare(job(spark, root), duck_tables(root), sql)
+
+
+def test_bunches_weigh_by_the_age_of_their_trees(spark):
+    ages = [None, -0.1, 0.0, 9.9, 10.0, 14.9, 15.0, 19.9, 20.0, 24.9, 25.0, 80.0]
+    df = spark.createDataFrame([(a,) for a in ages], "age double").select(i.weight_by_age(F.col("age")))
+    assert [r[0] for r in df.collect()] == [0, 0, 12.84, 12.84, 15.37, 15.37, 16.79, 16.79, 16.54, 16.54, 15.28, 15.28]

@@ -77,3 +77,37 @@ def test_corrections_merge_matches_fold(spark, odd_dir, scratch_dir):
 def test_corrections_merge_small(spark, small_dir, scratch_dir):
     got = patches.corrections_merge(spark, small_dir, store=os.path.join(scratch_dir, "store")).toPandas()
     assert len(got) == len(expected(small_dir))
+
+
+def test_harvest_patches_match_fold(spark, odd_dir, scratch_dir):
+    """Every row against a fold over the raw tables in plain Python."""
+    harvest = pd.read_parquet(os.path.join(odd_dir, "harvest_rows.parquet")).drop_duplicates("row_index")
+    co = pd.read_parquet(os.path.join(odd_dir, "corrections.parquet")).sort_values(["entered_at", "correction_id"])
+    dropped = set(co[co["op"] == "drop"]["submission_id"])
+    co = co[co["op"] != "drop"]
+    want = {}
+    for row in harvest.to_dict("records"):
+        if row["submission_id"] in dropped:
+            continue
+        n = 0
+        for p in co[(co["submission_id"] == row["submission_id"]) & (co["repeat_no"] == row["repeat_no"])].to_dict("records"):
+            c, op, v = p["column_name"].lower(), p["op"], p["value"]
+            if c not in ("qty_sold", "price", "unit_sold"):
+                continue
+            n += 1
+            number = c != "unit_sold"
+            if op == "set":
+                row[c] = _num(v) if number else v
+            elif op == "null":
+                row[c] = None
+            elif op == "scale" and number:
+                row[c] = None if _num(row[c]) is None or _num(v) is None else row[c] * _num(v)
+            elif op == "copy" and v in row and v.startswith("unit") != number and v.startswith(("qty", "unit", "price")):
+                row[c] = row[v]
+        want[row["row_index"]] = (row["qty_sold"], row["price"], row["unit_sold"], n)
+    got = patches.harvest_corrections(spark, odd_dir, scratch_dir).collect()
+    assert len(got) == len(want) and sum(n for *_, n in want.values()) > 5
+    for r in got:
+        assert all(_same(a, b) for a, b in zip((r["qty_sold"], r["price"], r["unit_sold"], r["n_patches"]), want[r["row_index"]])), r
+    unmatched = spark.read.parquet(os.path.join(scratch_dir, "unmatched"))
+    assert unmatched.join(spark.createDataFrame(harvest[["submission_id", "repeat_no"]].dropna()), ["submission_id", "repeat_no"]).isEmpty()

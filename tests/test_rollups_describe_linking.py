@@ -35,6 +35,7 @@ CASES = [
     (k.recurring_flag, k.RECURRING_FLAG_SQL),
     (k.roster_cascade_match, k.ROSTER_CASCADE_MATCH_SQL),
     (k.recovered_submission_ids, k.RECOVERED_SUBMISSION_IDS_SQL),
+    (k.reattached_harvest_rows, k.REATTACHED_HARVEST_ROWS_SQL),
 ]
 
 
