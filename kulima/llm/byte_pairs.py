@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Contractions, words, numbers and signs with the space before them, and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK_CHARS = 16_000_000  # a chunk is closed after so many characters
-WORD_GROUPS = 256  # groups of words that are encoded apart from each other
+CHUNK_CHARS = 4_000_000  # a chunk is closed after so many characters
+WORD_GROUPS = 256  # least number of groups of words that are encoded apart from each other
 KNOWN_WORDS = 1_000_000  # words that an encoding task remembers at a time
 
 
@@ -48,7 +48,7 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
-def _split(batches: Iterator[pa.RecordBatch], lists: bool) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterator[pa.RecordBatch], lists: bool, groups: int) -> Iterator[pa.RecordBatch]:
     """Chunks of (doc_id, text) rows, either as lists of distinct words or as the words' numbers by position."""
     import regex
 
@@ -63,7 +63,7 @@ def _split(batches: Iterator[pa.RecordBatch], lists: bool) -> Iterator[pa.Record
 
     def closed() -> pa.RecordBatch:
         words = [w.encode() for w in number]
-        group = np.fromiter((zlib.crc32(w) % WORD_GROUPS for w in words), np.int64, len(words))
+        group = np.fromiter((zlib.crc32(w) % groups for w in words), np.int64, len(words))
         order = np.argsort(group, kind="stable")
         if not lists:
             rank = np.empty(len(words), np.int64)
@@ -109,7 +109,9 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     encoded alike and other columns are ignored.  The documents are read
     twice and must come in the same order both times, as from a table; otherwise the job fails."""
     docs = documents.select(F.col("doc_id").cast("long"), "text")
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)  # the fixed vocabulary
+    spark = documents.sparkSession
+    groups = max(WORD_GROUPS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shared = spark.sparkContext.broadcast(ranks)  # the fixed vocabulary
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
@@ -152,9 +154,9 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             out.append(ids[at])
         return pd.DataFrame({"doc_id": places["doc_id"], "ids": out})
 
-    words = docs.mapInArrow(lambda b: _split(b, True), "chunk long, group int, lengths binary, words binary")
+    words = docs.mapInArrow(lambda b: _split(b, True, groups), "chunk long, group int, lengths binary, words binary")
     known = words.repartition("group").mapInArrow(encoded, "chunk long, group int, counts binary, ids binary")
-    places = docs.mapInArrow(lambda b: _split(b, False), "chunk long, doc_id long, places binary")
+    places = docs.mapInArrow(lambda b: _split(b, False, groups), "chunk long, doc_id long, places binary")
     return places.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(ordered, "doc_id long, ids array<int>")
 
 
