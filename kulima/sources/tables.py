@@ -101,6 +101,21 @@ SCHEMAS: dict[str, StructType] = {
     "variable_registry": _schema(
         ("registry_id", L), ("variable", S), ("source", S), ("label", S), ("qtype", S), ("required", BooleanType()),
     ),
+    "dairy_rows": _schema(
+        ("row_index", L), ("submission_id", L), ("case_id", S), ("repeat_no", I), ("season", S), ("milk_per_cow", D),
+        ("unit_milk", S), ("cows_milked", D), ("qty_sold", D), ("unit_sold", S), ("price", D), ("other_income_month", D),
+        ("animals_sold", D), ("animal_price", D), ("feed_cost", D), ("veterinary_cost", D), ("bedding_cost", D),
+        ("water_cost", D), ("labour_cost", D),
+    ),
+    "inline_export": _schema(
+        ("row_index", L), ("identifier", S), ("repeat_no", I), ("case_id", S), ("submission_date", S), ("consent", S),
+        ("gender", S), ("region", S), ("season", S), ("qty_produced", D), ("unit_produced", S), ("activity", S),
+        ("days", D), ("workers", D), ("wage_per_day", D),
+    ),
+    "baseline_farmers": _schema(
+        ("baseline_id", L), ("case_id", S), ("farmer_name", S), ("phone", S), ("gender", S), ("crop_ha", D),
+        ("produced_kg", D), ("crop_income", D),
+    ),
     "sample_quotas": _schema(("quota_id", L), ("case_id", S), ("region", S), ("gender", S), ("quota", L)),
 }
 
