@@ -84,9 +84,9 @@ def rename_from_labels(df: DataFrame, labels: Mapping[str, str], mode: str = "ex
 
     `labels` maps question text to variable (one case's codebook, collected:
     it is form-sized).  'exact' also renames 'label/option' headers to
-    'variable/option'; 'prefix' uses the longest label the header starts with."""
+    'variable/option'; 'prefix' uses the longest label the header starts with.  Two columns never get one name."""
     ordered = sorted(labels.items(), key=lambda kv: -len(kv[0]))
-    out = []
+    out: dict[str, str] = {}
     for c in df.columns:
         new = labels.get(c)
         if new is None and mode == "exact" and "/" in c:
@@ -95,8 +95,11 @@ def rename_from_labels(df: DataFrame, labels: Mapping[str, str], mode: str = "ex
                 new = f"{labels[head]}/{option}"
         if new is None and mode == "prefix":
             new = next((v for k, v in ordered if c.startswith(k)), None)
-        out.append(F.col(quoted(c)).alias(new or c))
-    return df.select(*out)
+        name = new or c
+        if name in out:
+            raise ValueError(f"columns {out[name]!r} and {c!r} both become {name!r}")
+        out[name] = c
+    return df.select(*[F.col(quoted(c)).alias(name) for name, c in out.items()])
 
 
 def rename_if_present(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

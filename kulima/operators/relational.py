@@ -65,8 +65,8 @@ def safe_left_join(
 
 
 def update_join(df: DataFrame, updates: DataFrame, on: str, cols: Sequence[str]) -> DataFrame:
-    """Non-NULL values of `updates` overwrite the same columns of `df`."""
-    u = updates.select(on, *[F.col(c).alias(f"_new_{c}") for c in cols])
+    """Non-NULL values of `updates` overwrite the same columns of `df`; of several for one key the largest counts."""
+    u = updates.groupBy(on).agg(*[F.max(c).alias(f"_new_{c}") for c in cols])
     j = df.join(u, on=on, how="left")
     return j.select(
         *[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns]

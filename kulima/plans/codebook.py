@@ -69,40 +69,58 @@ def rendered_questions(spark: SparkSession, root: str) -> DataFrame:
     return j.select("entry_id", q.alias("question"))
 
 
-# Common English function words.  A label half that uses more of them than
-# the other half is taken as the English text.
-ENGLISH_WORDS = (
-    "a", "about", "all", "an", "and", "any", "are", "at", "be", "by", "did", "do", "does", "for", "from", "have",
-    "how", "in", "is", "it", "last", "many", "much", "of", "on", "or", "the", "this", "to", "under", "was",
-    "were", "what", "when", "where", "which", "who", "whom", "why", "with", "you", "your",
-)
+def _words(text: Column | str) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
 
 
-def _english_score(text: Column) -> Column:
-    words = F.split(F.lower(text), r"[^\p{L}]+")
-    return F.size(F.filter(words, lambda w: w.isin(*ENGLISH_WORDS)))
+def language_profiles(labels: DataFrame) -> DataFrame:
+    """(word, local_language, local): how far a word belongs to the local language of its cases.
 
+    English questions are asked in all cases, so their words turn up beside every local
+    language; a local word turns up beside its own only.  `labels` has label and local_language."""
+    seen = labels.select("local_language", F.explode(_words("label")).alias("word")).distinct()
+    beside = seen.groupBy("word").agg(F.count("local_language").alias("n"))
+    languages = labels.agg(F.count_distinct("local_language").alias("languages"))
+    shares = seen.join(beside, "word").join(F.broadcast(languages), F.lit(True))  # one row
+    others = F.try_divide(F.col("n") - 1, F.col("languages") - 1)
+    return shares.select("word", "local_language", (1 - F.coalesce(others, F.lit(1.0))).alias("local"))
 
-def translation_stripped(spark: SparkSession, root: str) -> DataFrame:
-    """Bilingual labels ('English / local') reduced to their English half.
 
-    A label splits on a slash with spaces around it ('label/option' stays
-    whole).  The half with more English function words is kept (the first on
-    a tie); the other half is recorded with the case's local language."""
-    cb = t.table(spark, root, "codebook").select("entry_id", "case_id", "label")
-    cases = case_table(spark, root).select("case_id", "local_language")
+def without_translation(labels: DataFrame, profiles: DataFrame) -> DataFrame:
+    """`labels` (entry_id, label, local_language) with label_english, removed_text, removed_language and stripped.
+
+    A label splits on the first slash with white space on both sides ('label/option' stays whole).  The
+    half whose words belong more to the local language goes, the second one on a tie.  Where both
+    halves do, there is no English half: the label stays whole."""
     parts = F.split(F.col("label"), r"\s+/\s+", 2)
-    two = F.size(parts) == 2
-    first, second = F.trim(parts.getItem(0)), F.trim(parts.getItem(1))
-    keep_second = two & (_english_score(second) > _english_score(first))
-    english = F.when(~two | F.col("label").isNull(), F.col("label")).when(keep_second, second).otherwise(first)
-    removed = F.when(two, F.when(keep_second, first).otherwise(second))
-    return cb.join(cases, "case_id", "left").select(
-        "entry_id", "case_id", "label", english.alias("label_english"), removed.alias("removed_text"),
+    halves = labels.where(F.size(parts) == 2).select("entry_id", "local_language", F.posexplode(parts).alias("half", "text"))
+    words = halves.select("entry_id", "local_language", "half", F.explode(_words("text")).alias("word"))
+    scores = words.join(profiles, ["word", "local_language"], "left").groupBy("entry_id").agg(
+        *[F.coalesce(F.avg(F.when(F.col("half") == i, F.coalesce("local", F.lit(1.0)))), F.lit(0.0)).alias(f"local_{i}") for i in (0, 1)])
+    first, second = F.trim(parts[0]), F.trim(parts[1])
+    english = F.least("local_0", "local_1") < LOCAL
+    two = F.coalesce((F.size(parts) == 2) & english, F.lit(False))
+    keep_second = F.col("local_1") < F.col("local_0")
+    return labels.join(scores, "entry_id", "left").select(
+        *labels.columns,
+        F.when(~two, F.col("label")).when(keep_second, second).otherwise(first).alias("label_english"),
+        F.when(two, F.when(keep_second, first).otherwise(second)).alias("removed_text"),
         F.when(two, F.col("local_language")).alias("removed_language"), two.alias("stripped"),
     )
 
 
+# A half whose words belong to the local language by this share or more isn't English.
+LOCAL = 0.9
+
+
+def translation_stripped(spark: SparkSession, root: str) -> DataFrame:
+    """Bilingual labels reduced to their English half, by word profiles of each case's local language."""
+    cases = case_table(spark, root).select("case_id", "local_language")
+    labels = t.table(spark, root, "codebook").select("entry_id", "case_id", "label").join(cases, "case_id", "left")
+    return without_translation(labels, language_profiles(labels)).select(
+        "entry_id", "case_id", "label", "label_english", "removed_text", "removed_language", "stripped")
+
+
 def question_entries(spark: SparkSession, root: str) -> DataFrame:
     """(case_id, variable, label) of question rows; group rows left out."""
     cb = t.table(spark, root, "codebook").filter(F.col("qtype") != "begin_group")
@@ -287,12 +305,18 @@ def completed_codebook(spark: SparkSession, root: str, delivered: DataFrame | No
         F.min_by("label", "entry_id").alias("_label"), F.min_by("qtype", "entry_id").alias("qtype")
     )
     parents = labels.select("case_id", F.col("name").alias("_parent"), F.col("_label").alias("_parent_label"))
-    calc_desc = spark.createDataFrame(list(CALCULATED_VARIABLES), "name string, _calc string")
+    # The registry describes most variables; the rest of what the cleaning job calculates is described here.
+    order = F.struct(F.col("source") != "calculated", "registry_id")
+    known = t.table(spark, root, "variable_registry").where(F.trim("label") != "").groupBy(lower_trim("variable").alias("name")).agg(
+        F.min_by("label", order).alias("_registered"), F.min_by("source", order).alias("_from"))
+    own = spark.createDataFrame(list(CALCULATED_VARIABLES), "name string, _own string")
+    calc_desc = known.join(own, "name", "full").select(
+        "name", F.coalesce("_registered", "_own").alias("_calc"), F.coalesce("_from", F.lit("calculated")).alias("_from"))
     d = delivered.withColumn("_parent", F.regexp_extract("name", r"^(.+)_other2?$", 1))
     j = (
         d.join(labels, ["case_id", "name"], "left")
         .join(parents, ["case_id", "_parent"], "left")
-        .join(F.broadcast(calc_desc), "name", "left")
+        .join(calc_desc, "name", "left")
     )
     label = F.coalesce(
         F.col("_label"), F.concat(F.col("_parent_label"), F.lit(" (other, specify)")), F.col("_calc"), F.lit(NO_QUESTION)
@@ -300,7 +324,7 @@ def completed_codebook(spark: SparkSession, root: str, delivered: DataFrame | No
     source = (
         F.when(F.col("_label").isNotNull(), "codebook")
         .when(F.col("_parent_label").isNotNull(), "companion")
-        .when(F.col("_calc").isNotNull(), "calculated")
+        .when(F.col("_calc").isNotNull(), F.col("_from"))
         .otherwise("none")
     )
     return j.select("case_id", "name", label.alias("label"), "qtype", source.alias("source"))

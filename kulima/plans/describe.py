@@ -26,6 +26,7 @@ from kulima.functions.text import NPS_DETRACTOR, NPS_PASSIVE, NPS_PROMOTER
 from kulima.operators.ranking import exact_median, exact_quantiles
 from kulima.plans import _sql as s
 from kulima.plans import _tables as t
+from kulima.session import stored
 
 
 def with_groups(df: DataFrame, gender: str = "gender") -> DataFrame:
@@ -183,6 +184,8 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     quart = q.groupBy(key).agg(
         *[F.max(F.when(F.col("p") == p, F.col(value))).alias(n) for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    # Stored: one row per group, which Spark then sends to the values instead of shuffling them by a skewed key.
+    quart = stored(quart, "quartiles")
     fences = quart.withColumn("_lo", F.col("q1") - 1.5 * F.col("iqr")).withColumn("_hi", F.col("q3") + 1.5 * F.col("iqr"))
     j = df.join(fences.select(key, "_lo", "_hi"), key)
     v = F.col(value)

@@ -15,6 +15,7 @@ from kulima.operators.ranking import exact_median
 from kulima.plans import _sql as s
 from kulima.plans import _tables as t
 from kulima.plans import indicators as ind
+from kulima.session import stored
 
 
 def income_by_gender(spark: SparkSession, root: str) -> DataFrame:
@@ -26,6 +27,7 @@ def income_by_gender(spark: SparkSession, root: str) -> DataFrame:
         "case_id", "crop_income", "household_income", "benchmark_year",
         F.explode(F.array(F.lit(ALL_FARMERS), gender_group("gender"))).alias("group"),
     )
+    farmers = stored(farmers, "incomes")  # read by the counts and both medians
     keys = ["case_id", "group"]
     counts = farmers.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_farmers"),

@@ -19,7 +19,7 @@ from kulima.functions import gender_group, lower_trim, name_key
 from kulima.operators.ranking import group_positions, hash_bucket
 from kulima.plans import _tables as t
 from kulima.plans.linking import keyed_phones, roster_cascade_match
-from kulima.session import run_dir, work_dir
+from kulima.session import run_dir, stored
 
 DEFAULT_SEED = 20240601
 
@@ -78,18 +78,24 @@ def thinned_villages(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -
 FEMALE_MIN, CERTIFIED_MIN = 0.30, 0.47
 SAMPLE_SIZE, MAX_ATTEMPTS = 120, 1000
 ATTEMPT_BATCHES = ((1, 10), (11, 100), (101, 1000))
-# Rows enter an attempt's ranking only when their hash falls in the lowest
-# OVERSAMPLE x n / case-size share of the hash range (about 8n rows).
-OVERSAMPLE = 8.0
-_LONG_MAX = 0x7FFFFFFFFFFFFFFF
+# Steps between drawn positions: primes above a million, of which no case size has three as factors below 10**18.
+STEPS = [p for p in range(1_000_001, 1_001_400, 2) if all(p % d for d in range(3, 1001, 2))]
 
 
-def _draws(rows: DataFrame, n: int, seed: int, threshold: bool) -> DataFrame:
-    """The n lowest-ranked rows of every (case, attempt) of `rows`."""
-    ranked = rows.withColumn("_h", draw_key(seed, "attempt", "roster_id").bitwiseAND(F.lit(_LONG_MAX)))
-    if threshold:
-        ranked = ranked.filter(F.col("_h") < F.col("_thr"))
-    return first_n_per_group(ranked, ["case_id", "attempt"], ["_h", "roster_id"], n).drop("_k", "_h", "_thr", "_size")
+def drawn_positions(sizes: DataFrame, lo: int, hi: int, n: int, seed: int) -> DataFrame:
+    """(case_id, attempt, position): min(n, _size) distinct positions from 1 to _size for each case and attempt.
+
+    The rows of a case are numbered in random order, so positions in even steps from a random start are a
+    random sample, and an attempt costs n rows however large its case is.  A step that shares no factor
+    with the size meets no position twice."""
+    tries = sizes.select("case_id", "_size", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("attempt"))
+    h, size = draw_key(seed, "case_id", "attempt"), F.col("_size")
+    steps = F.array(*[F.lit(p) for p in STEPS])
+    at = F.pmod(F.shiftright(h, 32), F.lit(len(STEPS) - 2)).cast("int")
+    step = F.element_at(F.filter(F.slice(steps, at + 1, F.lit(3)), lambda p: size % p != 0), 1)
+    places = tries.select("case_id", "attempt", "_size", F.pmod(h, size).alias("_start"), step.alias("_step"),
+                          F.explode(F.sequence(F.lit(0), F.least(size, F.lit(n)) - 1)).alias("_i"))
+    return places.select("case_id", "attempt", (F.pmod(F.col("_start") + F.col("_i") * F.col("_step"), size) + 1).alias("position"))
 
 
 def constrained_sample(
@@ -104,14 +110,9 @@ def constrained_sample(
     """Per case, the first of up to `max_attempts` seeded draws of n farmers
     whose shares of women and certified farmers reach the minimums.
 
-    Attempt a ranks the case's rows by a hash of (seed, a, roster_id) and
-    draws the n lowest.  Attempts run in growing batches (1-10, 11-100,
-    101-1000, then 900 at a time); within a batch each row is paired with the attempt numbers but
-    kept only when its hash is below a per-case threshold that lets about 8n
-    rows per attempt through, so the ranking sorts a few thousand rows per
-    attempt instead of the whole case.  An attempt with fewer than
-    min(n, case size) rows under the threshold (very unlikely) is drawn again
-    from all of its case's rows, so the draw is exact.  A small per-case table
+    The rows of each case are numbered once, in the seed's order; an attempt
+    is a set of positions (see `drawn_positions`).  Attempts run in growing batches
+    (1-10, 11-100, 101-1000, then 900 at a time).  A small per-case table
     of passing attempts decides whether another batch is needed.  A case with
     no passing attempt gives one row with NULL ids."""
     r = t.table(spark, root, "farmer_roster").select(
@@ -120,32 +121,18 @@ def constrained_sample(
         F.coalesce(lower_trim("certified") == "yes", F.lit(False)).cast("int").alias("_c"),
     )
     sizes = r.groupBy("case_id").agg(F.count(F.lit(1)).alias("_size"))
-    thr = F.least(F.lit(1.0), F.lit(OVERSAMPLE * n) / F.col("_size")) * F.lit(float(_LONG_MAX))
-    sized = r.join(sizes.withColumn("_thr", F.when(thr >= float(_LONG_MAX), F.lit(_LONG_MAX)).otherwise(thr.cast("long"))),
-                   "case_id")
+    numbered = stored(group_positions(r.withColumn("_h", draw_key(seed, "roster_id")), ["case_id"], ["_h", "roster_id"],
+                                      hash_bucket("_h")).drop("_h"), "numbered-roster")
+    sizes = stored(sizes, "case-sizes")
     open_cases = sizes.select("case_id")
     chosen = []
     batches = [(lo, min(hi, max_attempts)) for lo, hi in ATTEMPT_BATCHES if lo <= max_attempts]
     while batches and batches[-1][1] < max_attempts:
         last = batches[-1][1]
         batches.append((last + 1, min(last + 900, max_attempts)))
-    work_dir(spark)
     for lo, hi in batches:
-        rows = sized.join(open_cases, "case_id", "left_semi").withColumn(
-            "attempt", F.explode(F.sequence(F.lit(lo), F.lit(hi))))
-        drawn = _draws(rows, n, seed, threshold=True).checkpoint(eager=True)
-        need = sizes.select("case_id", F.least(F.col("_size"), F.lit(n)).alias("_need"))
-        short = (
-            drawn.groupBy("case_id", "attempt").agg(F.count(F.lit(1)).alias("_got"))
-            .join(need, "case_id").filter(F.col("_got") < F.col("_need")).select("case_id", "attempt")
-        )
-        short_rows = short.collect()  # attempts that need a full redraw: almost always none
-        if short_rows:
-            redo = spark.createDataFrame([(s["case_id"], int(s["attempt"])) for s in short_rows],
-                                         "case_id string, attempt int")
-            full = _draws(r.join(F.broadcast(redo), "case_id"), n, seed, threshold=False)
-            drawn = drawn.join(F.broadcast(redo), ["case_id", "attempt"], "left_anti").unionByName(full)
-            drawn = drawn.checkpoint(eager=True)
+        places = drawn_positions(sizes.join(open_cases, "case_id", "left_semi"), lo, hi, n, seed)
+        drawn = stored(numbered.join(places, ["case_id", "position"]), "draws")
         shares = drawn.groupBy("case_id", "attempt").agg(
             (F.sum("_f") / F.count(F.lit(1))).alias("_fs"), (F.sum("_c") / F.count(F.lit(1))).alias("_cs")
         )

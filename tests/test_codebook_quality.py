@@ -53,3 +53,19 @@ def test_completed_codebook_describes_every_column(spark, small_dir):
     assert done.count() == cols + c.interview_columns(spark, small_dir).select("case_id").distinct().count() * len(
         c.CALCULATED_VARIABLES
     )
+
+
+def test_halves_are_told_apart_by_language(spark):
+    """Made-up labels in English and two local languages."""
+    asked = ["How old are you?", "Where do you live?", "How many cows do you own?"]
+    labels = [(q, lang) for q in asked for lang in ("swahili", "french")]
+    labels += [
+        ("How old are you? / Una umri gani?", "swahili"), ("Una ng'ombe wangapi? / How many cows do you own?", "swahili"),
+        ("Una umri gani? / Unaishi wapi?", "swahili"), ("Where do you live? / Ou habitez vous?", "french"), ("yes/no", "french"), (None, "french"),
+    ]
+    df = spark.createDataFrame([(i, *x) for i, x in enumerate(labels)], "entry_id long, label string, local_language string")
+    got = {r["entry_id"] - 6: (r["label_english"], r["removed_text"]) for r in c.without_translation(df, c.language_profiles(df)).collect()}
+    assert [got[i] for i in range(6)] == [
+        ("How old are you?", "Una umri gani?"), ("How many cows do you own?", "Una ng'ombe wangapi?"),
+        ("Una umri gani? / Unaishi wapi?", None), ("Where do you live?", "Ou habitez vous?"), ("yes/no", None), (None, None),
+    ]

@@ -22,6 +22,8 @@ def test_update_join_and_sets(spark):
     upd = spark.createDataFrame([(1, None, 9.0), (3, "c", 3.0)], "id long, s string, x double")
     got = r.update_join(base, upd, "id", ["s", "x"]).orderBy("id").collect()
     assert [(g.id, g.s, g.x) for g in got] == [(1, "a", 9.0), (2, "b", 2.0)]
+    twice = r.update_join(base, upd.union(upd).unionByName(upd.withColumn("x", F.lit(7.0))), "id", ["s", "x"])
+    assert sorted(map(tuple, twice.collect())) == [(1, "a", 9.0), (2, "b", 2.0)]
     a = spark.createDataFrame([("x",), ("y",), ("y",)], "v string")
     b = spark.createDataFrame([("y",)], "v string")
     assert [x.v for x in r.set_difference(a, b).collect()] == ["x"]

@@ -106,18 +106,15 @@ def test_panel_top_up(spark, small_dir, scratch_dir):
     assert os.path.isdir(os.path.join(scratch_dir, "recurring")) and os.path.isdir(os.path.join(scratch_dir, "top_up"))
 
 
-def test_constrained_draw_equals_full_ranking(spark, mid_dir):
-    """The thresholded draw picks exactly the n lowest hash ranks of the case."""
-    from pyspark.sql import functions as F
-
-    r = spark.read.parquet(os.path.join(mid_dir, "farmer_roster.parquet")).select("roster_id", "case_id")
-    rows = r.withColumn("attempt", F.explode(F.sequence(F.lit(1), F.lit(3))))
-    sizes = r.groupBy("case_id").agg(F.count(F.lit(1)).alias("_size"))
-    thr = (F.least(F.lit(1.0), F.lit(8.0 * 4) / F.col("_size")) * F.lit(float(smp._LONG_MAX)))
-    sized = rows.join(sizes.withColumn("_thr", F.when(thr >= float(smp._LONG_MAX), F.lit(smp._LONG_MAX))
-                                       .otherwise(thr.cast("long"))), "case_id")
-    fast = smp._draws(sized, 4, 13, threshold=True).select("case_id", "attempt", "roster_id").toPandas()
-    full = smp._draws(rows, 4, 13, threshold=False).select("case_id", "attempt", "roster_id").toPandas()
-    key = ["case_id", "attempt", "roster_id"]
-    assert len(full) == 3 * 4 * r.select("case_id").distinct().count()
-    assert fast.sort_values(key).reset_index(drop=True).equals(full.sort_values(key).reset_index(drop=True))
+def test_an_attempt_draws_distinct_positions_evenly(spark):
+    sizes = [1, 2, 119, 120, 121, 1000, smp.STEPS[3], smp.STEPS[3] * smp.STEPS[4], 10**12]
+    cases = spark.createDataFrame([(str(s), s) for s in sizes], "case_id string, _size long")
+    got = smp.drawn_positions(cases, 1, 200, 120, seed=5).toPandas()
+    for (case, _), g in got.groupby(["case_id", "attempt"]):
+        assert g["position"].is_unique and len(g) == min(120, int(case)) and g["position"].between(1, int(case)).all()
+    assert got.groupby(["case_id", "attempt"]).ngroups == 200 * len(sizes)
+    thousand = got[got["case_id"] == "1000"]["position"].value_counts()
+    assert len(thousand) == 1000 and thousand.max() < 60  # 24 draws each on average
+    again = smp.drawn_positions(cases.repartition(7), 1, 200, 120, seed=5).toPandas()
+    order = ["case_id", "attempt", "position"]
+    assert again.sort_values(order)[order].values.tolist() == got.sort_values(order)[order].values.tolist()
