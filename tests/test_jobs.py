@@ -8,6 +8,7 @@ import pandas as pd
 
 from kulima.plans import handoff, pipelines
 from kulima.plans.codebook import NO_QUESTION
+from kulima.sources import versions
 from kulima.sources.tables import PERSONAL_COLUMNS
 from tests.compare import compare, duck_tables
 
@@ -16,6 +17,11 @@ def _interviews(root: str) -> pd.DataFrame:
     return pd.read_parquet(os.path.join(root, "interviews.parquet"))
 
 
+def _files(spark, *path: str):
+    """All rows that lie in the files of a folder, whether a table still counts them or not."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(*path))
+
+
 def test_staged_handoff_is_exact(spark, odd_dir, scratch_dir):
     got = handoff.staged_handoff(spark, odd_dir, folder=os.path.join(scratch_dir, "csv"))
     compare(got, duck_tables(odd_dir), "SELECT submission_id, phone, farmer_name, farm_size_raw, buyer_text, "
@@ -34,8 +40,8 @@ def test_intake_quarantines_and_reruns(spark, odd_dir, scratch_dir):
     quarantine = spark.read.parquet(os.path.join(scratch_dir, "quarantine")).toPandas()
     assert len(quarantine) == len(iv) - len(valid)
     assert quarantine["reason"].notna().all()
-    assert os.path.isdir(os.path.join(scratch_dir, "valid"))
-    assert any(d.startswith("case_id=") for d in os.listdir(os.path.join(scratch_dir, "valid")))
+    for part in os.scandir(os.path.join(scratch_dir, "valid", "parts")):
+        assert any(d.startswith("case_id=") for d in os.listdir(part))
 
 
 def test_write_delivery_manifest_and_privacy(spark, odd_dir, scratch_dir):
@@ -46,7 +52,7 @@ def test_write_delivery_manifest_and_privacy(spark, odd_dir, scratch_dir):
         m = manifest[manifest["case_id"] == case].set_index("table_name")["rows_written"]
         assert m["raw"] == len(g)
         assert m["anonymised"] == ok[g.index].sum() == m["pii"]
-    anon = spark.read.parquet(os.path.join(scratch_dir, "delivery", "anonymised"))
+    anon = _files(spark, scratch_dir, "delivery", "anonymised", "parts")
     assert not set(anon.columns) & set(PERSONAL_COLUMNS)
     # a rerun replaces each case instead of adding rows
     again = handoff.write_delivery(spark, odd_dir, out=scratch_dir).toPandas()
@@ -59,14 +65,17 @@ def test_clean_and_deliver(spark, small_dir, scratch_dir):
     assert not set(clean.columns) & {*PERSONAL_COLUMNS, "roster_id"}
     for folder in os.listdir(os.path.join(scratch_dir, "delivery")):
         if folder != "descriptives":
-            assert not set(spark.read.parquet(os.path.join(scratch_dir, "delivery", folder)).columns) & set(PERSONAL_COLUMNS)
+            parts = ("parts",) if folder == "clean" else ()
+            assert not set(_files(spark, scratch_dir, "delivery", folder, *parts).columns) & set(PERSONAL_COLUMNS)
+    corrections = pd.read_parquet(os.path.join(small_dir, "corrections.parquet"))
+    assert not set(corrections.loc[corrections["op"] == "drop", "submission_id"]) & set(clean["submission_id"])
     assert clean["submission_id"].is_unique
     sizes = clean["farm_size"].dropna()
     assert (sizes >= 0).all() and not sizes.isin([9999.0, 9998.0, 9997.0]).any()
     iv = _interviews(small_dir)
     consenting = iv[iv["consent"].fillna("").str.strip().str.lower() == "yes"]
     assert len(clean) <= consenting["uuid"].nunique()
-    pii = spark.read.parquet(os.path.join(scratch_dir, "restricted", "pii")).toPandas()
+    pii = versions.read(spark, os.path.join(scratch_dir, "restricted", "pii")).toPandas()
     assert sorted(pii["submission_id"]) == sorted(clean["submission_id"])
     for t in ("numeric", "single_choice", "multi_choice", "promoter_score"):
         assert spark.read.parquet(os.path.join(scratch_dir, "delivery", "descriptives", t)).count() > 0
