@@ -169,6 +169,21 @@ def test_near_vectors_match_brute_force(spark):
     assert got["component_id"].tolist() == [*group, 300, 301, 302, 303]
 
 
+def test_near_vectors_across_cells_and_chunks(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK_NUMBERS", 900)
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(40, 12)).repeat(12, axis=0) + 0.17 * rng.normal(size=(480, 12))
+    x[470:] = x[3] * np.arange(1, 11)[:, None] * 1e150
+    rows = [(None if i == 5 else i, [float(v) for v in row], "x") for i, row in enumerate(x)]
+    x[5] = 0
+    df = spark.createDataFrame([*rows, (900, [1.0, 2.0], "y"), (901, [2.0, 4.0], "y")], "vec_id long, embedding array<double>, id string")
+    scaled = x / np.maximum(np.abs(x).max(axis=1), 1e-300)[:, None]
+    unit = scaled / np.maximum(np.linalg.norm(scaled, axis=1), 1e-300)[:, None]
+    want = {i: int(n) - 1 for i, n in enumerate((unit @ unit.T >= 0.95).sum(axis=1)) if i != 5} | {None: 0, 900: 1, 901: 1}
+    got = {r["vec_id"]: r["n_links"] for r in near_vectors.near_vectors(df).collect()}
+    assert got == want and 100 < sum(n > 0 for n in want.values())
+
+
 def test_neighbours_are_found(spark):
     x, df = vectors(spark)
     got = neighbours.nearest_neighbours(df.where(F.col("vec_id") % 20 == 0), df).toPandas()
