@@ -1,9 +1,10 @@
-"""Toxicity of documents: a factorization machine over hashed word stems.
+"""Toxicity of documents: a factorization machine over hashed terms.
 
 Besides one weight per term the model has a short vector per term, whose
 products weigh pairs of terms: an insult next to the mention of a group counts
-more than both alone.  Terms are lower-case words without punctuation, cut to
-their first letters so that inflected forms share a weight."""
+more than both alone.  Terms are whole words in lower case and their first letters, which
+inflected forms share.  Long words, and scripts written without blanks, also give every
+group of neighbouring letters, so that a word inside a longer run counts too."""
 
 from __future__ import annotations
 
@@ -14,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kulima.llm.words import plain_words
-
 TERMS = 2**18  # hashed terms
 FACTORS = 4
-STEM = 5  # letters of a word that make its term
+STEM = 5  # first letters of a word that are a term of their own
+LONG = 12  # longer words also give every group of STEM letters
+NOT_LETTERS = r"[^\p{L}\p{M}\p{N}]+"
+UNSPACED = r"(?=([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{2}))"
 SAMPLE = 20_000  # labelled documents that a model is fitted on, at most
-MIN_DOCS, MIN_Z = 3, 3.0
+MIN_DOCS, MIN_Z = 3, 5.0
 HELD_OUT = 5  # one in so many labelled documents is never learned from
 
 
@@ -28,21 +30,38 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % HELD_OUT == 0
 
 
-def _terms(text: Column) -> Column:
-    return F.array_distinct(
-        F.transform(plain_words(text), lambda w: F.pmod(F.xxhash64(F.substring(w, 1, STEM)), F.lit(TERMS)).cast("int"))
+def _with_terms(documents: DataFrame) -> DataFrame:
+    """`documents` with `terms` in place of `text`; a text without words has the term of an empty word."""
+    lower = documents.withColumn("text", F.lower(F.coalesce("text", F.lit(""))))
+    split = lower.withColumn("words", F.array_distinct(F.split("text", NOT_LETTERS)))
+    long = F.array_join(F.filter("words", lambda w: F.char_length(w) > LONG), " ")
+    none = F.array().cast("array<string>")
+    # Characters of these scripts take several bytes each.
+    pairs = F.when(F.octet_length("text") > F.char_length("text"), F.regexp_extract_all("text", F.lit(UNSPACED), F.lit(1)))
+    parts = F.concat(
+        "words",
+        F.transform("words", lambda w: F.substring(w, 1, STEM)),
+        F.regexp_extract_all(long, F.lit(f"(?=([^ ]{{{STEM}}}))"), F.lit(1)),
+        F.coalesce(pairs, none),
     )
+    hashed = F.transform(parts, lambda term: F.pmod(F.xxhash64(term), F.lit(TERMS)).cast("int"))
+    return split.withColumn("terms", F.array_distinct(hashed)).drop("text", "words")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _log_odds(toxic: float, documents: int) -> float:
+    """Smoothed log-odds of a toxic document; below zero where nothing is known."""
+    return float(np.log((toxic + 0.5) / (documents - toxic + 1.5)))
+
+
 class FactorizationMachine:
     """Logistic factorization machine, fitted by AdaGrad with soft thresholds."""
 
     def __init__(self) -> None:
-        self.bias = 0.0
+        self.bias = _log_odds(0, 0)
         self.weight = np.zeros(TERMS, np.float32)
         self.factor = np.random.default_rng(3).normal(0, 0.01, (TERMS, FACTORS)).astype(np.float32)
 
@@ -61,6 +80,7 @@ class FactorizationMachine:
 
         Only terms that go with a label (a z-score of MIN_Z in MIN_DOCS documents) get weights."""
         toxic = label.mean()
+        self.bias = _log_odds(label.sum(), len(label))
         seen = np.bincount(np.concatenate(docs), minlength=TERMS)
         seen_toxic = np.bincount(np.concatenate(docs), np.repeat(label, [len(d) for d in docs]), TERMS)
         z = (seen_toxic - seen * toxic) / np.sqrt(np.maximum(seen * toxic * (1 - toxic), 1e-9))
@@ -99,14 +119,15 @@ class FactorizationMachine:
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """A model of `labels.toxic` (doc_id, toxic), learned from at most SAMPLE
     labelled documents that are not held out, drawn by a hash of doc_id.
-    Without any such document the model scores every text 0.5."""
+    Without any such document the model scores every text 0.25; with labels of
+    one kind only, every text gets their smoothed share."""
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     known = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     rows = (
         documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # at most SAMPLE rows
-        .dropDuplicates(["doc_id"]).select("doc_id", _terms(F.col("text")).alias("terms"), "toxic").toArrow()
+        .dropDuplicates(["doc_id"])
     )
-    rows = rows.sort_by("doc_id")
+    rows = _with_terms(rows).select("doc_id", "terms", "toxic").toArrow().sort_by("doc_id")
     model = FactorizationMachine()
     if rows.num_rows:
         docs = [np.asarray(x, np.int64) for x in rows.column("terms").to_pylist()]
@@ -118,7 +139,7 @@ def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFra
     """One row (doc_id, score, predicted) per row of `documents` (doc_id, text).
 
     The score lies between 0 and 1; NULL, empty and blank texts get that of an
-    unknown word.  Repeated rows get equal scores and other columns are ignored."""
+    unknown word.  Repeated rows get equal scores, other columns are ignored, and an empty table gives no rows."""
     shared = documents.sparkSession.sparkContext.broadcast(model)  # TERMS weights and vectors
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +153,7 @@ def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFra
                     ["doc_id", "score", "predicted"],
                 )
 
-    terms = documents.select("doc_id", _terms(F.col("text")).alias("terms"))
+    terms = _with_terms(documents.select("doc_id", "text"))
     return terms.mapInArrow(scored, "doc_id long, score double, predicted int")
 
 

@@ -206,6 +206,33 @@ def test_toxicity_on_held_out_rows(spark):
     assert len(scores) == 602 and right > 0.97 and scores["score"].between(0, 1).all()
 
 
+def test_toxicity_inside_runs_and_joined_words(spark):
+    # Made-up texts; 'zzbadword' and the signs 坏话 stand for insults.
+    rng = random.Random(7)
+
+    def signs(n):
+        return "".join(rng.choices("天地人山水火木金土日月星", k=n))
+
+    def insult(i):
+        return (f"well/zzbadword,{signs(2)}", f"{sentence(rng, 1)}zzzbadword{sentence(rng, 1)}", f"{signs(4)}坏话{signs(4)}")[i % 3]
+
+    texts = [f"{sentence(rng, 12)} {signs(8)} {insult(i // 3) if i % 3 == 0 else ''}" for i in range(900)]
+    docs = table(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels)
+    new = [f"{sentence(rng, 12)} {x}" for x in ("hhh-zzbadword.", "ddddddzzbadwordeeeeee", "水水坏话天", "天地人山水", "a/b", "")]
+    got = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(table(spark, new), model).collect()}
+    assert got == {0: 1, 1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
+
+
+def test_nothing_is_toxic_without_toxic_labels(spark):
+    docs = table(spark, ["some words here", "other words", None, ""] * 20)
+    for labels in (docs.select("doc_id", F.lit(0).alias("toxic")), docs.select("doc_id", F.lit(0).alias("toxic")).where("doc_id < 0")):
+        scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).toPandas()
+        assert len(scores) == 80 and (scores["score"] < 0.5).all() and not scores["predicted"].any()
+    assert toxicity.score_toxicity(docs.where("doc_id < 0"), toxicity.FactorizationMachine()).count() == 0
+
+
 def test_empty_tables(spark, scratch_dir):
     none = table(spark, ["x"]).where("doc_id < 0")
     assert near_copies.near_copies(none).count() == lines.without_repeated_lines(none).count() == 0
