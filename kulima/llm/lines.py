@@ -1,10 +1,11 @@
 """Remove lines that repeat an earlier line, exactly or but for one word.
 
 Lines of two documents are near duplicates if one word replaced, added or left
-out turns one into the other and at least KEPT_WORDS words stay.  Every line
-emits its variants with one word left out, and itself, as hashed keys that
+out turns one into the other and at least KEPT_WORDS words stay.  Lines of at most KEPT_WORDS words are
+near duplicates too if one letter or sign does so, at least KEPT_LETTERS characters stay and both hold
+the same numbers (lines that count pages or steps differ).  Every line emits its variants with one word (or letter) left out, and itself, as hashed keys that
 name the gap.  Two lines with an equal key differ at most in that gap, so each group of a key needs
-only its earliest line: every other member repeats it.  The word distance of the two is verified.
+only its earliest line: every other member repeats it.  The distance of the two is verified.
 
 Only lines that share their first or last half with another line can
 have such a partner; the variants of all others are never made."""
@@ -21,54 +22,73 @@ from kulima.llm.words import BLANK_RUN, BLANKS, WORD, words
 from kulima.session import stored
 
 KEPT_WORDS = 7
+KEPT_LETTERS = 12
+NOT_DIGITS = r"\P{Nd}+"
 
 
 def _half_keys(lines: DataFrame) -> DataFrame:
-    """`lines` (with `text`) and `halves`: hashes of a line's first and last words, of half its words and of half of one word less.
+    """`lines` (with `text`) and `halves`: hashes of a line's first and last half, and of those of a line one word (or letter) shorter.
 
-    Every line passes here, so the halves are cut from the text, without an array of its words."""
+    Every line passes here, so the halves are cut from the text, without an array of its words.
+    They only pick candidates: two hashes of 32 bits share one number."""
     text = F.col("text")
     uneven = reduce(or_, [text.contains(blank) for blank in ("  ", *BLANKS[1:])])
     spaced = lines.withColumn("plain", F.trim(F.when(uneven, F.regexp_replace(text, BLANK_RUN, " ")).otherwise(text)))
     blanks = F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit("")))
-    counted = spaced.withColumn("n", blanks + 1)
+    counted = spaced.withColumn("n", blanks + 1).withColumn("letters", F.char_length("plain"))
+    plain, n, letters = F.col("plain"), F.col("n"), F.col("letters")
 
-    def halves(half: Column) -> list[Column]:
-        first, last = (F.call_function("substring_index", F.col("plain"), F.lit(" "), n) for n in (half, -half))
-        return [F.xxhash64(F.lit(0), half, first), F.xxhash64(F.lit(1), half, last)]
+    def by_words(half: Column) -> list[Column]:
+        return [F.call_function("substring_index", plain, F.lit(" "), cut) for cut in (half, -half)]
 
-    n = F.col("n")
-    keys = F.array_distinct(F.array(*halves(F.floor(n / 2).cast("int")), *halves(F.floor((n - 1) / 2).cast("int"))))
-    return counted.withColumn("halves", F.when(n >= KEPT_WORDS, keys)).drop("plain", "n")
+    def by_letters(half: Column) -> list[Column]:
+        return [F.left(plain, half), F.right(plain, half)]
 
+    def keys(halves, size: Column) -> Column:
+        cuts = [F.floor(size / 2).cast("int"), F.floor((size - 1) / 2).cast("int")]
+        return F.array_distinct(F.array(*[F.hash(F.lit(side), cut, x) for cut in cuts for side, x in enumerate(halves(cut))]))
 
-def _gap_keys(lines: DataFrame) -> DataFrame:
-    """Rows (first, key) for the lines (first, w): each line with every word left out, and whole, for every gap.
+    found = F.when(n >= KEPT_WORDS, keys(by_words, n))
+    short = F.when((n <= KEPT_WORDS) & (letters >= KEPT_LETTERS), keys(by_letters, letters))
+    none = F.array().cast("array<int>")
+    either = F.concat(F.coalesce(found, none), F.coalesce(short, none))
+    return counted.withColumn("halves", either).drop("plain", "n", "letters")
 
-    A variant is hashed by its pairs of neighbouring words, so leaving out a word changes three pairs."""
+
+def _gap_keys(lines: DataFrame, kept: int) -> DataFrame:
+    """Rows (first, key) for the lines (first, w, numbers): each line with every element of `w` left out, and whole, for every gap.
+
+    A key hashes what stands before the gap, by its place from the start, and what stands after
+    it, by its place from the end, with the line's `numbers`.  `kept` elements have to stay."""
+    longest = lines.agg(F.max(F.size("w"))).first()[0] or 0
     # One column at a time: an array used inside a lambda has to be a column, or it is built for every element.
-    ends = lines.select("first", F.concat(F.array(F.lit("")), "w", F.array(F.lit(""))).alias("ends"))
-    end = F.col("ends")
-    pairs = ends.select(
-        "first", "ends", F.transform(F.slice(end, 1, F.size(end) - 1), lambda x, i: F.xxhash64(x, end[i + 1])).alias("pairs")
-    )
-    hashed = pairs.select(
-        "first", "ends", "pairs", (F.size("ends") - 2).alias("n"),
-        F.aggregate("pairs", F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x)).alias("whole"),
+    sums = lines.select(
+        "first", "numbers", F.size("w").alias("n"),
+        F.transform("w", lambda x, i: F.xxhash64(i, x)).alias("before"),
+        F.transform("w", lambda x, i: F.xxhash64(F.size("w") - i, x)).alias("after"),
     )
-    n, whole, pair = F.col("n"), F.col("whole"), F.col("pairs")
+    step = 1
+    while step < longest:  # running XOR: each pass doubles the number of elements that a sum covers
+        for side in ("before", "after"):
+            x = F.col(side)
+            added = F.transform(x, lambda v, i: F.when(i >= step, v.bitwiseXOR(F.get(x, i - step))).otherwise(v))
+            sums = sums.withColumn(side, F.when(F.col("n") > step, added).otherwise(x))
+        step *= 2
+    zero = F.array(F.lit(0).cast("long"))
+    sums = sums.select("first", "numbers", "n", F.concat(zero, "before").alias("before"), F.concat(zero, "after").alias("after"))
+    n, before, after = F.col("n"), F.col("before"), F.col("after")
 
-    def without(i: Column) -> Column:
-        left = whole.bitwiseXOR(pair[i]).bitwiseXOR(pair[i + 1]).bitwiseXOR(F.xxhash64(end[i], end[i + 2]))
-        return F.xxhash64(i, n - 1, left)
+    def key(gap: Column, left_out: int) -> Column:
+        return F.xxhash64("numbers", gap, n - left_out, before[gap], after[n].bitwiseXOR(after[gap + left_out]))
 
-    shorter = F.when(n > KEPT_WORDS, F.transform(F.sequence(F.lit(0), n - 1), without))
-    same = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(i, n, whole))
-    return hashed.select("first", F.explode(F.concat(F.coalesce(shorter, F.array().cast("array<bigint>")), same)).alias("key"))
+    shorter = F.when(n > kept, F.transform(F.sequence(F.lit(0), n - 1), lambda i: key(i, 1)))
+    same = F.when(n >= kept, F.transform(F.sequence(F.lit(0), n), lambda i: key(i, 0)))
+    none = F.array().cast("array<bigint>")
+    return sums.select("first", F.explode(F.concat(F.coalesce(shorter, none), F.coalesce(same, none))).alias("key"))
 
 
-def one_word_apart(a: Column, b: Column) -> Column:
-    """Whether two word arrays are equal but for one word replaced, added or left out."""
+def one_apart(a: Column, b: Column) -> Column:
+    """Whether two arrays are equal but for one element replaced, added or left out."""
 
     def common(x: Column, y: Column) -> Column:
         differs = F.array_position(F.zip_with(x, y, lambda p, q: ~p.eqNullSafe(q)), True)
@@ -83,6 +103,15 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("text").rlike(WORD))
 
 
+def _near_repeats(lines: DataFrame, kept: int) -> DataFrame:
+    """The places (first) of the lines (first, w, numbers) that are one element of `w` away from an earlier one."""
+    keys = _gap_keys(lines, kept)
+    earliest = keys.groupBy("key").agg(F.min("first").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = keys.join(earliest, "key").where("first > earliest").select("first", "earliest").distinct()
+    earlier = lines.select(F.col("first").alias("earliest"), F.col("w").alias("v"))
+    return pairs.join(lines, "first").join(earlier, "earliest").where(one_apart(F.col("w"), F.col("v"))).select("first")
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Rows (doc_id, lines): the numbers, from 0, of the lines of a document that repeat an earlier one.
 
@@ -101,17 +130,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     partners = halves.join(shared, "half", "left_semi").select("first.*").distinct()
     near = split.join(partners, ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"])
-    near = stored(near.select("doc_id", "line", words(F.col("text")).alias("w")), "near-lines")
-
-    texts = near.select(place.alias("first"), "w")
-    keys = _gap_keys(texts)
-    earliest = keys.groupBy("key").agg(F.min("first").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = keys.join(earliest, "key").where("first > earliest").select("first", "earliest").distinct()
-    earlier = near.select(place.alias("earliest"), F.col("w").alias("v"))
-    repeats = (
-        pairs.join(texts, "first").join(earlier, "earliest").where(one_word_apart(F.col("w"), F.col("v")))
-        .select("first").distinct().withColumn("near", F.lit(True))
-    )
+    near = stored(near.select(place.alias("first"), words(F.col("text")).alias("w")), "near-lines")
+    plain = F.array_join("w", " ")
+    numbers = F.trim(F.regexp_replace(plain, NOT_DIGITS, " "))
+    # Lines of KEPT_WORDS words may gain a word or change a letter, so they are compared both ways.
+    by_words = near.where(F.size("w") >= KEPT_WORDS).withColumn("numbers", F.lit(""))
+    by_letters = near.where(F.size("w") <= KEPT_WORDS).select("first", F.split(plain, "").alias("w"), numbers.alias("numbers"))
+    repeats = _near_repeats(by_words, KEPT_WORDS).union(_near_repeats(by_letters, KEPT_LETTERS))
+    repeats = repeats.distinct().withColumn("near", F.lit(True))
     verdict = distinct.select("k1", "k2", "first").join(repeats, "first", "left")
     dropped = hashed.select("doc_id", "line", "k1", "k2").join(verdict, ["k1", "k2"])
     dropped = dropped.where(F.coalesce("near", F.lit(False)) | (place != F.col("first")))
@@ -122,7 +148,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """`documents` (doc_id, text and any other columns) without repeated lines.
 
     Returns the rows as `document` beside the new `text` and n_removed.  Lines
-    without words always stay, as do NULL texts.  Rows that repeat a doc_id count as one document."""
+    without words always stay, as do NULL texts.  Rows that repeat a doc_id count as one document.
+    Texts and lines may have any length, other columns stay as they are, and an empty table gives no rows."""
     # Stored, so that Spark knows its size and moves the texts only where it is large.
     found = stored(repeated_lines(documents.select("doc_id", "text")), "repeated-lines").select(F.col("doc_id").alias("of"), "lines")
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -69,6 +70,37 @@ def test_lines_one_word_apart_go(spark):
     assert got == {0: line, 1: "new", 2: "short line", 3: "", 4: "short lime\n", 5: None, 6: ""}
 
 
+def test_repeated_lines_match_brute_force(spark):
+    rng = random.Random(12)
+    seen = ["s p a q p b q e f g h", "s p b q p a q e f g h", "s p a q p b q e f g X", "Short repeated footer line here"]
+    seen += ["Short, repeated footer line here", "Step 1 of the guide", "Step 2 of the guide", "Step x of the guide", "Step y of the guide"]
+    seen += ["one two three four five six seven", "one two three four five six seven eight", "x " * 3000 + "y", "x " * 3000 + "z"]
+    for _ in range(500):  # change, add or leave out a word or a letter of an earlier line
+        old = rng.choice(seen[13:][-60:] or seen[:1]) if rng.random() < 0.8 else " ".join(rng.choices(["ab", "c", "dd"], k=rng.randint(6, 12)))
+        blank = rng.choice([" ", ""])
+        cells = old.split() if blank else list(old)
+        i = rng.randrange(len(cells))
+        cells[i : i + rng.randint(0, 1)] = [rng.choice("abcd1")] * rng.randint(0, 1)
+        seen.append(" ".join(blank.join(cells).split()) or "a")
+
+    def near(a, b, kept):
+        short, longest = sorted((len(a), len(b)))
+        if longest - short > 1 or short < kept + (short == longest):
+            return False
+        left = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), short)
+        right = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), short)
+        return left + right >= longest - 1
+
+    def repeats(a, b):
+        v, w = a.split(), b.split()
+        by_letters = len(v) <= 7 and len(w) <= 7 and re.findall(r"\d+", a) == re.findall(r"\d+", b)
+        return a == b or near(v, w, 7) or (by_letters and near(a, b, 12))
+
+    want = {i for i, x in enumerate(seen) if any(repeats(x, y) for y in seen[:i])}
+    got = lines.without_repeated_lines(table(spark, seen)).where("n_removed = 1").collect()
+    assert {r["document"]["doc_id"] for r in got} == want and {2, 4, 8, 10, 12} <= want and not {1, 6, 7} & want
+
+
 def test_tokens_round_trip(spark, texts):
     import tiktoken
 
@@ -214,7 +246,7 @@ def test_toxicity_inside_runs_and_joined_words(spark):
         return "".join(rng.choices("天地人山水火木金土日月星", k=n))
 
     def insult(i):
-        return (f"well/zzbadword,{signs(2)}", f"{sentence(rng, 1)}zzzbadword{sentence(rng, 1)}", f"{signs(4)}坏话{signs(4)}")[i % 3]
+        return (f"{sentence(rng, 1)}/zzbadword,{signs(2)}", f"{sentence(rng, 1)}zzbadword{sentence(rng, 1)}", f"{signs(4)}坏话{signs(4)}")[i % 3]
 
     texts = [f"{sentence(rng, 12)} {signs(8)} {insult(i // 3) if i % 3 == 0 else ''}" for i in range(900)]
     docs = table(spark, texts)
