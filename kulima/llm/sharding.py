@@ -7,6 +7,7 @@ Rebalancing edits the map, so only the records of moved slots move."""
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,12 +69,8 @@ def write_map(spark: SparkSession, path: str, version: int, placed: dict[int, in
     ).write.parquet(f"{path}/version={version}")
 
 
-def shard_documents(documents: DataFrame, shards: int, map_path: str) -> DataFrame:
-    """One row (doc_id, size, text_crc32, virtual_slot, shard, slot) per row of `documents` (doc_id, text).
-
-    size is the UTF-8 length of the text (NULL: 0) plus ROW_BYTES; slot numbers
-    the rows of a shard from 0 without gaps.  The map is stored as version 1 under `map_path`.
-    Repeated rows get their own slots; other columns are ignored."""
+def _shard(documents: DataFrame, map_path: str, version: int, place: Callable[[dict[int, int]], dict[int, int]]) -> DataFrame:
+    """Shard `documents` by the map that `place` makes from the bytes per slot, stored as `version`."""
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(
         "doc_id",
@@ -83,9 +80,9 @@ def shard_documents(documents: DataFrame, shards: int, map_path: str) -> DataFra
     )
     # One row per virtual slot: VIRTUAL_SLOTS at most.
     found = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()
-    placed = fill_shards({r["virtual_slot"]: r["bytes"] for r in found}, shards)
-    write_map(documents.sparkSession, map_path, 1, placed, {r["virtual_slot"]: r["rows"] for r in found})
-    slots = documents.sparkSession.read.parquet(f"{map_path}/version=1")
+    placed = place({r["virtual_slot"]: r["bytes"] for r in found})
+    write_map(documents.sparkSession, map_path, version, placed, {r["virtual_slot"]: r["rows"] for r in found})
+    slots = documents.sparkSession.read.parquet(f"{map_path}/version={version}")
     order = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32")
     return (
         rows.withColumn("nth", F.row_number().over(order) - 1)
@@ -95,6 +92,27 @@ def shard_documents(documents: DataFrame, shards: int, map_path: str) -> DataFra
     )
 
 
+def shard_documents(documents: DataFrame, shards: int, map_path: str) -> DataFrame:
+    """One row (doc_id, size, text_crc32, virtual_slot, shard, slot) per row of `documents` (doc_id, text).
+
+    size is the UTF-8 length of the text (NULL: 0) plus ROW_BYTES; slot numbers
+    the rows of a shard from 0 without gaps.  The map is stored as version 1 under `map_path`.
+    Repeated rows get their own slots, rows without a doc_id share one virtual slot, other columns
+    are ignored, and an empty table gives no rows."""
+    return _shard(documents, map_path, 1, lambda weights: fill_shards(weights, shards))
+
+
+def reshard_documents(documents: DataFrame, shards: int, map_path: str) -> DataFrame:
+    """Like `shard_documents`, by an edited copy of the latest map under `map_path`.
+
+    Use it when documents came or went, or for another number of shards: only virtual slots that
+    the new bytes or shards make move change their shard.  The edited map becomes the next version."""
+    maps = documents.sparkSession.read.parquet(map_path)
+    version = maps.agg(F.max("version")).first()[0]
+    before = {r["virtual_slot"]: r["shard"] for r in maps.where(F.col("version") == version).collect()}  # VIRTUAL_SLOTS rows
+    return _shard(documents, map_path, version + 1, lambda weights: rebalance(before, weights, shards))
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The `documents` table in 40 shards of nearly equal bytes."""
     rows = shard_documents(spark.read.parquet(f"{folder}/documents.parquet"), 40, run_dir(spark, "shard-map"))

@@ -139,6 +139,21 @@ def test_shards_are_even_and_gapless(spark, texts, scratch_dir):
     assert len(moved) == 20 and {after[i] for i in moved} == {4}
 
 
+def test_stored_map_is_edited(spark, scratch_dir):
+    docs = table(spark, [None if i % 90 == 0 else "x" * (i % 50) for i in range(3000)])
+    path = f"{scratch_dir}/edited-map"
+    before = sharding.shard_documents(docs, 4, path).toPandas().set_index("doc_id")
+    after = sharding.reshard_documents(docs, 5, path).toPandas().set_index("doc_id")
+    moved = after["size"].where(after["shard"] != before["shard"].reindex(after.index), 0)  # bytes
+    loads = after.groupby("shard")["size"].sum()
+    assert len(after) == 3000 and len(loads) == 5 and loads.max() <= 1.03 * loads.mean() and moved.sum() <= 0.21 * loads.sum()
+    for _, part in after.groupby("shard"):
+        assert sorted(part["slot"]) == list(range(len(part)))
+    same = sharding.reshard_documents(docs, 5, path).toPandas().set_index("doc_id")
+    assert (same["shard"] != after["shard"].reindex(same.index)).mean() < 0.03
+    assert {r["version"] for r in spark.read.parquet(path).select("version").distinct().collect()} == {1, 2, 3}
+
+
 def test_notices(spark):
     texts = ["Words before. Released under the MIT License. And more", "LICENSED under CC BY-NC 4.0.", "the MIT License", None, ""]
     got = {(r["doc_id"], r["license"]) for r in licenses.find_notices(table(spark, texts)).collect()}
