@@ -6,13 +6,13 @@ picks one signature position, or with chance 1/4 two, and sends each set to the
 its token there.  Two sets of similarity s stay together at a position with
 chance s, so on average at least one branch keeps a similar pair together,
 while dissimilar sets part quickly.  Sets that meet in a small node are compared with
-each other.  Nodes that stay large branch on; what is still large after that
-holds near copies of one text, and is compared in blocks that share a common member.
-Independent trees bring the recall to its target: with 10 trees of 6 levels
-a pair at the threshold meets with chance 0.998.
+each other.  Nodes that stay large branch on.  Independent trees bring the recall to its target:
+with 10 trees of 6 levels a pair at the threshold meets with chance 0.998.
 
-Similar pairs are confirmed on the full sets, first those that span each group,
-then every candidate between groups that are still apart.  Equal sets are collapsed before the join."""
+Similar pairs are confirmed on the full sets.  First each set is compared with the most similar
+one before it, which links most near copies.  Then all sets of a node that are still in different groups
+are compared, however many the node holds: a large node is dealt into cells where any two
+such sets meet.  Equal sets are collapsed before the join."""
 
 from __future__ import annotations
 
@@ -32,7 +32,9 @@ PERCENT = 80  # links need 100 * intersection >= PERCENT * union
 TOKENS = 128  # minwise tokens of a signature, one byte each
 TREES = 10
 LEVELS = 6  # levels a node branches before its size is looked at again
-SMALL = 64  # sets of a node that are compared with each other
+SMALL = 64  # nodes with more sets branch on, and are dealt into blocks at the first comparison
+CELL = 256  # sets that each side brings to a cell of a large node, about
+COLUMNS = 4096  # shingles whose common sets are counted at once
 # Pairs whose signatures agree less are no candidates: four standard errors below the threshold.
 AGREE = int(TOKENS * (PERCENT / 100 - 4 * (0.8 * 0.2 / TOKENS) ** 0.5))
 
@@ -94,73 +96,103 @@ def _branched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), ids], ["node", "doc_id"])
 
 
-def _compared(every: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function that finds the candidate pairs (node, a, b, more) of rows (node, doc_id, sig, group) that lie together by node.
+def _compared(spans: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that compares the signatures of rows (node, doc_id, sig, group) that lie together by node.
 
-    Only pairs between different groups count: all of them, or those of a strongest
-    forest that spans the node, where `more` tells whether the node has others."""
+    It returns rows (node, a, b, same): the pairs of a strongest forest that spans the similar sets
+    of each node, or else each set `a` that has a similar one `b` in another group, once."""
 
     def alike(rows: list[tuple[int, int, bytes, int]]) -> Iterator[tuple[int, int, int]]:
         sig = np.frombuffer(b"".join(r[2] for r in rows), np.uint8).reshape(-1, TOKENS)
+        group = np.array([r[3] for r in rows])
         for start in range(len(rows) - 1):
             same = (sig[start + 1 :] == sig[start]).sum(axis=1)
-            for k in np.flatnonzero(same >= AGREE):
+            for k in np.flatnonzero((same >= AGREE) & (group[start + 1 :] != group[start])):
                 yield int(same[k]), start, start + 1 + int(k)
 
-    def flush(rows: list[tuple[int, int, bytes, int]], out: list[tuple[int, int, int, bool]]) -> None:
-        root: dict[int, int] = {}
+    def forest(rows: list[tuple[int, int, bytes, int]]) -> Iterator[tuple[int, int, int]]:
+        root = list(range(len(rows)))
 
         def top(x: int) -> int:
-            while root.setdefault(x, x) != x:
+            while root[x] != x:
                 x = root[x]
             return x
 
-        found, more = [], False
-        for _, i, j in sorted(alike(rows), reverse=True):
-            (_, a, _, x), (_, b, _, y) = rows[i], rows[j]
-            if x == y:
-                continue
-            x, y = top(x), top(y)
-            if every or x != y:
-                found.append((min(a, b), max(a, b)))
-            else:
-                more = True
-            if not every:
+        for same, i, j in sorted(alike(rows), reverse=True):
+            x, y = top(i), top(j)
+            if x != y:
                 root[max(x, y)] = min(x, y)
-        out.extend((rows[0][0], a, b, more) for a, b in found)
+                yield same, i, j
 
-    def packed(out: list[tuple[int, int, int, bool]]) -> pa.RecordBatch:
-        node, a, b, more = zip(*out) if out else ((), (), (), ())
-        columns = [pa.array(node, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(more, pa.bool_())]
-        return pa.RecordBatch.from_arrays(columns, ["node", "a", "b", "more"])
+    def partners(rows: list[tuple[int, int, bytes, int]]) -> Iterator[tuple[int, int, int]]:
+        found: dict[int, tuple[int, int]] = {}
+        for same, i, j in alike(rows):
+            found.setdefault(i, (same, j))
+            found.setdefault(j, (same, i))
+        return ((same, i, j) for i, (same, j) in found.items())
+
+    def packed(nodes: list[list[tuple[int, int, bytes, int]]]) -> pa.RecordBatch:
+        pairs = forest if spans else partners
+        out = [(rows[0][0], rows[i][1], rows[j][1], same) for rows in nodes for same, i, j in pairs(rows)]
+        columns = zip(*out) if out else ((), (), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "a", "b", "same"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, bytes, int]] = []
         for batch in batches:
-            out: list[tuple[int, int, int, bool]] = []
+            whole = []
             for row in zip(*(batch.column(c).to_pylist() for c in ("node", "doc_id", "sig", "group"))):
                 if held and held[0][0] != row[0]:
-                    flush(held, out)
+                    whole.append(held)
                     held = []
                 held.append(row)
-            yield packed(out)
-        out = []
-        if held:
-            flush(held, out)
-        yield packed(out)
+            yield packed(whole)
+        yield packed([held] if held else [])
 
     return compared
 
 
+def _linked(rows: pa.Table) -> pa.Table:
+    """Links (a, b) that span the similar sets of different groups among rows (doc_id, group, shingles)."""
+    sets = rows.column("shingles").combine_chunks()
+    ids, group = rows.column("doc_id").to_numpy(), rows.column("group").to_numpy()
+    n = np.asarray(sets.value_lengths()).astype(np.int64)
+    owner = np.repeat(np.arange(len(n)), n)
+    _, shingle, seen = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = seen[shingle] > 1
+    owner, column = owner[shared], (np.cumsum(seen > 1) - 1)[shingle[shared]]
+    order = np.argsort(column)
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(n), len(n)))
+    for low in range(0, int((seen > 1).sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        holds = np.zeros((len(n), COLUMNS), np.float32)
+        holds[owner[part], column[part] - low] = 1
+        common += holds @ holds.T
+    similar = (100 * common >= PERCENT * (n[:, None] + n - common)) & (group[:, None] != group)
+    found, new = [], np.ones(len(n), bool)
+    for start in range(len(n)):
+        reached = [start] if new[start] else []
+        new[start] = False
+        while reached:
+            at = reached.pop()
+            others = np.flatnonzero(similar[at] & new)
+            new[others] = False
+            found.extend((ids[at], ids[other]) for other in others)
+            reached.extend(others)
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def _met(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows (node, doc_id) of nodes with 2 to SMALL sets, and those of larger nodes with their size."""
+    """Rows (node, doc_id, size) of nodes with 2 to SMALL sets, and those of larger nodes."""
     sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     met = stored(rows.join(sizes, "node"), "nodes")
     return met.where(F.col("size") <= SMALL), met.where(F.col("size") > SMALL)
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
-    """Rows (node, doc_id): the distinct sets (doc_id, sig) that meet in some tree."""
+    """Rows (node, doc_id, size): the distinct sets (doc_id, sig) that meet in some tree."""
     sig = sets.select("doc_id", "sig")
     roots = sig.select(F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("tree"), "doc_id", "sig").select(
         F.xxhash64("tree").alias("node"), "doc_id", "sig"
@@ -168,27 +200,53 @@ def _nodes(sets: DataFrame) -> DataFrame:
     small, large = _met(roots.mapInArrow(_branched, "node long, doc_id long"))
     again = large.join(sig, "doc_id").select("node", "doc_id", "sig").mapInArrow(_branched, "node long, doc_id long")
     smaller, dense = _met(again)
-    # Near copies of one text: blocks of SMALL sets, each with one common member of the node.
+    return small.unionByName(smaller).unionByName(dense).select("node", "doc_id", "size")
+
+
+def _blocks(nodes: DataFrame) -> DataFrame:
+    """Rows (node, doc_id) with large nodes dealt into blocks of about SMALL sets and one common member."""
+    large = nodes.where(F.col("size") > SMALL)
     blocks = F.ceil(F.col("size") / F.lit(SMALL)).cast("int")
-    dealt = dense.withColumn("block", F.pmod(F.xxhash64("doc_id", "node"), blocks).cast("int"))
+    dealt = large.withColumn("block", F.pmod(F.xxhash64("doc_id", "node"), blocks).cast("int"))
     hubs = (
-        dense.groupBy("node")
+        large.groupBy("node")
         .agg(F.min_by("doc_id", F.xxhash64("doc_id", "node")).alias("doc_id"), F.first("size").alias("size"))
         .select("node", "doc_id", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     )
     dealt = dealt.select("node", "doc_id", "block").unionByName(hubs)
-    rows = small.select("node", "doc_id").unionByName(smaller.select("node", "doc_id"))
-    return rows.unionByName(dealt.select(F.xxhash64("node", "block").alias("node"), "doc_id"))
+    small = nodes.where(F.col("size") <= SMALL).select("node", "doc_id")
+    return small.unionByName(dealt.select(F.xxhash64("node", "block").alias("node"), "doc_id"))
+
+
+def _cells(nodes: DataFrame) -> DataFrame:
+    """Rows (node, doc_id) of the nodes (node, doc_id, group) with several groups, large ones dealt into
+    cells: any two sets of a node meet in one of them, unless both are in its largest group."""
+    counts = nodes.groupBy("node", "group").agg(F.count(F.lit(1)).alias("n"))
+    sizes = counts.groupBy("node").agg(
+        F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("groups")
+    )
+    # Every set stays in one row of cells; those outside the largest group also visit one column.
+    down = F.ceil(F.col("size") / F.lit(CELL)).cast("int")
+    across = F.ceil((F.col("size") - F.col("main.n")) / F.lit(CELL)).cast("int")
+    rows = nodes.join(sizes.where("groups > 1"), "node").select(
+        "node", "doc_id", (F.col("group") != F.col("main.group")).alias("visits"), down.alias("down"), across.alias("across")
+    )
+    row = F.pmod(F.xxhash64("doc_id", "node"), "down").cast("int")
+    column = F.pmod(F.xxhash64("node", "doc_id"), "across").cast("int")
+    stays = F.transform(F.sequence(F.lit(0), F.col("across") - 1), lambda x: row * F.col("across") + x)
+    visits = F.transform(F.sequence(F.lit(0), F.col("down") - 1), lambda x: x * F.col("across") + column)
+    cells = F.when(F.col("visits"), F.array_union(stays, visits)).otherwise(stays)
+    return rows.select("node", "doc_id", F.explode(cells).alias("cell")).select(F.xxhash64("node", "cell").alias("node"), "doc_id")
 
 
-def _candidates(nodes: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
+def _candidates(nodes: DataFrame, sets: DataFrame, spans: bool) -> DataFrame:
     """Candidate pairs (see `_compared`) between different groups of the sets (doc_id, sig, group)."""
     return (
         nodes.join(sets.select("doc_id", "sig", "group"), "doc_id")
         .select("node", "doc_id", "sig", "group")
         .repartition("node")
         .sortWithinPartitions("node")
-        .mapInArrow(_compared(every), "node long, a long, b long, more boolean")
+        .mapInArrow(_compared(spans), "node long, a long, b long, same long")
     )
 
 
@@ -204,9 +262,9 @@ def _shingled(docs: DataFrame, length: int) -> DataFrame:
     return w.select("doc_id", shingle_hashes(F.col("w"), length).alias("shingles"))
 
 
-def _full_sets(pairs: DataFrame, docs: DataFrame, length: int, known: DataFrame | None = None) -> DataFrame:
-    """Rows (doc_id, shingles) for all documents of the pairs (a, b); those of `known` are not made again."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _full_sets(ids: DataFrame, docs: DataFrame, length: int, known: DataFrame | None = None) -> DataFrame:
+    """Rows (doc_id, shingles) for all documents of `ids` (doc_id); those of `known` are not made again."""
+    ids = ids.distinct()
     if known is not None:
         ids = ids.join(known.select("doc_id"), "doc_id", "left_anti")
     # Stored, so that Spark sends few ids to the texts. Repeated rows go before their texts become sets, which are larger.
@@ -252,17 +310,20 @@ def near_copies(documents: DataFrame, length: int = 2) -> DataFrame:
         found = sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         return found.withColumn("group", F.coalesce("component", "doc_id"))
 
-    # Pairs that span each node, then every pair of the nodes that hold more, where its groups are still apart.
-    spans = stored(_candidates(nodes, sets.withColumn("group", F.col("doc_id")), every=False), "pairs")
-    first = spans.select("a", "b").distinct()
-    full = _full_sets(first, docs, length)
+    # Each set with the most similar one before it.
+    spans = _candidates(_blocks(nodes), sets.withColumn("group", F.col("doc_id")), spans=True)
+    ordered = spans.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "same")
+    first = stored(ordered.groupBy("a").agg(F.max(F.struct("same", "b")).alias("best")).select("a", "best.b"), "pairs")
+    full = _full_sets(first.select(F.explode(F.array("a", "b")).alias("doc_id")), docs, length)
     groups = stored(components(_confirmed(first, full)), "groups")
-    named = nodes.join(grouped(groups).select("doc_id", "group"), "doc_id")
-    mixed = named.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_nodes = stored(mixed.select("node").join(spans.where("more"), "node", "left_semi"), "open-nodes")
-    again = nodes.join(open_nodes, "node", "left_semi")
-    apart = stored(_candidates(again, grouped(groups), every=True).select("a", "b").distinct(), "apart")
-    links = _confirmed(apart, _full_sets(apart, docs, length, full)).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    # Then all sets whose groups are still apart, where they meet.
+    named = stored(grouped(groups).select("doc_id", "sig", "group"), "named")
+    cells = _cells(nodes.join(named.select("doc_id", "group"), "doc_id").select("node", "doc_id", "group"))
+    apart = stored(_candidates(cells, named, spans=False).select("node", F.col("a").alias("doc_id")), "apart")
+    full = _full_sets(apart.select("doc_id"), docs, length, full)
+    met = apart.join(named.select("doc_id", "group"), "doc_id").join(full, "doc_id")
+    found = met.groupBy("node").applyInArrow(_linked, "a long, b long")
+    links = found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
     member = grouped(components(links)).select("key1", "key2", F.col("group").alias("component_id"))
     linked = signed.join(member, ["key1", "key2"]).select("doc_id", "n_shingles", "component_id")
     blank = docs.where(~worded).select(

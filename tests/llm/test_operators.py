@@ -53,6 +53,20 @@ def test_near_copies_match_brute_force(spark, texts):
     assert {i: r["n_shingles"] for i, r in got.items()} == {i: len(s) for i, s in enumerate(sets)}
 
 
+@pytest.fixture
+def crowded_pairs(spark, monkeypatch):
+    """400 texts that share just under 80 % of their shingles; each has one with just over 80 %.  Every node counts as large."""
+    for name, value in {"SMALL": 1, "TREES": 30, "CELL": 32}.items():
+        monkeypatch.setattr(near_copies, name, value, raising=False)
+    common = " ".join(f"w{i}" for i in range(160))
+    return table(spark, [" ".join([common, *(f"p{i // 2}x{k}" for k in range(3)), *(f"d{i}x{k}" for k in range(18))]) for i in range(400)])
+
+
+def test_near_copies_are_found_in_large_nodes(crowded_pairs):
+    got = near_copies.near_copies(crowded_pairs).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(400)}
+
+
 def test_corpus_keeps_texts_that_share_words_but_few_runs_of_five(spark, scratch_dir):
     w = sentence(random.Random(8), 60).split()
     # Three words changed: 53 of 65 pairs of words are common, but only 41 of 71 runs of five.
