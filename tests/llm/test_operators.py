@@ -67,6 +67,11 @@ def test_near_copies_are_found_in_large_nodes(crowded_pairs):
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(400)}
 
 
+def test_corpus_drops_near_copies_in_large_nodes(spark, crowded_pairs, scratch_dir):
+    kept = corpus_pipeline.drop_near_copies(spark, crowded_pairs, scratch_dir).collect()
+    assert sorted(r["doc_id"] for r in kept) == list(range(0, 400, 2))
+
+
 def test_corpus_keeps_texts_that_share_words_but_few_runs_of_five(spark, scratch_dir):
     w = sentence(random.Random(8), 60).split()
     # Three words changed: 53 of 65 pairs of words are common, but only 41 of 71 runs of five.
