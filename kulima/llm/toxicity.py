@@ -130,7 +130,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> FactorizationMachin
     rows = _with_terms(rows).select("doc_id", "terms", "toxic").toArrow().sort_by("doc_id")
     model = FactorizationMachine()
     if rows.num_rows:
-        docs = [np.asarray(x, np.int64) for x in rows.column("terms").to_pylist()]
+        terms = rows.column("terms").combine_chunks()
+        # Slices of one array: lists of Python numbers would take many times its memory.
+        docs = np.split(terms.flatten().to_numpy(), np.cumsum(np.asarray(terms.value_lengths()))[:-1])
         model.fit(docs, rows.column("toxic").to_numpy().astype(float))
     return model
 
