@@ -5,17 +5,19 @@ signature of minwise tokens.  A tree starts with all sets in one node; a node
 picks one signature position, or with chance 1/4 two, and sends each set to the child named by
 its token there.  Two sets of similarity s stay together at a position with
 chance s, so on average at least one branch keeps a similar pair together,
-while dissimilar sets part quickly.  Sets that meet in a small node are compared with
-each other.  Nodes that stay large branch on.  Independent trees bring the recall to its target:
+while dissimilar sets part quickly.  Independent trees bring the recall to its target:
 with 10 trees of 6 levels a pair at the threshold meets with chance 0.998.
 
 Similar pairs are confirmed on the full sets.  First each set is compared with the most similar
-one before it, which links most near copies.  Then all sets of a node that are still in different groups
-are compared, however many the node holds: a large node is dealt into cells where any two
-such sets meet.  Equal sets are collapsed before the join."""
+one before it, which links most near copies.  Then all sets that meet in a node and are still in different
+groups are compared.  The largest group of a node is compared once with all sets that it meets anywhere, not
+in every node again.  The other sets of a node are compared with each other; where they are very many, they
+branch on, in several ways at once: a pair that parts in one of them meets in another.  A large node or group is
+dealt into cells where any two such sets meet.  Equal sets are collapsed before the join."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,8 +34,10 @@ PERCENT = 80  # links need 100 * intersection >= PERCENT * union
 TOKENS = 128  # minwise tokens of a signature, one byte each
 TREES = 10
 LEVELS = 6  # levels a node branches before its size is looked at again
-SMALL = 64  # nodes with more sets branch on, and are dealt into blocks at the first comparison
-CELL = 256  # sets that each side brings to a cell of a large node, about
+SMALL = 2048  # nodes with more sets outside their largest group branch on
+WAYS = 4  # independent ways in which they do
+BLOCK = 64  # sets of a node that the first comparison takes together, about
+CELL = 512  # sets that each side brings to a cell of a large node, about
 COLUMNS = 4096  # shingles whose common sets are counted at once
 # Pairs whose signatures agree less are no candidates: four standard errors below the threshold.
 AGREE = int(TOKENS * (PERCENT / 100 - 4 * (0.8 * 0.2 / TOKENS) ** 0.5))
@@ -102,10 +106,11 @@ def _compared(spans: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     It returns rows (node, a, b, same): the pairs of a strongest forest that spans the similar sets
     of each node, or else each set `a` that has a similar one `b` in another group, once."""
 
-    def alike(rows: list[tuple[int, int, bytes, int]]) -> Iterator[tuple[int, int, int]]:
+    def alike(rows: list[tuple[int, int, bytes, int]], first: int) -> Iterator[tuple[int, int, int]]:
+        """The similar pairs of different groups with one of the `first` rows."""
         sig = np.frombuffer(b"".join(r[2] for r in rows), np.uint8).reshape(-1, TOKENS)
         group = np.array([r[3] for r in rows])
-        for start in range(len(rows) - 1):
+        for start in range(first):
             same = (sig[start + 1 :] == sig[start]).sum(axis=1)
             for k in np.flatnonzero((same >= AGREE) & (group[start + 1 :] != group[start])):
                 yield int(same[k]), start, start + 1 + int(k)
@@ -118,15 +123,18 @@ def _compared(spans: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 x = root[x]
             return x
 
-        for same, i, j in sorted(alike(rows), reverse=True):
+        for same, i, j in sorted(alike(rows, len(rows) - 1), reverse=True):
             x, y = top(i), top(j)
             if x != y:
                 root[max(x, y)] = min(x, y)
                 yield same, i, j
 
     def partners(rows: list[tuple[int, int, bytes, int]]) -> Iterator[tuple[int, int, int]]:
+        # The largest group comes last: its sets are compared with the others, not among themselves.
+        largest, size = Counter(r[3] for r in rows).most_common(1)[0]
+        rows.sort(key=lambda r: r[3] == largest)
         found: dict[int, tuple[int, int]] = {}
-        for same, i, j in alike(rows):
+        for same, i, j in alike(rows, len(rows) - size):
             found.setdefault(i, (same, j))
             found.setdefault(j, (same, i))
         return ((same, i, j) for i, (same, j) in found.items())
@@ -184,29 +192,48 @@ def _linked(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _met(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows (node, doc_id, size) of nodes with 2 to SMALL sets, and those of larger nodes."""
+def _met(rows: DataFrame) -> DataFrame:
+    """Rows (node, doc_id, size) of the nodes with several sets."""
     sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    met = stored(rows.join(sizes, "node"), "nodes")
-    return met.where(F.col("size") <= SMALL), met.where(F.col("size") > SMALL)
+    return stored(rows.join(sizes, "node").select("node", "doc_id", "size"), "nodes")
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
     """Rows (node, doc_id, size): the distinct sets (doc_id, sig) that meet in some tree."""
-    sig = sets.select("doc_id", "sig")
-    roots = sig.select(F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("tree"), "doc_id", "sig").select(
+    roots = sets.select(F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("tree"), "doc_id", "sig").select(
         F.xxhash64("tree").alias("node"), "doc_id", "sig"
     )
-    small, large = _met(roots.mapInArrow(_branched, "node long, doc_id long"))
-    again = large.join(sig, "doc_id").select("node", "doc_id", "sig").mapInArrow(_branched, "node long, doc_id long")
-    smaller, dense = _met(again)
-    return small.unionByName(smaller).unionByName(dense).select("node", "doc_id", "size")
+    return _met(roots.mapInArrow(_branched, "node long, doc_id long"))
+
+
+def _outside(nodes: DataFrame) -> DataFrame:
+    """Rows (node, doc_id, group, main, size): the sets of the nodes (node, doc_id, group) that are not in their node's largest group `main`."""
+    counts = nodes.groupBy("node", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("node").agg(F.max(F.struct("n", "group")).alias("most"), F.sum("n").alias("all"))
+    largest = largest.select("node", F.col("most.group").alias("main"), (F.col("all") - F.col("most.n")).alias("size"))
+    return stored(nodes.join(largest.where("size > 0"), "node").where("group != main"), "outside")
+
+
+def _meetings(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows (node, doc_id, group): where the sets (doc_id, sig, group) of different groups that share a node of `nodes` meet."""
+    group = sets.select("doc_id", "group")
+    outside = _outside(nodes.select("node", "doc_id").join(group, "doc_id"))
+    ways = outside.where(F.col("size") > SMALL).select(
+        "doc_id", F.explode(F.transform(F.sequence(F.lit(1), F.lit(WAYS)), lambda way: F.xxhash64("node", way))).alias("node")
+    )
+    again = ways.join(sets.select("doc_id", "sig"), "doc_id").select("node", "doc_id", "sig")
+    further = _outside(_met(again.mapInArrow(_branched, "node long, doc_id long")).select("node", "doc_id").join(group, "doc_id"))
+    among = outside.where(F.col("size") <= SMALL).unionByName(further).select("node", "doc_id", "group")
+    guests = outside.unionByName(further).select("main", "doc_id", "group").distinct()
+    hosts = group.join(guests.select("main").distinct(), F.col("group") == F.col("main")).select("main", "doc_id", "group")
+    whole = guests.unionByName(hosts).select(F.xxhash64(F.lit("group"), "main").alias("node"), "doc_id", "group")
+    return stored(among.unionByName(whole), "meetings")
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
-    """Rows (node, doc_id) with large nodes dealt into blocks of about SMALL sets and one common member."""
-    large = nodes.where(F.col("size") > SMALL)
-    blocks = F.ceil(F.col("size") / F.lit(SMALL)).cast("int")
+    """Rows (node, doc_id) with large nodes dealt into blocks of about BLOCK sets and one common member."""
+    large = nodes.where(F.col("size") > BLOCK)
+    blocks = F.ceil(F.col("size") / F.lit(BLOCK)).cast("int")
     dealt = large.withColumn("block", F.pmod(F.xxhash64("doc_id", "node"), blocks).cast("int"))
     hubs = (
         large.groupBy("node")
@@ -214,7 +241,7 @@ def _blocks(nodes: DataFrame) -> DataFrame:
         .select("node", "doc_id", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     )
     dealt = dealt.select("node", "doc_id", "block").unionByName(hubs)
-    small = nodes.where(F.col("size") <= SMALL).select("node", "doc_id")
+    small = nodes.where(F.col("size") <= BLOCK).select("node", "doc_id")
     return small.unionByName(dealt.select(F.xxhash64("node", "block").alias("node"), "doc_id"))
 
 
@@ -304,7 +331,7 @@ def near_copies(documents: DataFrame, length: int = 2) -> DataFrame:
     sets = stored(
         signed.groupBy("key1", "key2").agg(F.min("doc_id").alias("doc_id"), F.first("sig").alias("sig")), "sets"
     )
-    nodes = stored(_nodes(sets), "nodes")
+    nodes = _nodes(sets)
 
     def grouped(groups: DataFrame) -> DataFrame:
         found = sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -318,8 +345,7 @@ def near_copies(documents: DataFrame, length: int = 2) -> DataFrame:
     groups = stored(components(_confirmed(first, full)), "groups")
     # Then all sets whose groups are still apart, where they meet.
     named = stored(grouped(groups).select("doc_id", "sig", "group"), "named")
-    cells = _cells(nodes.join(named.select("doc_id", "group"), "doc_id").select("node", "doc_id", "group"))
-    apart = stored(_candidates(cells, named, spans=False).select("node", F.col("a").alias("doc_id")), "apart")
+    apart = stored(_candidates(_cells(_meetings(nodes, named)), named, spans=False).select("node", F.col("a").alias("doc_id")), "apart")
     full = _full_sets(apart.select("doc_id"), docs, length, full)
     met = apart.join(named.select("doc_id", "group"), "doc_id").join(full, "doc_id")
     found = met.groupBy("node").applyInArrow(_linked, "a long, b long")

@@ -53,6 +53,16 @@ def test_near_copies_match_brute_force(spark, texts):
     assert {i: r["n_shingles"] for i, r in got.items()} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def paired(i):
+    """Made-up text `i`: just over 80 % of its shingles are in its pair's other text, just under 80 % in all others."""
+    return " ".join([*(f"w{k}" for k in range(160)), *(f"p{i // 2}x{k}" for k in range(3)), *(f"d{i}x{k}" for k in range(18))])
+
+
+def test_near_copies_among_many_like_texts(spark):
+    got = near_copies.near_copies(table(spark, [paired(i) for i in range(600)])).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(600)}
+
+
 @pytest.fixture
 def crowded_pairs(spark, monkeypatch):
     """400 texts that share just under 80 % of their shingles; each has one with just over 80 %.  Every node counts as large."""
