@@ -24,6 +24,21 @@ from kulima.session import stored
 KEPT_WORDS = 7
 KEPT_LETTERS = 12
 NOT_DIGITS = r"\P{Nd}+"
+PLACES = 1 << 26  # bits that mark keys
+
+
+def _with_mark(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`rows` and `marked`: whether `keys`, whose columns `rows` has too, may name the row.
+
+    Every key sets the bit at its hash.  The bits go to the rows, so a join of the marked rows with `keys`
+    moves few others.  Their number is fixed: with very many keys more rows are marked by chance."""
+    place = F.pmod(F.xxhash64(*keys.columns), F.lit(PLACES))
+    bit = place.bitwiseAND(F.lit(63)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = keys.groupBy(F.shiftright(place, 6).alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    marked = F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
+    found = rows.join(F.broadcast(bits), F.shiftright(place, 6) == F.col("_word"), "left")
+    return found.withColumn("marked", marked).drop("_word", "_bits")
 
 
 def _half_keys(lines: DataFrame) -> DataFrame:
@@ -129,7 +144,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     halves = distinct.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     partners = halves.join(shared, "half", "left_semi").select("first.*").distinct()
-    near = split.join(partners, ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"])
+    partners = stored(partners, "near-places")
+    # Few lines have a partner: the texts of the others stay where they are.
+    marked = _with_mark(split, partners).where("marked")
+    near = marked.join(partners, ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"])
     near = stored(near.select(place.alias("first"), words(F.col("text")).alias("w")), "near-lines")
     plain = F.array_join("w", " ")
     numbers = F.trim(F.regexp_replace(plain, NOT_DIGITS, " "))
@@ -151,9 +169,12 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     without words always stay, as do NULL texts.  Rows that repeat a doc_id count as one document.
     Texts and lines may have any length, other columns stay as they are, and an empty table gives no rows."""
     # Stored, so that Spark knows its size and moves the texts only where it is large.
-    found = stored(repeated_lines(documents.select("doc_id", "text")), "repeated-lines").select(F.col("doc_id").alias("of"), "lines")
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
-    joined = rows.join(found, F.col("document.doc_id") == F.col("of"), "left")
+    found = stored(repeated_lines(documents.select("doc_id", "text")), "repeated-lines")
+    rows = documents.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    rows = _with_mark(rows, found.select("doc_id"))
+    # Only texts that may lose lines move to the join.
+    joined = rows.where("marked").join(found, "doc_id", "left").select("document", "lines")
+    joined = joined.unionByName(rows.where("not marked").select("document"), allowMissingColumns=True)
     kept = F.filter(F.split("document.text", "\n"), lambda x, i: ~F.array_contains("lines", i))
     text = F.when(F.col("lines").isNull(), F.col("document.text")).otherwise(F.array_join(kept, "\n"))
     return joined.select("document", text.alias("text"), F.coalesce(F.size("lines"), F.lit(0)).alias("n_removed"))
