@@ -22,12 +22,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kulima.llm.components import components
-from kulima.llm.words import WORD, shingle_hashes, words
+from kulima.llm.words import WORD, lower_ascii, shingle_hashes, words
 from kulima.session import stored
 
 PERCENT = 80  # links need 100 * intersection >= PERCENT * union
@@ -277,15 +276,8 @@ def _candidates(nodes: DataFrame, sets: DataFrame, spans: bool) -> DataFrame:
     )
 
 
-def _lowered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A-Z in lower case, other letters as they are."""
-    for batch in batches:
-        yield batch.set_column(1, "text", pc.ascii_lower(batch.column("text")))
-
-
 def _shingled(docs: DataFrame, length: int) -> DataFrame:
-    lowered = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_lowered, "doc_id long, text string")
-    w = lowered.select("doc_id", words(F.col("text")).alias("w"))
+    w = docs.select(F.col("doc_id").cast("long"), words(lower_ascii(F.col("text"))).alias("w"))
     return w.select("doc_id", shingle_hashes(F.col("w"), length).alias("shingles"))
 
 

@@ -4,6 +4,8 @@ A word is a run of characters other than ASCII white space."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 
 
+def lower_ascii(text: Column) -> Column:
+    """A-Z in lower case, other letters as they are."""
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; NULL and blank texts give an array with one empty string."""
     return F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS)), BLANK_RUN)
