@@ -41,6 +41,14 @@ def _with_mark(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return found.withColumn("marked", marked).drop("_word", "_bits")
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` is that of another row too.
+
+    Most keys are a row's own, so the keys are counted alone and few whole rows move."""
+    found = stored(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key), "shared-keys")
+    return _with_mark(rows, found).where("marked").drop("marked").join(found, key, "left_semi")
+
+
 def _half_keys(lines: DataFrame) -> DataFrame:
     """`lines` (with `text`) and `halves`: hashes of a line's first and last half, and of those of a line one word (or letter) shorter.
 
@@ -120,7 +128,8 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _near_repeats(lines: DataFrame, kept: int) -> DataFrame:
     """The places (first) of the lines (first, w, numbers) that are one element of `w` away from an earlier one."""
-    keys = _gap_keys(lines, kept)
+    # 32 bits of a key are enough to leave out nearly all that no other line has.
+    keys = stored(_shared(_gap_keys(lines, kept).withColumn("short", F.hash("key")), "short").drop("short"), "gap-keys")
     earliest = keys.groupBy("key").agg(F.min("first").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = keys.join(earliest, "key").where("first > earliest").select("first", "earliest").distinct()
     earlier = lines.select(F.col("first").alias("earliest"), F.col("w").alias("v"))
@@ -139,12 +148,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
     hashed = stored(keyed, "lines")
     distinct = stored(
-        hashed.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.first("halves").alias("halves")), "distinct-lines"
+        hashed.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.first("halves").alias("halves"), F.count(F.lit(1)).alias("n")),
+        "distinct-lines",
     )
     halves = distinct.select("first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    partners = halves.join(shared, "half", "left_semi").select("first.*").distinct()
-    partners = stored(partners, "near-places")
+    partners = stored(_shared(halves, "half").select("first.*").distinct(), "near-places")
     # Few lines have a partner: the texts of the others stay where they are.
     marked = _with_mark(split, partners).where("marked")
     near = marked.join(partners, ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"])
@@ -155,10 +163,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     by_words = near.where(F.size("w") >= KEPT_WORDS).withColumn("numbers", F.lit(""))
     by_letters = near.where(F.size("w") <= KEPT_WORDS).select("first", F.split(plain, "").alias("w"), numbers.alias("numbers"))
     repeats = _near_repeats(by_words, KEPT_WORDS).union(_near_repeats(by_letters, KEPT_LETTERS))
-    repeats = repeats.distinct().withColumn("near", F.lit(True))
-    verdict = distinct.select("k1", "k2", "first").join(repeats, "first", "left")
-    dropped = hashed.select("doc_id", "line", "k1", "k2").join(verdict, ["k1", "k2"])
-    dropped = dropped.where(F.coalesce("near", F.lit(False)) | (place != F.col("first")))
+    repeats = stored(repeats.distinct(), "near-repeats")
+    # Only lines that occur again or are near an earlier one can go: the keys of the others stay where they are.
+    near_keys = _with_mark(distinct.select("k1", "k2", "first", "first.*"), repeats.select("first.*")).where("marked")
+    near_keys = near_keys.join(repeats, "first", "left_semi").select("k1", "k2", F.lit(None).cast(distinct.schema["first"].dataType).alias("first"))
+    verdict = stored(distinct.where("n > 1").select("k1", "k2", "first").union(near_keys), "line-verdicts")
+    dropped = _with_mark(hashed.select("doc_id", "line", "k1", "k2"), verdict.select("k1", "k2")).where("marked")
+    dropped = dropped.join(verdict, ["k1", "k2"]).where(F.col("first").isNull() | (place != F.col("first")))
     return dropped.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 

@@ -16,6 +16,7 @@ import corpus_pipeline
 from kulima.llm import (
     byte_pairs, licenses, lines, main_text, mixing, near_copies, near_vectors, neighbours, sharding, toxicity,
 )
+from kulima.session import stored
 
 SCHEMA = "doc_id long, text string, source string, size int, line string, component_id string, license string, ids string"
 
@@ -130,6 +131,24 @@ def test_repeated_lines_match_brute_force(spark):
     assert {r["document"]["doc_id"] for r in got} == want and {2, 4, 8, 10, 12} <= want and not {1, 6, 7} & want
 
 
+def test_gaps_of_lines_without_a_near_line_stay_where_they_are(spark, monkeypatch):
+    rows = {}
+
+    def counted(df, job, *parts):
+        out = stored(df, job, *parts)
+        rows[job] = rows.get(job, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(lines, "stored", counted)
+    rng = random.Random(5)
+    start = sentence(rng, 9)  # all lines share their first half
+    texts = [f"{start} {sentence(rng, 9)}" for _ in range(60)]
+    texts.append(f"{texts[7]}x")
+    got = lines.repeated_lines(table(spark, texts)).collect()
+    assert [(r["doc_id"], r["lines"]) for r in got] == [(60, [0])]
+    assert rows["near-lines"] == 61 and rows["gap-keys"] == 2
+
+
 def test_tokens_round_trip(spark, texts):
     import tiktoken
 
